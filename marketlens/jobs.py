@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import sales
+from marketlens.plans import sales, snapshots
 from marketlens.session import apply_job_conf
-from marketlens.sources.sinks import save_table
+from marketlens.sources.sinks import publish_view, save_table
 from marketlens.sources.tables import read_table
 
 # Scheduled parameters of the business reports. The sales period is one month; birthdays are those on AS_OF.
@@ -106,3 +106,48 @@ def approx_distinct_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
     return sales.approx_top_sellers(read_table(spark, base_dir, "transactions"))
+
+
+# ---------------------------------------------------------------- listing snapshots
+
+
+def last_price_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily closing snapshot per listing and seller; saved as a table and published as the view ``daily_close``."""
+    _prepare(spark)
+    result = snapshots.last_price_per_day(read_table(spark, base_dir, "item"))
+    save_table(result, "last_price_per_day")
+    return publish_view(spark, "daily_close", "last_price_per_day")
+
+
+def dedup_item_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return snapshots.dedup_item_snapshots(read_table(spark, base_dir, "item"))
+
+
+def daily_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return snapshots.daily_price_changes(read_table(spark, base_dir, "item"))
+
+
+def sale_price_vs_daily_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    txn, item = read_table(spark, base_dir, "transactions"), read_table(spark, base_dir, "item")
+    return snapshots.sale_price_vs_daily_close(txn, item)
+
+
+def category_snapshot_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    item, category = read_table(spark, base_dir, "item"), read_table(spark, base_dir, "category")
+    return snapshots.category_snapshot_price_stats(item, category)
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    item, category = read_table(spark, base_dir, "item"), read_table(spark, base_dir, "category")
+    return snapshots.approx_price_quantiles(item, category)
+
+
+def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    item, category = read_table(spark, base_dir, "item"), read_table(spark, base_dir, "category")
+    return snapshots.approx_distinct_listings(item, category)
