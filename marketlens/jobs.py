@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import sales, snapshots
-from marketlens.session import apply_job_conf
+from marketlens.plans import listings, report, sales, snapshots
+from marketlens.session import apply_job_conf, shared_dir
 from marketlens.sources.sinks import publish_view, save_table
 from marketlens.sources.tables import read_table
 
@@ -151,3 +151,155 @@ def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
     item, category = read_table(spark, base_dir, "item"), read_table(spark, base_dir, "category")
     return snapshots.approx_distinct_listings(item, category)
+
+
+# ---------------------------------------------------------------- listing job: collected responses
+
+
+LISTING_CAP = 150
+BINS = 30
+DENSITY_POINTS = 200
+
+
+def _listing_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        read_table(spark, base_dir, "terms"),
+        read_table(spark, base_dir, "search_pages"),
+        read_table(spark, base_dir, "batch_responses"),
+    )
+
+
+def export_path(spark: SparkSession, name: str) -> str:
+    """Where the listing job writes its CSV exports: a folder under the shared working folder."""
+    return f"{shared_dir(spark).rstrip('/')}/exports/{name}"
+
+
+def search_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return listings.search_results(read_table(spark, base_dir, "search_pages"))
+
+
+def accepted_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return listings.accepted_pages(read_table(spark, base_dir, "search_pages"), LISTING_CAP)
+
+
+def search_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    terms, pages, _ = _listing_inputs(spark, base_dir)
+    return listings.search_listings(terms, pages, LISTING_CAP)
+
+
+def result_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    terms, pages, _ = _listing_inputs(spark, base_dir)
+    return listings.result_counts(terms, pages, LISTING_CAP)
+
+
+def listings_by_many_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    terms, pages, _ = _listing_inputs(spark, base_dir)
+    return listings.listings_by_many_terms(terms, pages, LISTING_CAP)
+
+
+def id_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    terms, pages, _ = _listing_inputs(spark, base_dir)
+    return listings.id_batches(terms, pages, LISTING_CAP)
+
+
+def listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return listings.listing_details(read_table(spark, base_dir, "batch_responses"))
+
+
+def listed_item_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return listings.listed_item_details(*_listing_inputs(spark, base_dir), LISTING_CAP)
+
+
+def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return listings.listing_coverage(*_listing_inputs(spark, base_dir), LISTING_CAP)
+
+
+def item_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return listings.item_by_id(read_table(spark, base_dir, "item_responses"))
+
+
+def latest_item_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current detail record per listing id from both lookup tables; saved as a table."""
+    _prepare(spark)
+    singles, batches = read_table(spark, base_dir, "item_responses"), read_table(spark, base_dir, "batch_responses")
+    return save_table(listings.latest_item_details(singles, batches), "latest_item_details")
+
+
+def failed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return listings.failed_responses(
+        read_table(spark, base_dir, "search_pages"),
+        read_table(spark, base_dir, "item_responses"),
+        read_table(spark, base_dir, "batch_responses"),
+    )
+
+
+# ---------------------------------------------------------------- listing job: report
+
+
+def _details(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listings.listed_item_details(*_listing_inputs(spark, base_dir), LISTING_CAP)
+
+
+def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return report.price_histogram(_details(spark, base_dir), BINS)
+
+
+def price_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return report.price_density(_details(spark, base_dir), DENSITY_POINTS, BINS)
+
+
+def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return report.category_counts(_details(spark, base_dir))
+
+
+def category_mean_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return report.category_mean_price(_details(spark, base_dir))
+
+
+def top_categories_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return report.top_categories_by_count(_details(spark, base_dir), TOP_K)
+
+
+def top_categories_by_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return report.top_categories_by_price(_details(spark, base_dir), TOP_K)
+
+
+def term_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return report.term_price_summary(*_listing_inputs(spark, base_dir), LISTING_CAP)
+
+
+def approx_listed_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return report.approx_listed_price_quantiles(_details(spark, base_dir))
+
+
+def export_item_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the listed item details as CSV under the shared folder and return the rows read back."""
+    _prepare(spark)
+    return report.export_item_csv(*_listing_inputs(spark, base_dir), export_path(spark, "item_details"), LISTING_CAP)
+
+
+def listing_price_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole listing job: listings, details, CSV export, price histogram and the two category rankings."""
+    _prepare(spark)
+    return report.listing_price_report(
+        *_listing_inputs(spark, base_dir), export_path(spark, "item_details"), LISTING_CAP, BINS, TOP_K
+    )
