@@ -33,11 +33,12 @@ def normalize(rows, digits: int = 6) -> list:
 
 
 def spark_rows(df) -> list:
-    return [tuple(r) for r in df.collect()]
+    rows = df if isinstance(df, list) else df.collect()
+    return [tuple(r) for r in rows]
 
 
 def assert_same(spark_df, expected_rows, digits: int = 6, columns: list[str] | None = None) -> None:
-    if columns is not None:
+    if columns is not None and not isinstance(spark_df, list):
         assert spark_df.columns == columns, (spark_df.columns, columns)
     got = normalize(spark_rows(spark_df), digits)
     want = normalize(expected_rows, digits)
