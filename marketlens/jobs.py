@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import listings, report, sales, snapshots
+from marketlens.plans import ingest, listings, quality, report, sales, snapshots
 from marketlens.session import apply_job_conf, shared_dir
 from marketlens.sources.sinks import publish_view, save_table
 from marketlens.sources.tables import read_table
@@ -303,3 +303,93 @@ def listing_price_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.listing_price_report(
         *_listing_inputs(spark, base_dir), export_path(spark, "item_details"), LISTING_CAP, BINS, TOP_K
     )
+
+
+# ---------------------------------------------------------------- table quality
+
+
+def _core_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, base_dir, name) for name in ["client", "category", "item", "transactions"]}
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return quality.check_not_null(_core_tables(spark, base_dir))
+
+
+def check_order_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return quality.check_order_key(read_table(spark, base_dir, "transactions"))
+
+
+def check_snapshot_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return quality.check_snapshot_key(read_table(spark, base_dir, "item"))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return quality.check_unique({n: read_table(spark, base_dir, n) for n in ["client", "category"]})
+
+
+def check_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _core_tables(spark, base_dir)
+    return quality.check_foreign_key(t["item"], t["client"], t["category"])
+
+
+def check_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return quality.check_types({n: read_table(spark, base_dir, n) for n in ["client", "item", "transactions"]})
+
+
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation counts per table and check; saved as a table."""
+    _prepare(spark)
+    t = _core_tables(spark, base_dir)
+    report_df = quality.data_quality_report(t["client"], t["category"], t["item"], t["transactions"])
+    return save_table(report_df, "data_quality_report")
+
+
+# Category names the scheduled run registers; one is already known and one repeats.
+NEW_CATEGORY_NAMES = [
+    "Hogar > Robots de limpieza",
+    "Deportes > Bicicletas eléctricas",
+    "Hogar > Robots de limpieza",
+    CATEGORY_NAME,
+]
+
+
+def assign_category_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number new category names after the highest issued id and append them to the category table."""
+    _prepare(spark)
+    category = read_table(spark, base_dir, "category")
+    result = quality.assign_category_ids(category, NEW_CATEGORY_NAMES)
+    save_table(category, "category_registry")
+    result.where("is_new").select("category_id", "category_name").write.mode("append").format("parquet").saveAsTable(
+        "category_registry"
+    )
+    return result
+
+
+# ---------------------------------------------------------------- loading the declared tables
+
+
+def ingest_client(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return ingest.ingest(read_table(spark, base_dir, "client"), "client", "client_clean")
+
+
+def ingest_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return ingest.ingest(read_table(spark, base_dir, "category"), "category", "category_clean")
+
+
+def ingest_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return ingest.ingest(read_table(spark, base_dir, "item"), "item", "item_clean")
+
+
+def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return ingest.ingest(read_table(spark, base_dir, "transactions"), "transactions", "transactions_clean")
