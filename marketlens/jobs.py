@@ -7,10 +7,13 @@ effects (saved tables, views, CSV exports, stream sinks) and returns the result
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import ingest, listings, quality, report, sales, snapshots
-from marketlens.session import apply_job_conf, shared_dir
+from marketlens.session import apply_job_conf, shared_dir, stream_root
+from marketlens.streaming import queries as streams
 from marketlens.sources.sinks import publish_view, save_table
 from marketlens.sources.tables import read_table
 
@@ -393,3 +396,79 @@ def ingest_item(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
     return ingest.ingest(read_table(spark, base_dir, "transactions"), "transactions", "transactions_clean")
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+
+def stream_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """A stable folder for one stream over one source: a rerun resumes from its saved progress."""
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{stream_root(spark)}/{name}-{tag}"
+
+
+def _await(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def stream_last_price_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream snapshots into the daily-close table; runs until caught up, then returns the table."""
+    _prepare(spark)
+    out = stream_dir(spark, "last_price_per_day", base_dir)
+    _await(streams.start_last_price_per_day(streams.read_stream(spark, base_dir, "item"), out))
+    return streams.read_last_price_per_day(spark, out)
+
+
+def stream_dedup_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    out = stream_dir(spark, "dedup_transactions", base_dir)
+    _await(streams.start_dedup_transactions(streams.read_stream(spark, base_dir, "transactions"), out))
+    return streams.read_dedup_transactions(spark, out)
+
+
+def stream_seller_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    out = stream_dir(spark, "seller_daily_sales", base_dir)
+    _await(streams.start_seller_daily_sales(streams.read_stream(spark, base_dir, "transactions"), out))
+    return streams.read_seller_daily_sales(spark, out)
+
+
+def stream_monthly_category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    out = stream_dir(spark, "monthly_category_sales", base_dir)
+    orders = streams.read_stream(spark, base_dir, "transactions")
+    category, client = read_table(spark, base_dir, "category"), read_table(spark, base_dir, "client")
+    _await(streams.start_monthly_category_sales(orders, category, client, CATEGORY_NAME, out))
+    return streams.read_monthly_category_sales(spark, out)
+
+
+def stream_search_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    out = stream_dir(spark, "search_results", base_dir)
+    _await(streams.start_search_results(streams.read_stream(spark, base_dir, "search_pages"), out))
+    return streams.read_search_results(spark, out)
+
+
+def stream_listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    out = stream_dir(spark, "listing_details", base_dir)
+    _await(*streams.start_listing_details(streams.read_stream(spark, base_dir, "batch_responses"), out))
+    return streams.read_listing_details(spark, out)
+
+
+def stream_failed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    out = stream_dir(spark, "failed_responses", base_dir)
+    pages, singles, batches = (
+        streams.read_stream(spark, base_dir, n) for n in ["search_pages", "item_responses", "batch_responses"]
+    )
+    _await(streams.start_failed_responses(pages, singles, batches, out))
+    return streams.read_failed_responses(spark, out)
+
+
+def stream_item_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    out = stream_dir(spark, "item_validation", base_dir)
+    _await(streams.start_item_validation(streams.read_stream(spark, base_dir, "item"), out))
+    return streams.read_item_quarantine(spark, out)

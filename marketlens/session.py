@@ -70,3 +70,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def stream_root(spark: SparkSession) -> str:
+    """The folder for streaming progress and results: ``spark.checkpoint.dir`` itself (not the per-application
+    subfolder Spark makes for RDD checkpoints), so that a restarted job finds its saved progress."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        shared_dir(spark)
+        configured = spark.conf.get("spark.checkpoint.dir")
+    return f"{configured.rstrip('/')}/marketlens-streams"

@@ -41,6 +41,8 @@ def assert_same(spark_df, expected_rows, digits: int = 6, columns: list[str] | N
     if columns is not None and not isinstance(spark_df, list):
         assert spark_df.columns == columns, (spark_df.columns, columns)
     got = normalize(spark_rows(spark_df), digits)
+    if hasattr(expected_rows, "collect"):
+        expected_rows = spark_rows(expected_rows)
     want = normalize(expected_rows, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
