@@ -7,9 +7,11 @@ effects (saved tables, views, CSV exports, stream sinks) and returns the result
 
 from __future__ import annotations
 
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.plans import ingest, listings, quality, report, sales, snapshots
 from marketlens.session import apply_job_conf, shared_dir, stream_root
@@ -111,6 +113,19 @@ def approx_top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.approx_top_sellers(read_table(spark, base_dir, "transactions"))
 
 
+def business_answers_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the three saved business answers (birthday sellers, monthly category sales, daily last prices) and
+    return one row per saved table with its row count."""
+    saved = {
+        "birthday_sellers": birthday_sellers(spark, base_dir),
+        "monthly_category_sales": monthly_category_sales(spark, base_dir),
+        "last_price_per_day": last_price_per_day(spark, base_dir),
+    }
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, df in saved.items()]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
 # ---------------------------------------------------------------- listing snapshots
 
 
@@ -238,6 +253,13 @@ def latest_item_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return save_table(listings.latest_item_details(singles, batches), "latest_item_details")
 
 
+def records_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All usable item documents from both lookup tables as one table with a column per scalar key."""
+    _prepare(spark)
+    singles, batches = read_table(spark, base_dir, "item_responses"), read_table(spark, base_dir, "batch_responses")
+    return listings.item_documents_table(singles, batches)
+
+
 def failed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
     return listings.failed_responses(
@@ -369,9 +391,7 @@ def assign_category_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     category = read_table(spark, base_dir, "category")
     result = quality.assign_category_ids(category, NEW_CATEGORY_NAMES)
     save_table(category, "category_registry")
-    result.where("is_new").select("category_id", "category_name").write.mode("append").format("parquet").saveAsTable(
-        "category_registry"
-    )
+    save_table(result.where("is_new").select("category_id", "category_name"), "category_registry", mode="append")
     return result
 
 

@@ -21,6 +21,7 @@ from marketlens.operators.dedup import distinct_rows
 from marketlens.operators.joins import join_small
 from marketlens.schemas import MAX_LENGTH, NOT_NULL, PRIMARY_KEYS, UNIQUE
 from marketlens.session import shared_dir
+from marketlens.sources.sinks import save_table
 
 
 @dataclass(frozen=True)
@@ -89,11 +90,8 @@ def ingest(raw: DataFrame, table: str, target: str | None = None, quarantine: st
     flagged = flag_rows(raw, RULES[table]).checkpoint(eager=True)
     target = target or table
     quarantine = quarantine or f"{table}_quarantine"
-    flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").format("parquet").saveAsTable(
-        target
-    )
-    flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").format("parquet").saveAsTable(quarantine)
-    return spark.table(target)
+    save_table(flagged.where(F.col("reason").isNotNull()), quarantine)
+    return save_table(flagged.where(F.col("reason").isNull()).drop("reason"), target)
 
 
 def ingest_sql(table: str, columns: Sequence[str]) -> str:

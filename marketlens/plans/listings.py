@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
 from marketlens.operators.dedup import distinct_rows, latest_per_key
+from marketlens.operators.records import records_to_table, scalar_variant_fields
 from marketlens.operators.rowindex import with_row_index
 from marketlens.schemas import DEFAULT_CAP, DETAIL_BATCH_SIZE, SEARCH_PAGE_SIZE
 
@@ -328,3 +329,15 @@ def classify_failures(responses: DataFrame) -> DataFrame:
     return responses.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "source", "ref", "status", "reason", "fetched_at"
     )
+
+
+def item_documents_table(item_responses: DataFrame, batch_responses: DataFrame) -> DataFrame:
+    """Every usable item document from single and batch lookups as one table: ``source`` and ``fetched_at``, then
+    one column per scalar key seen in any document (key order), missing values null, types inferred."""
+    singles = _object_docs(distinct_rows(item_responses)).select(
+        F.lit("item_responses").alias("source"), "fetched_at", scalar_variant_fields(F.col("doc")).alias("fields")
+    )
+    bodies = batch_bodies(batch_responses).select(
+        F.lit("batch_responses").alias("source"), "fetched_at", scalar_variant_fields(F.col("body")).alias("fields")
+    )
+    return records_to_table(singles.unionByName(bodies), "fields", ["source", "fetched_at"])
