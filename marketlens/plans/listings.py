@@ -227,20 +227,34 @@ def listing_details(batch_responses: DataFrame) -> DataFrame:
 
 
 def details_by_id(batch_responses: DataFrame) -> DataFrame:
-    """One detail per listing id from the batch lookups: the highest ``batch_no``, then array position."""
+    """One detail per listing id from the batch lookups: the highest ``batch_no``, then array position.
+
+    Columns: id, title, price, category_id, seller_id and ``scalars`` (every scalar field as text). The remaining
+    fields break any further tie, so the choice never depends on input order.
+    """
     bodies = batch_bodies(batch_responses).select(
-        "batch_no", "pos", "fetched_at", *_doc_columns(F.col("body"))
+        "batch_no", "pos", "fetched_at", *_doc_columns(F.col("body")), J.scalar_fields(F.col("body")).alias("scalars")
     ).where(F.col("id").isNotNull())
-    return latest_per_key(bodies, ["id"], ["batch_no", "pos", "fetched_at"])
+    fields = ["title", "price", "category_id", "seller_id"]
+    order = F.struct("batch_no", "pos", "fetched_at", *fields)
+    best = bodies.groupBy("id").agg(F.max_by(F.struct(*fields, "scalars"), order).alias("_d"))
+    return best.select("id", *[F.col(f"_d.{c}").alias(c) for c in fields + ["scalars"]])
+
+
+def listed_detail_rows(
+    terms: DataFrame, search_pages: DataFrame, batch_responses: DataFrame, cap: int = DEFAULT_CAP
+) -> DataFrame:
+    """Listed rows joined to their listing's detail: term_no, rank, id, the typed fields and ``scalars``."""
+    listed = search_listings(terms, search_pages, cap).select("term_no", "rank", "id")
+    return listed.join(details_by_id(batch_responses), "id", "inner")
 
 
 def listed_item_details(
     terms: DataFrame, search_pages: DataFrame, batch_responses: DataFrame, cap: int = DEFAULT_CAP
 ) -> DataFrame:
     """Each listed row joined to its listing's detail record; rows without a detail vanish, repeats stay."""
-    listed = search_listings(terms, search_pages, cap).select("term_no", "rank", "id")
-    details = details_by_id(batch_responses).select("id", "title", "price", "category_id")
-    return listed.join(details, "id", "inner").select("term_no", "rank", "id", "title", "price", "category_id")
+    rows = listed_detail_rows(terms, search_pages, batch_responses, cap)
+    return rows.select("term_no", "rank", "id", "title", "price", "category_id")
 
 
 def listing_coverage(

@@ -29,15 +29,12 @@ CSV_READ_OPTIONS = {
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     """Save a result as a catalog table (replacing an earlier one by default) and return a scan of it.
 
-    A table the catalog does not know yet is written at its warehouse location explicitly, so that files an
-    earlier session left there (a session with its own in-memory catalog) are replaced instead of failing the job.
+    The table is always written at its warehouse location explicitly, so files that an earlier session left
+    there (a session with its own in-memory catalog) are replaced instead of failing the job.
     """
     spark = df.sparkSession
-    writer = df.write.mode(mode).format("parquet")
-    if not spark.catalog.tableExists(name):
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        writer = writer.option("path", f"{warehouse}/{name}")
-    writer.saveAsTable(name)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    df.write.mode(mode).format("parquet").option("path", f"{warehouse}/{name}").saveAsTable(name)
     return spark.table(name)
 
 
