@@ -69,3 +69,11 @@ def duck_mid(mid_dir):
 @pytest.fixture(scope="session")
 def duck_small(small_dir):
     return duck(small_dir)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def oracle_case(request):
+    """A scale to cross-check against plain SQL: the regular tables, and the small copy with nulls, repeated rows
+    and repeated keys."""
+    base = data_dir(request.param)
+    return base, duck(base)

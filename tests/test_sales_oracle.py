@@ -24,5 +24,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,params", CASES, ids=[c[0].__name__ for c in CASES])
-def test_sales_job_matches_sql(spark, mid_dir, duck_mid, job, sql, params):
-    assert_matches_sql(job(spark, mid_dir), duck_mid, sql.format(**params))
+def test_sales_job_matches_sql(spark, oracle_case, job, sql, params):
+    base, con = oracle_case
+    assert_matches_sql(job(spark, base), con, sql.format(**params))

@@ -18,8 +18,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_snapshot_job_matches_sql(spark, mid_dir, duck_mid, job, sql):
-    assert_matches_sql(job(spark, mid_dir), duck_mid, sql)
+def test_snapshot_job_matches_sql(spark, oracle_case, job, sql):
+    base, con = oracle_case
+    assert_matches_sql(job(spark, base), con, sql)
 
 
 def test_last_price_per_day_is_a_fixed_point(spark, mid_dir):
