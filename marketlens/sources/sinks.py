@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV writer settings that keep values intact through a round trip: RFC 4180 quote doubling instead of backslash
-# escapes, no trimming of leading or trailing spaces, and a header line.
+# escapes, no trimming of leading or trailing spaces, and a header line. Empty text is written as an empty field,
+# like a null, so the unnamed index column gets a bare empty header name.
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
