@@ -32,3 +32,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str]) ->
     order = prefer + rest
     best = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_best"))
     return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` across the cluster when it arrives in fewer partitions than there are
+    cores, so that CPU-heavy work after it (parsing JSON payloads) runs in parallel.
+
+    A table written as a few large files can be a single split. Partitioning on the key that the following
+    grouping or window uses means the exchange takes the place of the one that step needs anyway. Tables that
+    already arrive in enough splits are left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)

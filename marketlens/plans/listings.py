@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
-from marketlens.operators.dedup import distinct_rows, latest_per_key
+from marketlens.operators.dedup import distinct_rows, latest_per_key, spread
 from marketlens.operators.records import records_to_table, scalar_variant_fields
 from marketlens.operators.rowindex import with_row_index
 from marketlens.schemas import DEFAULT_CAP, DETAIL_BATCH_SIZE, SEARCH_PAGE_SIZE
@@ -43,7 +43,7 @@ def counted_pages(search_pages: DataFrame) -> DataFrame:
 
     The payload text and status break any remaining tie, so the choice is repeatable.
     """
-    pages = search_pages.withColumn("_len", F.length("payload"))
+    pages = spread(search_pages, "term", "page_offset").withColumn("_len", F.length("payload"))
     best = latest_per_key(pages, ["term", "page_offset"], ["fetched_at", "_len", "payload", "status"])
     return best.drop("_len")
 
@@ -178,25 +178,32 @@ def id_batches(
 
 def _object_docs(responses: DataFrame) -> DataFrame:
     """Status-200 rows whose payload is a JSON object, with the parsed document as ``doc``."""
-    parsed = responses.where(F.col("status") == 200).withColumn("doc", J.parse("payload"))
+    parsed = spread(responses.where(F.col("status") == 200), "item_id").withColumn("doc", J.parse("payload"))
     return parsed.where(J.is_object("doc"))
 
 
 def batch_bodies(batch_responses: DataFrame, latest_per_batch: bool = False) -> DataFrame:
     """Item documents inside multi-listing lookups: one row per array element whose ``body`` is an object.
 
-    Uses distinct status-200 rows whose payload is a JSON array. With ``latest_per_batch`` only the latest
-    ``fetched_at`` of each ``batch_no`` counts (then the longer payload). Absent, null, text, number or array
-    bodies give no row; empty objects and error objects do.
+    Uses status-200 rows whose payload is a JSON array; each payload is parsed once. With ``latest_per_batch`` only
+    the latest ``fetched_at`` of each ``batch_no`` counts (then the longer payload): a top-1 window per batch, whose
+    partitions hold only the fetches of one batch. Exact repeated rows need no separate pass, since every consumer
+    keeps one winner per batch or per id. Absent, null, text, number or array bodies give no row; empty objects and
+    error objects do.
     """
-    ok = distinct_rows(batch_responses.where(F.col("status") == 200))
-    arrays = ok.where(J.is_array(J.parse("payload")))
+    arrays = (
+        spread(batch_responses.where(F.col("status") == 200), "batch_no")
+        .withColumn("_v", J.parse("payload"))
+        .where(J.is_array("_v"))
+        .withColumn("payload_len", F.length("payload"))
+    )
     if latest_per_batch:
-        arrays = latest_per_key(arrays.withColumn("_len", F.length("payload")), ["batch_no"],
-                                ["fetched_at", "_len", "payload", "status"]).drop("_len")
+        w = Window.partitionBy("batch_no").orderBy(
+            F.col("fetched_at").desc(), F.col("payload_len").desc(), F.col("payload").desc()
+        )
+        arrays = arrays.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     exploded = arrays.select(
-        "batch_no", "fetched_at", F.length("payload").alias("payload_len"),
-        F.posexplode(J.elements(J.parse("payload"))).alias("pos", "e"),
+        "batch_no", "fetched_at", "payload_len", F.posexplode(J.elements("_v")).alias("pos", "e")
     )
     bodies = exploded.select(
         "batch_no", "fetched_at", "payload_len", F.col("pos").cast("int").alias("pos"),
@@ -285,7 +292,7 @@ def latest_item_details(item_responses: DataFrame, batch_responses: DataFrame) -
     The latest fetch wins; ties go to batch lookups, then the higher batch and array position, then the longer
     payload. ``source`` names the table the winning document came from.
     """
-    singles = _object_docs(distinct_rows(item_responses)).select(
+    singles = _object_docs(item_responses).select(
         F.lit("item_responses").alias("source"),
         "fetched_at",
         F.lit(0).alias("_from_batch"),
@@ -351,7 +358,7 @@ def item_documents_table(item_responses: DataFrame, batch_responses: DataFrame)
     singles = _object_docs(distinct_rows(item_responses)).select(
         F.lit("item_responses").alias("source"), "fetched_at", scalar_variant_fields(F.col("doc")).alias("fields")
     )
-    bodies = batch_bodies(batch_responses).select(
+    bodies = batch_bodies(distinct_rows(batch_responses)).select(
         F.lit("batch_responses").alias("source"), "fetched_at", scalar_variant_fields(F.col("body")).alias("fields")
     )
     return records_to_table(singles.unionByName(bodies), "fields", ["source", "fetched_at"])

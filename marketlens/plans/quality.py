@@ -185,8 +185,19 @@ def data_quality_report(
 ) -> DataFrame:
     """Violation counts per table and check: not_null, key, unique, foreign_key and length; zeros are listed."""
     tables = {"client": client, "category": category, "item": item, "transactions": transactions}
-    nulls = check_not_null(tables).groupBy("table_name").agg(F.sum("null_rows").alias("violations"))
-    nulls = nulls.withColumn("check_name", F.lit("not_null"))
+    # Nulls and over-long texts of a table come from one aggregate pass over it.
+    per_table = []
+    for name, df in tables.items():
+        nulls = [F.count_if(F.col(c).isNull()) for c in NOT_NULL.get(name, [])]
+        longs = [F.count_if(F.char_length(F.col(c)) > n) for c, n in MAX_LENGTH.get(name, {}).items()]
+        row = df.agg(_total(nulls).alias("not_null"), _total(longs).alias("length"))
+        checks = ["not_null"] + (["length"] if longs else [])
+        per_table.append(
+            row.unpivot([], checks, "check_name", "violations").select(
+                F.lit(name).alias("table_name"), "check_name", "violations"
+            )
+        )
+    counted = _union(per_table)
     keys = _union(
         [
             key_violations(df, PRIMARY_KEYS[name]).agg(F.sum("rows").alias("violations"))
@@ -200,11 +211,9 @@ def data_quality_report(
     foreign = check_foreign_key(item, client, category).agg(F.sum("rows").alias("violations")).select(
         F.lit("item").alias("table_name"), F.lit("foreign_key").alias("check_name"), "violations"
     )
-    length = check_types({"client": client, "item": item, "transactions": transactions}).groupBy("table_name").agg(
-        F.sum("over_rows").alias("violations")
-    ).withColumn("check_name", F.lit("length"))
     found = _union(
-        [df.select("table_name", "check_name", "violations") for df in [nulls, keys, unique, foreign, length]]
+        [df.select("table_name", "check_name", F.col("violations").cast("bigint")) for df in [counted, keys, unique,
+                                                                                            foreign]]
     )
     grid = client.sparkSession.createDataFrame(REPORT_CHECKS, "table_name string, check_name string")
     return grid.join(found, ["table_name", "check_name"], "left").select(
@@ -265,5 +274,9 @@ def assign_category_ids(
     return existing.unionByName(numbered)
 
 
+def _total(parts: list[F.Column]) -> F.Column:
+    return functools.reduce(lambda a, b: a + b, parts) if parts else F.lit(0)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)

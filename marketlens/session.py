@@ -44,13 +44,18 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder for checkpoints and streaming state: ``spark.checkpoint.dir``, set here only when it is unset."""
+    """The folder for checkpoints: ``spark.checkpoint.dir``. Only a local session without it gets a fresh
+    temporary folder; on a cluster the setting must name shared storage."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at storage every executor can reach (HDFS, S3, ...)"
+            )
         configured = tempfile.mkdtemp(prefix="marketlens-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)

@@ -22,6 +22,7 @@ from marketlens import schemas
 from marketlens.functions import json as J
 from marketlens.functions.dates import day_of, year_month
 from marketlens.functions.keys import category_key
+from marketlens.operators.joins import join_small
 from marketlens.plans import listings as L
 from marketlens.plans.snapshots import ITEM_COLUMNS, SNAPSHOT_PREFERENCE
 from marketlens.plans.sales import ORDER_PREFERENCE
@@ -185,7 +186,7 @@ def start_monthly_category_sales(
     chosen = category.where(F.col("category_name") == F.lit(category_name)).select(
         F.col("category_id").alias("matched_id")
     ).distinct()
-    matched = orders.withColumn("matched_id", category_key("category_id")).join(F.broadcast(chosen), "matched_id")
+    matched = join_small(orders.withColumn("matched_id", category_key("category_id")), chosen, "matched_id")
     totals = (
         _distinct_orders(matched)
         .withColumn("year_month", year_month("created_at"))
