@@ -126,6 +126,11 @@ def business_answers_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, counts)
 
 
+def seller_repeat_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return sales.seller_repeat_buyers(read_table(spark, base_dir, "transactions"))
+
+
 # ---------------------------------------------------------------- listing snapshots
 
 
@@ -171,6 +176,12 @@ def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.approx_distinct_listings(item, category)
 
 
+def category_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    item, category = read_table(spark, base_dir, "item"), read_table(spark, base_dir, "category")
+    return snapshots.category_price_index(item, category)
+
+
 # ---------------------------------------------------------------- listing job: collected responses
 
 
@@ -269,6 +280,15 @@ def failed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def response_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    _prepare(spark)
+    return listings.response_health(
+        read_table(spark, base_dir, "search_pages"),
+        read_table(spark, base_dir, "item_responses"),
+        read_table(spark, base_dir, "batch_responses"),
+    )
+
+
 # ---------------------------------------------------------------- listing job: report
 
 

@@ -22,9 +22,6 @@ from marketlens.operators.records import records_to_table, scalar_variant_fields
 from marketlens.operators.rowindex import with_row_index
 from marketlens.schemas import DEFAULT_CAP, DETAIL_BATCH_SIZE, SEARCH_PAGE_SIZE
 
-RESULT_FIELDS = ["id", "title", "price", "category_id"]
-
-
 def _result_fields(v: Column) -> list[Column]:
     """The listing fields the job reads from a search result or an item document."""
     return [
@@ -362,3 +359,26 @@ def item_documents_table(item_responses: DataFrame, batch_responses: DataFrame)
         F.lit("batch_responses").alias("source"), "fetched_at", scalar_variant_fields(F.col("body")).alias("fields")
     )
     return records_to_table(singles.unionByName(bodies), "fields", ["source", "fetched_at"])
+
+
+def response_health(search_pages: DataFrame, item_responses: DataFrame, batch_responses: DataFrame) -> DataFrame:
+    """Per response table and collection day: distinct responses, unusable ones and their share, to tune and
+    schedule the collector."""
+    day = F.to_date("fetched_at").alias("day")
+    counted = [
+        distinct_rows(df).groupBy(F.lit(name).alias("source"), day).agg(F.count(F.lit(1)).alias("responses"))
+        for name, df in [("search_pages", search_pages), ("item_responses", item_responses),
+                         ("batch_responses", batch_responses)]
+    ]
+    totals = counted[0].unionByName(counted[1]).unionByName(counted[2])
+    failed = failed_responses(search_pages, item_responses, batch_responses).groupBy("source", day).agg(
+        F.count(F.lit(1)).alias("failed")
+    )
+    out = totals.join(failed, ["source", "day"], "left")
+    return out.select(
+        "source",
+        "day",
+        F.col("responses").cast("bigint").alias("responses"),
+        F.coalesce(F.col("failed"), F.lit(0)).cast("bigint").alias("failed"),
+        (F.coalesce(F.col("failed"), F.lit(0)) / F.col("responses")).alias("failure_share"),
+    )

@@ -446,3 +446,37 @@ def approx_top_sellers(transactions: DataFrame, min_share: float = 0.01) -> Data
     return counts.where(F.col("orders_est") >= F.lit(min_share * total)).select(
         "seller_id", F.col("orders_est").cast("bigint").alias("orders_est")
     )
+
+
+def seller_repeat_buyers(transactions: DataFrame) -> DataFrame:
+    """Per seller and month: distinct buyers, buyers with two or more distinct orders, and their share.
+
+    Two partial aggregates: distinct order rows are counted per (seller, month, buyer), then buyers per
+    (seller, month); a hot seller is spread by the buyer key in the first step.
+    """
+    rows = distinct_rows(transactions).where(F.col("buyer_id").isNotNull())
+    per_buyer = rows.groupBy("seller_id", year_month("created_at").alias("year_month"), "buyer_id").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    per_seller = per_buyer.groupBy("seller_id", "year_month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("orders") >= 2).alias("repeat_buyers")
+    )
+    return per_seller.select(
+        "seller_id",
+        "year_month",
+        F.col("buyers").cast("bigint").alias("buyers"),
+        F.col("repeat_buyers").cast("bigint").alias("repeat_buyers"),
+        (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share"),
+    )
+
+
+SELLER_REPEAT_BUYERS_SQL = """
+WITH b AS (
+  SELECT seller_id, strftime(created_at, '%Y-%m') AS year_month, buyer_id, count(*) AS orders
+  FROM (SELECT DISTINCT * FROM transactions) t WHERE buyer_id IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT seller_id, year_month, CAST(count(*) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE orders >= 2) AS BIGINT) AS repeat_buyers,
+       count(*) FILTER (WHERE orders >= 2) / count(*) AS repeat_share
+FROM b GROUP BY 1, 2
+"""

@@ -194,3 +194,28 @@ def approx_distinct_listings(item: DataFrame, category: DataFrame, lg_k: int = 1
     return rows.groupBy("matched_id").agg(
         distinct_estimate("item_id", lg_k).cast("bigint").alias("listings_est")
     ).withColumnRenamed("matched_id", "category_id")
+
+
+def category_price_index(item: DataFrame, category: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per matched category and day: the number of listing closes, their approximate median closing price, and
+    the change against the category's previous day with closes.
+
+    The median is an actual closing price whose rank is within ``n / accuracy`` of the exact middle rank, from a
+    mergeable quantile summary, so a category holding a large share of all listings is aggregated partially in
+    every task. The day-over-day window holds one row per day of one category.
+    """
+    closes = last_price_per_day(item).where(F.col("price").isNotNull()).withColumn("day", day_of("datetime_ref"))
+    matched = _matched_snapshots(closes, category)
+    daily = matched.groupBy("matched_id", "day").agg(
+        F.count(F.lit(1)).alias("closes"),
+        F.percentile_approx(F.col("price"), 0.5, accuracy).alias("median_close"),
+    )
+    w = Window.partitionBy("matched_id").orderBy("day")
+    return daily.select(
+        F.col("matched_id").alias("category_id"),
+        "day",
+        F.col("closes").cast("bigint").alias("closes"),
+        F.col("median_close").cast("decimal(10,2)").alias("median_close"),
+        F.lag("day").over(w).alias("prev_day"),
+        (F.col("median_close") - F.lag("median_close").over(w)).cast("decimal(11,2)").alias("change"),
+    )

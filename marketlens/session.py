@@ -24,6 +24,23 @@ JOB_CONF = {
 }
 
 
+# Suggested settings for a large cluster (hundreds of executors, tens of terabytes of input); pass them to
+# build_session(conf=LARGE_SCALE_CONF) or the cluster's defaults. The shuffle partition count is a ceiling that
+# adaptive execution coalesces down to ~256 MB partitions, so one setting serves every job size; input splits of
+# 512 MB keep task counts manageable; skewed join partitions are split once they are 4x the median; streaming state
+# lives in RocksDB on local disk instead of the executor heap.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "marketlens", conf: dict | None = None) -> SparkSession:
     """Create or fetch a session with the job settings applied."""
     builder = SparkSession.builder.appName(app_name)
