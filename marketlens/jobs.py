@@ -410,8 +410,7 @@ def assign_category_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
     category = read_table(spark, base_dir, "category")
     result = quality.assign_category_ids(category, NEW_CATEGORY_NAMES)
-    save_table(category, "category_registry")
-    save_table(result.where("is_new").select("category_id", "category_name"), "category_registry", mode="append")
+    quality.register_new_categories(result, "category")
     return result
 
 
@@ -420,22 +419,22 @@ def assign_category_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_client(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
-    return ingest.ingest(read_table(spark, base_dir, "client"), "client", "client_clean")
+    return ingest.ingest(read_table(spark, base_dir, "client"), "client")
 
 
 def ingest_category(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
-    return ingest.ingest(read_table(spark, base_dir, "category"), "category", "category_clean")
+    return ingest.ingest(read_table(spark, base_dir, "category"), "category")
 
 
 def ingest_item(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
-    return ingest.ingest(read_table(spark, base_dir, "item"), "item", "item_clean")
+    return ingest.ingest(read_table(spark, base_dir, "item"), "item")
 
 
 def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
-    return ingest.ingest(read_table(spark, base_dir, "transactions"), "transactions", "transactions_clean")
+    return ingest.ingest(read_table(spark, base_dir, "transactions"), "transactions")
 
 
 # ---------------------------------------------------------------- streaming jobs

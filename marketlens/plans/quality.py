@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from marketlens.functions.keys import category_key
 from marketlens.operators.joins import join_small
 from marketlens.schemas import MAX_LENGTH, NOT_NULL, PRIMARY_KEYS, UNIQUE
+from marketlens.session import shared_dir
+from marketlens.sources.sinks import save_table
 
 
 def _unpivot_counts(df: DataFrame, table: str, counts: Mapping[str, F.Column], value_name: str) -> DataFrame:
@@ -280,3 +282,25 @@ def _total(parts: list[F.Column]) -> F.Column:
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
+
+
+def register_new_categories(assigned: DataFrame, table: str = "category") -> DataFrame:
+    """Append the new rows of ``assign_category_ids`` to the catalog table ``table`` and return a scan of it.
+
+    A missing table is first created from the existing rows. Names the table already holds are not appended
+    again, so re-running the same assignment leaves the table as it is. The rows to append are checkpointed
+    before the write, so the write never reads the table it appends to.
+    """
+    spark = assigned.sparkSession
+    shared_dir(spark)
+    if not spark.catalog.tableExists(table):
+        save_table(assigned.where(~F.col("is_new")).select("category_id", "category_name"), table)
+    known = spark.table(table).select("category_name")
+    fresh = (
+        assigned.where(F.col("is_new"))
+        .select("category_id", "category_name")
+        .join(known, "category_name", "left_anti")
+        .select("category_id", "category_name")
+        .checkpoint(eager=True)
+    )
+    return save_table(fresh, table, mode="append")

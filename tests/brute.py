@@ -221,3 +221,40 @@ def id_list(base_dir: str, cap: int) -> list[str]:
 
 def finite_prices(rows, idx: int) -> list[float]:
     return [r[idx] for r in rows if r[idx] is not None and math.isfinite(r[idx])]
+
+
+def latest_item_details(base_dir: str) -> list[tuple]:
+    """Per id the newest document from single lookups and latest-per-batch bodies (ties: batch first, then higher
+    batch and position, then the longer payload)."""
+    docs = []
+    for r in distinct(_records(load(base_dir, "item_responses"))):
+        d = parse(r["payload"]) if r["status"] == 200 else None
+        if isinstance(d, dict):
+            docs.append(((r["fetched_at"], 0, -1, -1, len(r["payload"])), "item_responses", r["fetched_at"], d))
+    latest = {}
+    for r in _ok_batches(base_dir):
+        pref = (r["fetched_at"], len(r["payload"]), r["payload"])
+        if r["batch_no"] not in latest or pref > latest[r["batch_no"]][0]:
+            latest[r["batch_no"]] = (pref, r)
+    for b, (_, r) in latest.items():
+        for pos, body in _bodies(r):
+            docs.append(((r["fetched_at"], 1, b, pos, len(r["payload"])), "batch_responses", r["fetched_at"], body))
+    best = {}
+    for pref, source, fetched, d in docs:
+        i = text(d, "id")
+        if i is not None and (i not in best or pref > best[i][0]):
+            best[i] = (pref, source, fetched, d)
+    return [(i, s, f, text(d, "title"), number(d, "price"), text(d, "category_id"), integer(d, "seller_id"))
+            for i, (_, s, f, d) in best.items()]
+
+
+def document_keys(base_dir: str) -> set[str]:
+    keys = set()
+    for r in _records(load(base_dir, "item_responses")):
+        d = parse(r["payload"]) if r["status"] == 200 else None
+        if isinstance(d, dict):
+            keys |= {k for k, v in d.items() if not isinstance(v, (dict, list))}
+    for r in _ok_batches(base_dir):
+        for _, body in _bodies(r):
+            keys |= {k for k, v in body.items() if not isinstance(v, (dict, list))}
+    return keys

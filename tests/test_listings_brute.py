@@ -16,7 +16,7 @@ from tests.compare import assert_same, spark_rows
 CAP = jobs.LISTING_CAP
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def base(request):
     import os
 
@@ -167,3 +167,16 @@ def test_export_round_trip(spark, base):
     got = jobs.export_item_csv(spark, base)
     want = sorted(brute.listed_item_details(base, CAP), key=lambda r: (r[0], r[1]))
     assert_same(got, [(i, r[2], r[3], r[4], r[5]) for i, r in enumerate(want)])
+
+
+def test_latest_item_details(spark, base):
+    assert_same(jobs.latest_item_details(spark, base), brute.latest_item_details(base))
+
+
+def test_records_to_table_has_one_column_per_scalar_key(spark, base):
+    df = jobs.records_to_table(spark, base)
+    assert df.columns[:2] == ["source", "fetched_at"]
+    assert set(df.columns[2:]) == brute.document_keys(base)
+    assert df.columns[2:] == sorted(df.columns[2:])
+    types = dict(df.dtypes)
+    assert types["price"] == "double" and types["seller_id"] == "bigint" and types["title"] == "string"

@@ -86,3 +86,16 @@ def test_assign_category_ids(spark):
     assert_same(got, [(1, "Uno", False), (7, "Siete", False), (8, "Beta", True), (9, "Zeta", True)])
     got = quality.assign_category_ids(category, ["Beta"], highest_issued=20)
     assert_same(got.where("is_new"), [(21, "Beta", True)])
+
+
+def test_registering_new_categories_is_idempotent(spark, small_dir):
+    if spark.catalog.tableExists("category"):
+        spark.sql("DROP TABLE category")
+    first = jobs.assign_category_ids(spark, small_dir)
+    size = spark.table("category").count()
+    assert size == first.count()
+    jobs.assign_category_ids(spark, small_dir)
+    assert spark.table("category").count() == size
+    new = {r["category_name"]: r["category_id"] for r in first.where("is_new").collect()}
+    stored = {r["category_name"]: r["category_id"] for r in spark.table("category").collect() if r["category_name"] in new}
+    assert stored == new
