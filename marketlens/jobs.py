@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens import __version__
 from marketlens.plans import ingest, listings, quality, report, sales, snapshots
 from marketlens.session import apply_job_conf, shared_dir, stream_root
 from marketlens.streaming import queries as streams
@@ -441,9 +442,13 @@ def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_dir(spark: SparkSession, name: str, base_dir: str) -> str:
-    """A stable folder for one stream over one source: a rerun resumes from its saved progress."""
+    """A stable folder for one stream over one source: a rerun resumes from its saved progress.
+
+    The library version is part of the name, because a release may change a stream's state layout and an old
+    checkpoint could not be resumed by the new query.
+    """
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{stream_root(spark)}/{name}-{tag}"
+    return f"{stream_root(spark)}/{name}-v{__version__}-{tag}"
 
 
 def _await(*queries) -> None:

@@ -149,14 +149,19 @@ def check_foreign_key(item: DataFrame, client: DataFrame, category: DataFrame) -
 
     Children are counted per distinct value first, so the anti-join sees one row per value.
     """
-    sellers = item.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.count(F.lit(1)).alias("rows"))
+    return _orphans(item.withColumn("_n", F.lit(1)), client, category)
+
+
+def _orphans(item_rows: DataFrame, client: DataFrame, category: DataFrame) -> DataFrame:
+    """Orphan references over item rows carrying a multiplicity ``_n`` (1 for raw rows)."""
+    sellers = item_rows.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.sum("_n").alias("rows"))
     orphan_sellers = sellers.join(
         client.select(F.col("client_id").alias("seller_id")), "seller_id", "left_anti"
     ).select(F.lit("item.seller_id").alias("reference"), F.col("seller_id").alias("value"), "rows")
     cats = (
-        item.where(F.col("category_id").isNotNull())
+        item_rows.where(F.col("category_id").isNotNull())
         .groupBy("category_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("_n").alias("rows"))
         .withColumn("_key", category_key("category_id"))
     )
     known = category.select(F.col("category_id").alias("_key")).distinct()
@@ -185,39 +190,54 @@ GROUP BY category_id
 def data_quality_report(
     client: DataFrame, category: DataFrame, item: DataFrame, transactions: DataFrame
 ) -> DataFrame:
-    """Violation counts per table and check: not_null, key, unique, foreign_key and length; zeros are listed."""
+    """Violation counts per table and check: not_null, key, unique, foreign_key and length; zeros are listed.
+
+    Every check of a table is derived from one aggregate of its distinct rows with their multiplicity (``_n``),
+    so each table is scanned and shuffled once and the plan reuses that exchange for all its checks.
+    """
     tables = {"client": client, "category": category, "item": item, "transactions": transactions}
-    # Nulls and over-long texts of a table come from one aggregate pass over it.
-    per_table = []
-    for name, df in tables.items():
-        nulls = [F.count_if(F.col(c).isNull()) for c in NOT_NULL.get(name, [])]
-        longs = [F.count_if(F.char_length(F.col(c)) > n) for c, n in MAX_LENGTH.get(name, {}).items()]
-        row = df.agg(_total(nulls).alias("not_null"), _total(longs).alias("length"))
+    rows = {name: df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")) for name, df in tables.items()}
+    n = F.col("_n")
+
+    def weighted(cond: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+
+    parts = []
+    for name, per_row in rows.items():
+        nulls = [weighted(F.col(c).isNull()) for c in NOT_NULL.get(name, [])]
+        longs = [weighted(F.char_length(F.col(c)) > ln) for c, ln in MAX_LENGTH.get(name, {}).items()]
+        row = per_row.agg(_total(nulls).alias("not_null"), _total(longs).alias("length"))
         checks = ["not_null"] + (["length"] if longs else [])
-        per_table.append(
+        parts.append(
             row.unpivot([], checks, "check_name", "violations").select(
                 F.lit(name).alias("table_name"), "check_name", "violations"
             )
         )
-    counted = _union(per_table)
-    keys = _union(
-        [
-            key_violations(df, PRIMARY_KEYS[name]).agg(F.sum("rows").alias("violations"))
+        keys = PRIMARY_KEYS[name]
+        per_key = per_row.groupBy(*keys).agg(F.sum("_n").alias("rows"))
+        any_null = functools.reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        parts.append(
+            per_key.where((F.col("rows") > 1) | any_null)
+            .agg(F.sum("rows").alias("violations"))
             .select(F.lit(name).alias("table_name"), F.lit("key").alias("check_name"), "violations")
-            for name, df in tables.items()
-        ]
-    )
-    unique = check_unique({"client": client, "category": category}).groupBy("table_name").agg(
-        F.sum("rows").alias("violations")
-    ).withColumn("check_name", F.lit("unique"))
-    foreign = check_foreign_key(item, client, category).agg(F.sum("rows").alias("violations")).select(
-        F.lit("item").alias("table_name"), F.lit("foreign_key").alias("check_name"), "violations"
-    )
-    found = _union(
-        [df.select("table_name", "check_name", F.col("violations").cast("bigint")) for df in [counted, keys, unique,
-                                                                                            foreign]]
+        )
+        for c in UNIQUE.get(name, []):
+            parts.append(
+                per_row.where(F.col(c).isNotNull())
+                .groupBy(c)
+                .agg(F.sum("_n").alias("rows"))
+                .where(F.col("rows") > 1)
+                .agg(F.sum("rows").alias("violations"))
+                .select(F.lit(name).alias("table_name"), F.lit("unique").alias("check_name"), "violations")
+            )
+    parts.append(
+        _orphans(rows["item"], client, category).agg(F.sum("rows").alias("violations")).select(
+            F.lit("item").alias("table_name"), F.lit("foreign_key").alias("check_name"), "violations"
+        )
     )
+    found = _union([p.select("table_name", "check_name", F.col("violations").cast("bigint")) for p in parts])
     grid = client.sparkSession.createDataFrame(REPORT_CHECKS, "table_name string, check_name string")
+    found = found.groupBy("table_name", "check_name").agg(F.sum("violations").alias("violations"))
     return grid.join(found, ["table_name", "check_name"], "left").select(
         "table_name", "check_name", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
     )
