@@ -58,22 +58,19 @@ def publish_view(spark: SparkSession, view_name: str, table_name: str) -> DataFr
     return spark.table(view_name)
 
 
-def export_csv(df: DataFrame, path: str, index_col: str = "index") -> None:
+def export_csv(df: DataFrame, path: str, index_col: str = "index", in_index_order: bool = False) -> None:
     """Write ``df`` as one CSV folder at ``path``, replacing earlier content.
 
     ``index_col`` must already hold a 0-based row number. It is written first with an empty header, the way an
     unnamed index column looks. Rows are range-partitioned and sorted on the index, so the part files in name order
-    hold the rows in index order without funnelling them through one task.
+    hold the rows in index order without funnelling them through one task. ``in_index_order`` says the partitions
+    already hold consecutive index ranges in order (as ``with_row_index`` leaves them), which skips that shuffle.
     """
     other = [c for c in df.columns if c != index_col]
     out = df.select(F.col(index_col).alias(""), *[_csv_text(df, c) for c in other])
-    (
-        out.repartitionByRange(F.col("``"))
-        .sortWithinPartitions(F.col("``"))
-        .write.mode("overwrite")
-        .options(**CSV_WRITE_OPTIONS)
-        .csv(path)
-    )
+    if not in_index_order:
+        out = out.repartitionByRange(F.col("``"))
+    out.sortWithinPartitions(F.col("``")).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, index_col: str = "index") -> DataFrame:
