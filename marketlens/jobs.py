@@ -451,30 +451,40 @@ def stream_dir(spark: SparkSession, name: str, base_dir: str) -> str:
     return f"{stream_root(spark)}/{name}-v{__version__}-{tag}"
 
 
+# Micro-batches a change-log result may collect before a run compacts it.
+COMPACT_AFTER_EPOCHS = 20
+
+
 def _await(*queries) -> None:
     for q in queries:
         q.awaitTermination()
 
 
+def _settle(spark: SparkSession, name: str, out: str, *queries) -> None:
+    """Wait until the stream has caught up, then compact its result table when enough batches have landed."""
+    _await(*queries)
+    streams.compact_if_due(spark, name, out, COMPACT_AFTER_EPOCHS)
+
+
 def stream_last_price_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream snapshots into the daily-close table; runs until caught up, then returns the table."""
     _prepare(spark)
     out = stream_dir(spark, "last_price_per_day", base_dir)
-    _await(streams.start_last_price_per_day(streams.read_stream(spark, base_dir, "item"), out))
+    _settle(spark, "last_price_per_day", out, streams.start_last_price_per_day(streams.read_stream(spark, base_dir, "item"), out))
     return streams.read_last_price_per_day(spark, out)
 
 
 def stream_dedup_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
     out = stream_dir(spark, "dedup_transactions", base_dir)
-    _await(streams.start_dedup_transactions(streams.read_stream(spark, base_dir, "transactions"), out))
+    _settle(spark, "dedup_transactions", out, streams.start_dedup_transactions(streams.read_stream(spark, base_dir, "transactions"), out))
     return streams.read_dedup_transactions(spark, out)
 
 
 def stream_seller_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
     out = stream_dir(spark, "seller_daily_sales", base_dir)
-    _await(streams.start_seller_daily_sales(streams.read_stream(spark, base_dir, "transactions"), out))
+    _settle(spark, "seller_daily_sales", out, streams.start_seller_daily_sales(streams.read_stream(spark, base_dir, "transactions"), out))
     return streams.read_seller_daily_sales(spark, out)
 
 
@@ -483,21 +493,21 @@ def stream_monthly_category_sales(spark: SparkSession, base_dir: str) -> DataFra
     out = stream_dir(spark, "monthly_category_sales", base_dir)
     orders = streams.read_stream(spark, base_dir, "transactions")
     category, client = read_table(spark, base_dir, "category"), read_table(spark, base_dir, "client")
-    _await(streams.start_monthly_category_sales(orders, category, client, CATEGORY_NAME, out))
+    _settle(spark, "monthly_category_sales", out, streams.start_monthly_category_sales(orders, category, client, CATEGORY_NAME, out))
     return streams.read_monthly_category_sales(spark, out)
 
 
 def stream_search_results(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
     out = stream_dir(spark, "search_results", base_dir)
-    _await(streams.start_search_results(streams.read_stream(spark, base_dir, "search_pages"), out))
+    _settle(spark, "search_results", out, streams.start_search_results(streams.read_stream(spark, base_dir, "search_pages"), out))
     return streams.read_search_results(spark, out)
 
 
 def stream_listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
     _prepare(spark)
     out = stream_dir(spark, "listing_details", base_dir)
-    _await(*streams.start_listing_details(streams.read_stream(spark, base_dir, "batch_responses"), out))
+    _settle(spark, "listing_details", out, *streams.start_listing_details(streams.read_stream(spark, base_dir, "batch_responses"), out))
     return streams.read_listing_details(spark, out)
 
 

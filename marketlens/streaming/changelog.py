@@ -37,7 +37,12 @@ def _read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 class ChangelogTable:
-    """A keyed result table fed by micro-batches; reading gives each unit's rows from its newest epoch."""
+    """A keyed result table fed by micro-batches; reading gives each unit's rows from its newest epoch.
+
+    ``compact`` writes the resolved rows as of the newest epoch ``E`` to ``_base/upto=E``; later reads take that
+    base plus the epochs after ``E`` only, so reading cost follows the table size rather than its history. Nothing
+    is deleted: older epochs stay on storage and are pruned by the read.
+    """
 
     def __init__(self, path: str, unit_keys: Sequence[str], schema: T.StructType):
         self.path = path
@@ -57,14 +62,66 @@ class ChangelogTable:
         )
         data.unionByName(markers).write.mode("overwrite").parquet(_epoch_path(self.path, batch_id))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def _base_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_base"
+
+    def latest_base(self, spark: SparkSession) -> int | None:
+        """The epoch of the newest compacted base, or None."""
+        schema = T.StructType(list(self._stored.fields) + [T.StructField("upto", T.LongType())])
+        try:
+            bases = spark.read.schema(schema).option("basePath", self._base_path()).parquet(
+                f"{self._base_path()}/upto=*"
+            )
+            row = bases.select("upto").distinct().agg(F.max("upto")).first()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return None if row is None else row[0]
+
+    def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """Stored rows (with markers and epochs) that can still be current: the newest base and later epochs."""
         stored = _read_epochs(spark, self.path, self._stored)
+        base_epoch = self.latest_base(spark)
+        if upto is not None and stored is not None:
+            stored = stored.where(F.col(EPOCH) <= upto)
+        if base_epoch is None:
+            return stored
+        base = spark.read.schema(self._stored).parquet(f"{self._base_path()}/upto={base_epoch}").withColumn(
+            EPOCH, F.lit(base_epoch).cast("long")
+        )
+        if stored is None:
+            return base
+        return base.unionByName(stored.where(F.col(EPOCH) > base_epoch))
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        stored = self._current(spark, upto)
         if stored is None:
             return spark.createDataFrame([], self.schema)
         newest = F.max(EPOCH).over(Window.partitionBy(*self.unit_keys))
         current = stored.withColumn("_newest", newest).where((F.col(EPOCH) == F.col("_newest")) & ~F.col(MARKER))
         return current.select(*self.schema.fieldNames())
 
+    def epochs_since_base(self, spark: SparkSession) -> int:
+        stored = _read_epochs(spark, self.path, self._stored)
+        if stored is None:
+            return 0
+        base_epoch = self.latest_base(spark)
+        epochs = stored.select(EPOCH).distinct()
+        if base_epoch is not None:
+            epochs = epochs.where(F.col(EPOCH) > base_epoch)
+        return epochs.count()
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the resolved rows as of the newest epoch as a base; returns that epoch (None when empty)."""
+        stored = _read_epochs(spark, self.path, self._stored)
+        if stored is None:
+            return None
+        upto = stored.agg(F.max(EPOCH)).first()[0]
+        resolved = self.read(spark, upto).withColumn(MARKER, F.lit(False))
+        resolved.write.mode("overwrite").parquet(f"{self._base_path()}/upto={upto}")
+        return upto
+
 
 class AppendLog:
     """An append-only result table fed by micro-batches, one folder per batch id."""

@@ -383,3 +383,23 @@ def read_item_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_validated_items(spark: SparkSession, out_dir: str) -> DataFrame:
     return AppendLog(f"{out_dir}/item", schemas.ITEM).read(spark)
+
+
+# Streams whose results are change-log tables, by job name: the table inside a stream's output folder.
+_CHANGELOGS = {
+    "last_price_per_day": _daily_close_table,
+    "dedup_transactions": _dedup_table,
+    "seller_daily_sales": lambda out: ChangelogTable(f"{out}/table", ["seller_id", "day"], SELLER_DAILY_SCHEMA),
+    "monthly_category_sales": lambda out: ChangelogTable(f"{out}/table", _MONTHLY_UNIT, MONTHLY_CATEGORY_SCHEMA),
+    "search_results": lambda out: ChangelogTable(f"{out}/table", ["term", "page_offset"], SEARCH_RESULT_SCHEMA),
+    "listing_details": _detail_table,
+}
+
+
+def compact_if_due(spark: SparkSession, name: str, out_dir: str, min_epochs: int = 20) -> int | None:
+    """Compact the change-log result of stream ``name`` once ``min_epochs`` micro-batches have landed since the
+    last compaction; returns the new base epoch, or None when nothing was due."""
+    table = _CHANGELOGS[name](out_dir)
+    if table.epochs_since_base(spark) < min_epochs:
+        return None
+    return table.compact(spark)

@@ -143,3 +143,22 @@ def test_stream_item_validation(spark, src):
     bad = S.read_item_quarantine(spark, out)
     assert good.count() + bad.count() == items.count()
     assert bad.where("reason IS NULL").count() == 0
+
+
+def test_compaction_keeps_the_result(spark, src):
+    """Compact after the first half has streamed in; the final table still equals the batch query."""
+    stage = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    files = _split(src, stage, "search_pages", 6, 11)
+    for path, tbl in files[:3]:
+        pq.write_table(tbl, path)
+    S.start_search_results(S.read_stream(spark, stage, "search_pages", 1), out).awaitTermination()
+    assert S.compact_if_due(spark, "search_results", out, min_epochs=1) is not None
+    assert S.compact_if_due(spark, "search_results", out, min_epochs=1) is None
+    assert_same(S.read_search_results(spark, out), listings.search_results(
+        spark.read.schema(read_table(spark, src, "search_pages").schema).parquet(
+            *[p for p, _ in files[:3]])))
+    for path, tbl in files[3:]:
+        pq.write_table(tbl, path)
+    S.start_search_results(S.read_stream(spark, stage, "search_pages", 1), out).awaitTermination()
+    assert_same(S.read_search_results(spark, out), listings.search_results(read_table(spark, src, "search_pages")))
