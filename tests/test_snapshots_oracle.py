@@ -32,3 +32,11 @@ def test_last_price_per_day_is_a_fixed_point(spark, mid_dir):
 def test_daily_close_view_is_published(spark, mid_dir):
     jobs.last_price_per_day(spark, mid_dir)
     assert spark.table("daily_close").count() == spark.table("last_price_per_day").count()
+
+
+def test_business_answers_refresh_rebuilds_three_tables(spark, small_dir):
+    counts = {r["table_name"]: r["rows"] for r in jobs.business_answers_refresh(spark, small_dir).collect()}
+    assert set(counts) == {"birthday_sellers", "monthly_category_sales", "last_price_per_day"}
+    for name, rows in counts.items():
+        assert spark.table(name).count() == rows
+    assert spark.table("daily_close").count() == counts["last_price_per_day"]
