@@ -18,6 +18,28 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Strict JSON for from_json, matching the variant parser: no single quotes, no NaN or Infinity literals.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def array_text_elements(payload: Column | str) -> Column:
+    """The elements of a JSON array text as ``array<variant>``; null for broken text or any other JSON kind.
+
+    Reads the text in one streaming pass without first building a variant of the whole document, which roughly
+    halves the cost of the unwrapping jobs over large payloads.
+    """
+    return F.from_json(_c(payload), "array<variant>", _STRICT)
+
+
+def object_array_field(payload: Column | str, key: str) -> Column:
+    """The array field ``key`` of a JSON object text, each element as a variant; null for broken text, a text that
+    is not an object, or a field that is absent, null or not an array. A repeated key keeps its last value.
+
+    Only that field is materialized; the rest of the document is skipped while reading.
+    """
+    return F.from_json(_c(payload), f"struct<`{key}`: array<variant>>", _STRICT)[key]
+
+
 def parse(payload: Column | str) -> Column:
     """Parse JSON text into a variant; null for null or broken text."""
     return F.try_parse_json(_c(payload))

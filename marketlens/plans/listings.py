@@ -47,8 +47,7 @@ def counted_pages(search_pages: DataFrame) -> DataFrame:
 
 def page_results(pages: DataFrame) -> DataFrame:
     """Adds ``results``: the payload's ``results`` array when the payload is an object holding one, else null."""
-    v = J.parse("payload")
-    return pages.withColumn("results", J.elements(J.field(v, "results")))
+    return pages.withColumn("results", J.object_array_field("payload", "results"))
 
 
 def search_results(search_pages: DataFrame) -> DataFrame:
@@ -190,8 +189,8 @@ def batch_bodies(batch_responses: DataFrame, latest_per_batch: bool = False) ->
     """
     arrays = (
         spread(batch_responses.where(F.col("status") == 200), "batch_no")
-        .withColumn("_v", J.parse("payload"))
-        .where(J.is_array("_v"))
+        .withColumn("_v", J.array_text_elements("payload"))
+        .where(F.col("_v").isNotNull())
         .withColumn("payload_len", F.length("payload"))
     )
     if latest_per_batch:
@@ -199,9 +198,7 @@ def batch_bodies(batch_responses: DataFrame, latest_per_batch: bool = False) ->
             F.col("fetched_at").desc(), F.col("payload_len").desc(), F.col("payload").desc()
         )
         arrays = arrays.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    exploded = arrays.select(
-        "batch_no", "fetched_at", "payload_len", F.posexplode(J.elements("_v")).alias("pos", "e")
-    )
+    exploded = arrays.select("batch_no", "fetched_at", "payload_len", F.posexplode("_v").alias("pos", "e"))
     bodies = exploded.select(
         "batch_no", "fetched_at", "payload_len", F.col("pos").cast("int").alias("pos"),
         J.field(F.col("e"), "body").alias("body"),

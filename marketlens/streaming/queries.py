@@ -283,13 +283,13 @@ def _batch_failures(responses: DataFrame) -> DataFrame:
 def start_listing_details(batches: DataFrame, out_dir: str, **kw) -> tuple[StreamingQuery, StreamingQuery]:
     """Unwrap batch lookups into detail rows (a later usable fetch of a batch replaces its rows) and log unusable
     responses to a rejects table. Two queries: the stateful detail table and the stateless rejects log."""
-    usable = batches.where((F.col("status") == 200) & J.is_array(J.parse("payload")))
+    usable = batches.where((F.col("status") == 200) & J.array_text_elements("payload").isNotNull())
     latest = _best(usable.withColumn("_len", F.length("payload")), ["batch_no"],
                    ["fetched_at", "_len", "payload", "status"])
     table = ChangelogTable(f"{out_dir}/table", ["batch_no"], LISTING_DETAIL_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        exploded = batch.select("batch_no", F.posexplode(J.elements(J.parse("payload"))).alias("pos", "e"))
+        exploded = batch.select("batch_no", F.posexplode(J.array_text_elements("payload")).alias("pos", "e"))
         bodies = exploded.select("batch_no", "pos", J.field(F.col("e"), "body").alias("body")).where(
             J.is_object("body")
         )

@@ -189,3 +189,21 @@ def test_cap_zero_and_one(spark, cap):
     pages = pages_df(spark, [("a", 0, page(50)), ("a", 50, page(5, 50))])
     terms = spark.createDataFrame([(1, "a")], schemas.TERMS)
     assert listings.search_listings(terms, pages, cap).count() == cap
+
+
+def test_payload_readers_are_strict_and_agree_with_failure_reasons(spark):
+    # made-up malformed bodies for the test: single quotes, a NaN literal, cut-short text, a repeated key
+    rows = [
+        ("q", 0, "{'results': [{'id': 'x'}]}"),
+        ("n", 0, '{"results": [{"id": "x", "price": NaN}]}'),
+        ("t", 0, '{"results": [{"id": "x"}, {"id": "y"'),
+        ("d", 0, '{"results": [{"id": "a"}], "results": [{"id": "b"}, {"id": "c"}]}'),
+        ("m", 0, '{"results": [1, {"id": "z"}]}'),
+    ]
+    pages = pages_df(spark, rows)
+    got = listings.search_results(pages).select("term", "pos", "id")
+    assert_same(got, [("d", 0, "b"), ("d", 1, "c"), ("m", 0, None), ("m", 1, "z")])
+    empty = spark.createDataFrame([], schemas.ITEM_RESPONSES)
+    batches = spark.createDataFrame([], schemas.BATCH_RESPONSES)
+    reasons = listings.failed_responses(pages, empty, batches).select("ref", "reason")
+    assert_same(reasons, [("q|0", "broken"), ("n|0", "broken"), ("t|0", "broken")])
