@@ -164,7 +164,8 @@ def _orphans(item_rows: DataFrame, client: DataFrame, category: DataFrame) -> Da
         .agg(F.sum("_n").alias("rows"))
         .withColumn("_key", category_key("category_id"))
     )
-    known = category.select(F.col("category_id").alias("_key")).distinct()
+    # Repeated parent ids cannot change an anti-join, so the parent side needs no de-duplication.
+    known = category.select(F.col("category_id").alias("_key"))
     orphan_cats = join_small(cats, known, "_key", "left_anti").select(
         F.lit("item.category_id").alias("reference"), F.col("category_id").alias("value"), "rows"
     )
