@@ -18,6 +18,13 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def allow_duplicate_keys(spark) -> None:
+    """Let documents repeat a key, the later value counting. Without this setting Spark reads such a document as
+    broken (null), which would drop whole pages and lookups; every plan that parses payloads calls this first."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 # Strict JSON for from_json, matching the variant parser: no single quotes, no NaN or Infinity literals.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

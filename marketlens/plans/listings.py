@@ -47,6 +47,7 @@ def counted_pages(search_pages: DataFrame) -> DataFrame:
 
 def page_results(pages: DataFrame) -> DataFrame:
     """Adds ``results``: the payload's ``results`` array when the payload is an object holding one, else null."""
+    J.allow_duplicate_keys(pages.sparkSession)
     return pages.withColumn("results", J.object_array_field("payload", "results"))
 
 
@@ -174,6 +175,7 @@ def id_batches(
 
 def _object_docs(responses: DataFrame) -> DataFrame:
     """Status-200 rows whose payload is a JSON object, with the parsed document as ``doc``."""
+    J.allow_duplicate_keys(responses.sparkSession)
     parsed = spread(responses.where(F.col("status") == 200), "item_id").withColumn("doc", J.parse("payload"))
     return parsed.where(J.is_object("doc"))
 
@@ -187,6 +189,7 @@ def batch_bodies(batch_responses: DataFrame, latest_per_batch: bool = False) ->
     keeps one winner per batch or per id. Absent, null, text, number or array bodies give no row; empty objects and
     error objects do.
     """
+    J.allow_duplicate_keys(batch_responses.sparkSession)
     arrays = (
         spread(batch_responses.where(F.col("status") == 200), "batch_no")
         .withColumn("_v", J.array_text_elements("payload"))
@@ -316,6 +319,7 @@ def failed_responses(search_pages: DataFrame, item_responses: DataFrame, batch_r
     ``shape`` when the document is not the expected kind (a search page object with a ``results`` array, an item
     object, a batch array). A page with an empty ``results`` array is usable.
     """
+    J.allow_duplicate_keys(search_pages.sparkSession)
     pages = distinct_rows(search_pages).select(
         F.lit("search_pages").alias("source"),
         F.concat_ws("|", F.col("term"), F.col("page_offset").cast("string")).alias("ref"),

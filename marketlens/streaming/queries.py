@@ -63,6 +63,7 @@ def start_query(
     query keeps running with ``interval`` between micro-batches.
     """
     spark = df.sparkSession
+    J.allow_duplicate_keys(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     w = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -207,3 +207,12 @@ def test_payload_readers_are_strict_and_agree_with_failure_reasons(spark):
     batches = spark.createDataFrame([], schemas.BATCH_RESPONSES)
     reasons = listings.failed_responses(pages, empty, batches).select("ref", "reason")
     assert_same(reasons, [("q|0", "broken"), ("n|0", "broken"), ("t|0", "broken")])
+
+
+def test_repeated_keys_count_even_when_the_session_forbids_them(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    try:
+        pages = pages_df(spark, [("d", 0, '{"results": [{"id": "a", "price": 1, "price": 2}]}')])
+        assert_same(listings.search_results(pages).select("id", "price"), [("a", 2.0)])
+    finally:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
