@@ -45,18 +45,21 @@ def birthday_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def birthday_top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Birthday clients who also sold more than the threshold of orders in the sales period."""
     _prepare(spark)
     client, txn = read_table(spark, base_dir, "client"), read_table(spark, base_dir, "transactions")
     return sales.birthday_top_sellers(client, txn, **BIRTHDAY_PARAMS)
 
 
 def seller_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sellers with more than the threshold of orders at one exact timestamp, with birth dates on their birthday."""
     _prepare(spark)
     client, txn = read_table(spark, base_dir, "client"), read_table(spark, base_dir, "transactions")
     return sales.seller_peaks(txn, client, **PEAK_PARAMS)
 
 
 def seller_sales_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct orders per seller in the sales period."""
     _prepare(spark)
     return sales.seller_sales_count(read_table(spark, base_dir, "transactions"), **SALES_PERIOD)
 
@@ -71,45 +74,53 @@ def monthly_category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_sales_all_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units, revenue and orders per seller, month and stored category text, with seller names."""
     _prepare(spark)
     txn, client = read_table(spark, base_dir, "transactions"), read_table(spark, base_dir, "client")
     return sales.monthly_sales_all_categories(txn, client)
 
 
 def category_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units, revenue, orders and active sellers per category and month."""
     _prepare(spark)
     txn, category = read_table(spark, base_dir, "transactions"), read_table(spark, base_dir, "category")
     return sales.category_monthly_totals(txn, category)
 
 
 def top_sellers_per_category_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The top sellers by revenue in each category and month."""
     _prepare(spark)
     txn, category = read_table(spark, base_dir, "transactions"), read_table(spark, base_dir, "category")
     return sales.top_sellers_per_category_month(txn, category, TOP_K)
 
 
 def seller_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per seller: orders, units, revenue, buyers, first and last sale, active months, name."""
     _prepare(spark)
     txn, client = read_table(spark, base_dir, "transactions"), read_table(spark, base_dir, "client")
     return sales.seller_activity_summary(txn, client)
 
 
 def daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marketplace totals per calendar day."""
     _prepare(spark)
     return sales.daily_sales(read_table(spark, base_dir, "transactions"))
 
 
 def dedup_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current row per order id."""
     _prepare(spark)
     return sales.dedup_transactions(read_table(spark, base_dir, "transactions"))
 
 
 def approx_distinct_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct buyers per seller and month, from sketches."""
     _prepare(spark)
     return sales.approx_distinct_buyers(read_table(spark, base_dir, "transactions"))
 
 
 def approx_top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sellers holding at least 1% of all distinct orders, with their order counts."""
     _prepare(spark)
     return sales.approx_top_sellers(read_table(spark, base_dir, "transactions"))
 
@@ -128,6 +139,7 @@ def business_answers_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def seller_repeat_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers with repeat orders per seller and month, and their share."""
     _prepare(spark)
     return sales.seller_repeat_buyers(read_table(spark, base_dir, "transactions"))
 
@@ -144,40 +156,47 @@ def last_price_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedup_item_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One snapshot per declared key, repeats and corrected re-deliveries resolved."""
     _prepare(spark)
     return snapshots.dedup_item_snapshots(read_table(spark, base_dir, "item"))
 
 
 def daily_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a listing's closing price changed against its previous close."""
     _prepare(spark)
     return snapshots.daily_price_changes(read_table(spark, base_dir, "item"))
 
 
 def sale_price_vs_daily_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct order next to the listing's closing price on the day of the sale."""
     _prepare(spark)
     txn, item = read_table(spark, base_dir, "transactions"), read_table(spark, base_dir, "item")
     return snapshots.sale_price_vs_daily_close(txn, item)
 
 
 def category_snapshot_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: listings, snapshots, and the range and mean of snapshot prices."""
     _prepare(spark)
     item, category = read_table(spark, base_dir, "item"), read_table(spark, base_dir, "category")
     return snapshots.category_snapshot_price_stats(item, category)
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile snapshot price per category."""
     _prepare(spark)
     item, category = read_table(spark, base_dir, "item"), read_table(spark, base_dir, "category")
     return snapshots.approx_price_quantiles(item, category)
 
 
 def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct listings per category, from sketches."""
     _prepare(spark)
     item, category = read_table(spark, base_dir, "item"), read_table(spark, base_dir, "category")
     return snapshots.approx_distinct_listings(item, category)
 
 
 def category_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily median closing price per category and its change against the previous day."""
     _prepare(spark)
     item, category = read_table(spark, base_dir, "item"), read_table(spark, base_dir, "category")
     return snapshots.category_price_index(item, category)
@@ -205,55 +224,65 @@ def export_path(spark: SparkSession, name: str) -> str:
 
 
 def search_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every collected search page parsed into result rows, no paging rule or cap."""
     _prepare(spark)
     return listings.search_results(read_table(spark, base_dir, "search_pages"))
 
 
 def accepted_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The search pages each term's paging uses under the scheduled cap."""
     _prepare(spark)
     return listings.accepted_pages(read_table(spark, base_dir, "search_pages"), LISTING_CAP)
 
 
 def search_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The capped listing rows of each search term, in order."""
     _prepare(spark)
     terms, pages, _ = _listing_inputs(spark, base_dir)
     return listings.search_listings(terms, pages, LISTING_CAP)
 
 
 def result_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per term: pages used, results seen and listings kept."""
     _prepare(spark)
     terms, pages, _ = _listing_inputs(spark, base_dir)
     return listings.result_counts(terms, pages, LISTING_CAP)
 
 
 def listings_by_many_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings found by two or more terms."""
     _prepare(spark)
     terms, pages, _ = _listing_inputs(spark, base_dir)
     return listings.listings_by_many_terms(terms, pages, LISTING_CAP)
 
 
 def id_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The listed ids cut into request batches of 20 for the next detail collection."""
     _prepare(spark)
     terms, pages, _ = _listing_inputs(spark, base_dir)
     return listings.id_batches(terms, pages, LISTING_CAP)
 
 
 def listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flat item documents unwrapped from the batch lookups, with their scalar fields."""
     _prepare(spark)
     return listings.listing_details(read_table(spark, base_dir, "batch_responses"))
 
 
 def listed_item_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listed row with its listing's detail record."""
     _prepare(spark)
     return listings.listed_item_details(*_listing_inputs(spark, base_dir), LISTING_CAP)
 
 
 def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed rows whose listing has no detail record yet."""
     _prepare(spark)
     return listings.listing_coverage(*_listing_inputs(spark, base_dir), LISTING_CAP)
 
 
 def item_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest usable single lookup of every collected item id."""
     _prepare(spark)
     return listings.item_by_id(read_table(spark, base_dir, "item_responses"))
 
@@ -273,6 +302,7 @@ def records_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def failed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every unusable collected response with its reason, for recollection."""
     _prepare(spark)
     return listings.failed_responses(
         read_table(spark, base_dir, "search_pages"),
@@ -282,6 +312,7 @@ def failed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def response_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable share of collected responses per table and collection day."""
     _prepare(spark)
     return listings.response_health(
         read_table(spark, base_dir, "search_pages"),
@@ -298,41 +329,49 @@ def _details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed item prices in 30 equal-width bins."""
     _prepare(spark)
     return report.price_histogram(_details(spark, base_dir), BINS)
 
 
 def price_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaussian kernel density of listed item prices on a 200-point grid."""
     _prepare(spark)
     return report.price_density(_details(spark, base_dir), DENSITY_POINTS, BINS)
 
 
 def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed item detail rows per category."""
     _prepare(spark)
     return report.category_counts(_details(spark, base_dir))
 
 
 def category_mean_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean listed item price per category."""
     _prepare(spark)
     return report.category_mean_price(_details(spark, base_dir))
 
 
 def top_categories_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten categories with the most listed item detail rows."""
     _prepare(spark)
     return report.top_categories_by_count(_details(spark, base_dir), TOP_K)
 
 
 def top_categories_by_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten categories with the highest mean listed price."""
     _prepare(spark)
     return report.top_categories_by_price(_details(spark, base_dir), TOP_K)
 
 
 def term_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per term: listings, details, priced rows and their price range and mean."""
     _prepare(spark)
     return report.term_price_summary(*_listing_inputs(spark, base_dir), LISTING_CAP)
 
 
 def approx_listed_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles and deciles of listed item prices."""
     _prepare(spark)
     return report.approx_listed_price_quantiles(_details(spark, base_dir))
 
@@ -359,32 +398,38 @@ def _core_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null counts of every declared not-null column."""
     _prepare(spark)
     return quality.check_not_null(_core_tables(spark, base_dir))
 
 
 def check_order_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order ids that are null or sit on more than one row."""
     _prepare(spark)
     return quality.check_order_key(read_table(spark, base_dir, "transactions"))
 
 
 def check_snapshot_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshot keys with a null part or on more than one row."""
     _prepare(spark)
     return quality.check_snapshot_key(read_table(spark, base_dir, "item"))
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated client emails and category names."""
     _prepare(spark)
     return quality.check_unique({n: read_table(spark, base_dir, n) for n in ["client", "category"]})
 
 
 def check_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshot sellers and categories without a parent row."""
     _prepare(spark)
     t = _core_tables(spark, base_dir)
     return quality.check_foreign_key(t["item"], t["client"], t["category"])
 
 
 def check_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Texts longer than their declared length, per column."""
     _prepare(spark)
     return quality.check_types({n: read_table(spark, base_dir, n) for n in ["client", "item", "transactions"]})
 
@@ -419,21 +464,25 @@ def assign_category_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_client(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load clients into the declared table; bad rows go to client_quarantine."""
     _prepare(spark)
     return ingest.ingest(read_table(spark, base_dir, "client"), "client")
 
 
 def ingest_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load categories into the declared table; bad rows go to category_quarantine."""
     _prepare(spark)
     return ingest.ingest(read_table(spark, base_dir, "category"), "category")
 
 
 def ingest_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load snapshots into the declared table; bad rows go to item_quarantine."""
     _prepare(spark)
     return ingest.ingest(read_table(spark, base_dir, "item"), "item")
 
 
 def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load orders into the declared table; bad rows go to transactions_quarantine."""
     _prepare(spark)
     return ingest.ingest(read_table(spark, base_dir, "transactions"), "transactions")
 
@@ -470,48 +519,60 @@ def stream_last_price_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream snapshots into the daily-close table; runs until caught up, then returns the table."""
     _prepare(spark)
     out = stream_dir(spark, "last_price_per_day", base_dir)
-    _settle(spark, "last_price_per_day", out, streams.start_last_price_per_day(streams.read_stream(spark, base_dir, "item"), out))
+    query = streams.start_last_price_per_day(streams.read_stream(spark, base_dir, "item"), out)
+    _settle(spark, "last_price_per_day", out, query)
     return streams.read_last_price_per_day(spark, out)
 
 
 def stream_dedup_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream orders into the one-row-per-order table; runs until caught up."""
     _prepare(spark)
     out = stream_dir(spark, "dedup_transactions", base_dir)
-    _settle(spark, "dedup_transactions", out, streams.start_dedup_transactions(streams.read_stream(spark, base_dir, "transactions"), out))
+    query = streams.start_dedup_transactions(streams.read_stream(spark, base_dir, "transactions"), out)
+    _settle(spark, "dedup_transactions", out, query)
     return streams.read_dedup_transactions(spark, out)
 
 
 def stream_seller_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream orders into running per-seller daily totals; runs until caught up."""
     _prepare(spark)
     out = stream_dir(spark, "seller_daily_sales", base_dir)
-    _settle(spark, "seller_daily_sales", out, streams.start_seller_daily_sales(streams.read_stream(spark, base_dir, "transactions"), out))
+    query = streams.start_seller_daily_sales(streams.read_stream(spark, base_dir, "transactions"), out)
+    _settle(spark, "seller_daily_sales", out, query)
     return streams.read_seller_daily_sales(spark, out)
 
 
 def stream_monthly_category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream orders into the monthly sales of the scheduled category; runs until caught up."""
     _prepare(spark)
     out = stream_dir(spark, "monthly_category_sales", base_dir)
     orders = streams.read_stream(spark, base_dir, "transactions")
     category, client = read_table(spark, base_dir, "category"), read_table(spark, base_dir, "client")
-    _settle(spark, "monthly_category_sales", out, streams.start_monthly_category_sales(orders, category, client, CATEGORY_NAME, out))
+    query = streams.start_monthly_category_sales(orders, category, client, CATEGORY_NAME, out)
+    _settle(spark, "monthly_category_sales", out, query)
     return streams.read_monthly_category_sales(spark, out)
 
 
 def stream_search_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream search pages into result rows; runs until caught up."""
     _prepare(spark)
     out = stream_dir(spark, "search_results", base_dir)
-    _settle(spark, "search_results", out, streams.start_search_results(streams.read_stream(spark, base_dir, "search_pages"), out))
+    query = streams.start_search_results(streams.read_stream(spark, base_dir, "search_pages"), out)
+    _settle(spark, "search_results", out, query)
     return streams.read_search_results(spark, out)
 
 
 def stream_listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream batch lookups into detail rows and rejects; runs until caught up."""
     _prepare(spark)
     out = stream_dir(spark, "listing_details", base_dir)
-    _settle(spark, "listing_details", out, *streams.start_listing_details(streams.read_stream(spark, base_dir, "batch_responses"), out))
+    queries = streams.start_listing_details(streams.read_stream(spark, base_dir, "batch_responses"), out)
+    _settle(spark, "listing_details", out, *queries)
     return streams.read_listing_details(spark, out)
 
 
 def stream_failed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream all three response tables into one rejects table; runs until caught up."""
     _prepare(spark)
     out = stream_dir(spark, "failed_responses", base_dir)
     pages, singles, batches = (
@@ -522,6 +583,7 @@ def stream_failed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_item_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream snapshots through the not-null and length rules; returns the quarantine."""
     _prepare(spark)
     out = stream_dir(spark, "item_validation", base_dir)
     _await(streams.start_item_validation(streams.read_stream(spark, base_dir, "item"), out))
