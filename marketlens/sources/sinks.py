@@ -41,9 +41,10 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-    """Create an empty typed table unless it already exists."""
+    """Create an empty typed table unless the catalog already has it (files another session left at its location
+    are replaced, as in ``save_table``)."""
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, source="parquet", schema=schema)
+        return replace_table(spark, name, schema)
     return spark.table(name)
 
 

@@ -173,7 +173,9 @@ def test_histogram_corners(spark):
 def test_csv_round_trip_keeps_awkward_text(spark):
     # made-up values for the test: quotes, commas, line breaks and padding
     texts = ['a "quoted", text', "line\nbreak", "  padded  ", "", None, "plain"]
-    df = spark.createDataFrame([(i, t, float(i)) for i, t in enumerate(texts)], "index bigint, title string, price double")
+    df = spark.createDataFrame(
+        [(i, t, float(i)) for i, t in enumerate(texts)], "index bigint, title string, price double"
+    )
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
     export_csv(df, path)
     back = read_csv_export(spark, path).select("index", "title").collect()

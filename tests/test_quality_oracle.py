@@ -97,5 +97,7 @@ def test_registering_new_categories_is_idempotent(spark, small_dir):
     jobs.assign_category_ids(spark, small_dir)
     assert spark.table("category").count() == size
     new = {r["category_name"]: r["category_id"] for r in first.where("is_new").collect()}
-    stored = {r["category_name"]: r["category_id"] for r in spark.table("category").collect() if r["category_name"] in new}
+    stored = {
+        r["category_name"]: r["category_id"] for r in spark.table("category").collect() if r["category_name"] in new
+    }
     assert stored == new
