@@ -195,6 +195,15 @@ def approx_distinct_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.approx_distinct_listings(item, category)
 
 
+STALE_AFTER_DAYS = 30
+
+
+def stale_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings not seen for more than 30 days while their seller still has recently seen listings."""
+    _prepare(spark)
+    return snapshots.stale_listings(read_table(spark, base_dir, "item"), STALE_AFTER_DAYS)
+
+
 def category_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily median closing price per category and its change against the previous day."""
     _prepare(spark)

@@ -219,3 +219,45 @@ def category_price_index(item: DataFrame, category: DataFrame, accuracy: int = 1
         F.lag("day").over(w).alias("prev_day"),
         (F.col("median_close") - F.lag("median_close").over(w)).cast("decimal(11,2)").alias("change"),
     )
+
+
+def stale_listings(item: DataFrame, days: int = 30) -> DataFrame:
+    """Listings (per seller) last seen more than ``days`` days before the newest snapshot in the table, while the
+    same seller still has listings seen within that window: candidates for delisting or a missed collection.
+
+    ``days_since`` counts calendar days from the listing's last snapshot to the newest one; ``active_listings`` is
+    the seller's number of listings seen within the window. Listings are reduced to one row each (a partial
+    aggregate) before the per-seller counts are joined back, so a seller with many listings costs one row per
+    listing, not per snapshot.
+    """
+    last_seen = item.groupBy("item_id", "seller_id").agg(F.max("datetime_ref").alias("last_seen"))
+    newest = item.agg(F.max("datetime_ref")).first()[0]
+    if newest is None:
+        return last_seen.select(
+            "item_id", "seller_id", "last_seen", F.lit(None).cast("int").alias("days_since"),
+            F.lit(None).cast("bigint").alias("active_listings"),
+        ).limit(0)
+    cutoff = F.date_sub(F.lit(newest).cast("timestamp_ntz").cast("date"), days)
+    days_since = F.datediff(F.lit(newest).cast("timestamp_ntz").cast("date"), F.to_date("last_seen"))
+    fresh = F.to_date("last_seen") >= cutoff
+    active = last_seen.groupBy("seller_id").agg(F.count_if(fresh).alias("active_listings"))
+    stale = last_seen.where(~fresh).join(active.where(F.col("active_listings") > 0), "seller_id", "inner")
+    return stale.select(
+        "item_id", "seller_id", "last_seen", days_since.alias("days_since"),
+        F.col("active_listings").cast("bigint").alias("active_listings"),
+    )
+
+
+STALE_LISTINGS_SQL = """
+WITH l AS (SELECT item_id, seller_id, max(datetime_ref) AS last_seen FROM item GROUP BY 1, 2),
+n AS (SELECT CAST(max(datetime_ref) AS DATE) AS newest FROM item),
+a AS (
+  SELECT seller_id, count(*) FILTER (WHERE CAST(last_seen AS DATE) >= newest - INTERVAL {days} DAY) AS active_listings
+  FROM l, n GROUP BY seller_id
+)
+SELECT l.item_id, l.seller_id, l.last_seen, CAST(datediff('day', CAST(l.last_seen AS DATE), n.newest) AS INTEGER)
+       AS days_since, CAST(a.active_listings AS BIGINT) AS active_listings
+FROM l, n, a
+WHERE l.seller_id = a.seller_id AND CAST(l.last_seen AS DATE) < n.newest - INTERVAL {days} DAY
+  AND a.active_listings > 0
+"""

@@ -55,3 +55,11 @@ def test_response_health_counts_failures(spark, mid_dir):
         got = health.where(f"source = '{name}'").agg({"responses": "sum"}).first()[0]
         assert got == total
     assert health.where("failure_share < 0 OR failure_share > 1").count() == 0
+
+
+def test_stale_listings_matches_sql(spark, oracle_case):
+    from marketlens.plans import snapshots
+
+    base, con = oracle_case
+    sql = snapshots.STALE_LISTINGS_SQL.format(days=jobs.STALE_AFTER_DAYS)
+    assert_matches_sql(jobs.stale_listings(spark, base), con, sql)
