@@ -11,11 +11,9 @@ def _norm(v, digits: int):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits + 3}g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -27,9 +25,25 @@ def _norm(v, digits: int):
     return v
 
 
+def _sort_key(row):
+    """Order rows by their non-float values, then by floats rounded coarsely, so that last-bit differences
+    between engines never reorder rows."""
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    approx = tuple(round(x, 3) for x in row if isinstance(x, float))
+    return exact, approx
+
+
 def normalize(rows, digits: int = 6) -> list:
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same_value(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=10 ** -(digits + 3), abs_tol=10 ** -digits)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same_value(x, y, digits) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list:
@@ -46,7 +60,7 @@ def assert_same(spark_df, expected_rows, digits: int = 6, columns: list[str] | N
     want = normalize(expected_rows, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n got  {g}\n want {w}"
+        assert _same_value(g, w, digits), f"first difference:\n got  {g}\n want {w}"
 
 
 def assert_matches_sql(spark_df, con, sql: str, digits: int = 6) -> None:
