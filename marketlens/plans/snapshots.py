@@ -147,7 +147,8 @@ def category_snapshot_price_stats(item: DataFrame, category: DataFrame) -> DataF
         F.count(F.lit(1)).alias("snapshots"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg(F.col("price").cast("double")).alias("avg_price"),
+        # Exact decimal sum, one division: the mean does not depend on how rows are partitioned.
+        (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
     )
     return stats.select(
         F.col("matched_id").alias("category_id"),
@@ -165,7 +166,7 @@ WITH d AS (""" + DEDUP_ITEM_SNAPSHOTS_SQL + """),
 m AS (SELECT *, """ + CATEGORY_KEY_SQL.format(col="category_id") + """ AS matched_id FROM d)
 SELECT c.category_id, c.category_name, CAST(count(DISTINCT m.item_id) AS BIGINT) AS listings,
        CAST(count(*) AS BIGINT) AS snapshots, min(m.price) AS min_price, max(m.price) AS max_price,
-       avg(CAST(m.price AS DOUBLE)) AS avg_price
+       CAST(sum(m.price) AS DOUBLE) / count(m.price) AS avg_price
 FROM m JOIN category c ON m.matched_id = c.category_id
 GROUP BY c.category_id, c.category_name
 """
