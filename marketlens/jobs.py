@@ -557,9 +557,9 @@ def stream_monthly_category_sales(spark: SparkSession, base_dir: str) -> DataFra
     out = stream_dir(spark, "monthly_category_sales", base_dir)
     orders = streams.read_stream(spark, base_dir, "transactions")
     category, client = read_table(spark, base_dir, "category"), read_table(spark, base_dir, "client")
-    query = streams.start_monthly_category_sales(orders, category, client, CATEGORY_NAME, out)
+    query = streams.start_monthly_category_sales(orders, category, CATEGORY_NAME, out)
     _settle(spark, "monthly_category_sales", out, query)
-    return streams.read_monthly_category_sales(spark, out)
+    return streams.read_monthly_category_sales(spark, out, client)
 
 
 def stream_search_results(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -164,7 +164,6 @@ def read_seller_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
 MONTHLY_CATEGORY_SCHEMA = T.StructType(
     [
         T.StructField("category_id", T.LongType()),
-        T.StructField("name", T.StringType()),
         T.StructField("seller_id", T.StringType()),
         T.StructField("year_month", T.StringType()),
         T.StructField("total_items_sold", T.LongType()),
@@ -177,12 +176,13 @@ _MONTHLY_UNIT = ["seller_id", "year_month", "_text"]
 
 
 def start_monthly_category_sales(
-    orders: DataFrame, category: DataFrame, client: DataFrame, category_name: str, out_dir: str, **kw
+    orders: DataFrame, category: DataFrame, category_name: str, out_dir: str, **kw
 ) -> StreamingQuery:
     """Per-seller monthly sales of the categories named ``category_name``, kept current as orders arrive.
 
-    The chosen category ids are a static, size-bounded side joined to the stream; seller names are attached as
-    each micro-batch is written.
+    The chosen category ids are a static, size-bounded side joined to the stream. Seller names are not looked up
+    per micro-batch (that would scan the whole client table every batch); ``read_monthly_category_sales`` attaches
+    them once per read.
     """
     chosen = category.where(F.col("category_name") == F.lit(category_name)).select(
         F.col("category_id").alias("matched_id")
@@ -198,19 +198,22 @@ def start_monthly_category_sales(
             F.count(F.lit(1)).alias("total_sells"),
         )
     )
-    names = client.select(F.col("client_id").alias("seller_id"), "name")
     table = ChangelogTable(f"{out_dir}/table", _MONTHLY_UNIT, MONTHLY_CATEGORY_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        named = batch.join(names, "seller_id", "left").withColumnRenamed("matched_id", "category_id")
-        table.write(named, batch.select(*_MONTHLY_UNIT), batch_id)
+        table.write(batch.withColumnRenamed("matched_id", "category_id"), batch.select(*_MONTHLY_UNIT), batch_id)
 
     return start_query(totals, write, out_dir, **kw)
 
 
-def read_monthly_category_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_monthly_category_sales(spark: SparkSession, out_dir: str, client: DataFrame) -> DataFrame:
+    """The current monthly sales with each seller's name from ``client`` (null for unknown sellers)."""
     table = ChangelogTable(f"{out_dir}/table", _MONTHLY_UNIT, MONTHLY_CATEGORY_SCHEMA)
-    return table.read(spark).drop("_text")
+    names = client.select(F.col("client_id").alias("seller_id"), "name")
+    current = table.read(spark).join(names, "seller_id", "left")
+    return current.select(
+        "category_id", "name", "seller_id", "year_month", "total_items_sold", "sell_amount", "total_sells"
+    )
 
 
 # ---------------------------------------------------------------- collected responses

@@ -97,10 +97,10 @@ def test_stream_monthly_category_sales(spark, src):
     out = _stream_in_two_runs(
         src, ["transactions"],
         lambda d, o: _one(S.start_monthly_category_sales(
-            S.read_stream(spark, d, "transactions", 1), category, client, jobs.CATEGORY_NAME, o)),
+            S.read_stream(spark, d, "transactions", 1), category, jobs.CATEGORY_NAME, o)),
     )
     want = sales.monthly_category_sales(read_table(spark, src, "transactions"), category, client, jobs.CATEGORY_NAME)
-    assert_same(S.read_monthly_category_sales(spark, out), want)
+    assert_same(S.read_monthly_category_sales(spark, out, client), want)
 
 
 def test_stream_search_results(spark, src):
