@@ -4,8 +4,8 @@ A stateful streaming aggregation in update mode emits, per micro-batch, the new
 ``ChangelogTable`` stores each micro-batch's output in its own folder ``epoch=<batch id>`` and resolves, when read,
 the newest version of every unit (a key whose rows are replaced together). Writing a batch overwrites only its own
 folder, so a micro-batch that is re-run after a failure (same batch id, same input) leaves the table exactly as one
-run would: no row is lost or repeated. Every written unit also gets a marker row, so a unit whose new version has
-no rows (a page whose newer copy has no results) replaces the old rows with nothing.
+run would: no row is lost or repeated. A unit whose new version has no rows (a page whose newer copy has no results)
+is written as a marker row, so it replaces the old rows with nothing.
 
 ``AppendLog`` is the same without replacement, for outputs where every row is new (quarantine, rejects).
 """
@@ -50,17 +50,21 @@ class ChangelogTable:
         self.schema = schema
         self._stored = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
 
-    def write(self, rows: DataFrame, units: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` (result columns) as the new version of ``units`` (one row per changed unit key)."""
-        data = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.lit(False).alias(MARKER))
-        markers = units.select(
-            *[
-                (F.col(f.name) if f.name in self.unit_keys else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in self.schema.fields
-            ],
-            F.lit(True).alias(MARKER),
-        )
-        data.unionByName(markers).write.mode("overwrite").parquet(_epoch_path(self.path, batch_id))
+    def write(self, rows: DataFrame, batch_id: int, marker: F.Column | None = None) -> None:
+        """Store ``rows`` as the new version of every unit they mention, in one pass over ``rows``.
+
+        ``marker`` flags rows that only mark a unit as rewritten (their other columns are ignored); a unit whose
+        new version has no data rows is written as a single marker row. Reading ``rows`` once matters: a
+        micro-batch of a stateful query must not run its state operators twice.
+        """
+        flag = F.lit(False) if marker is None else F.coalesce(marker, F.lit(False))
+        cols = [
+            (F.col(f.name) if f.name in self.unit_keys else F.when(~flag, F.col(f.name))).cast(f.dataType).alias(
+                f.name
+            )
+            for f in self.schema.fields
+        ]
+        rows.select(*cols, flag.alias(MARKER)).write.mode("overwrite").parquet(_epoch_path(self.path, batch_id))
 
     def _base_path(self) -> str:
         return f"{self.path.rstrip('/')}/_base"
@@ -141,5 +145,9 @@ class AppendLog:
             return spark.createDataFrame([], self.schema)
         return stored.select(*self.schema.fieldNames())
 
+    def read_epoch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows one micro-batch wrote."""
+        return spark.read.schema(self.schema).parquet(_epoch_path(self.path, batch_id))
+
 
 BatchWriter = Callable[[DataFrame, int], None]

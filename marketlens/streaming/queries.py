@@ -93,7 +93,7 @@ def start_last_price_per_day(items: DataFrame, out_dir: str, **kw) -> StreamingQ
     table = _daily_close_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch.select("_day", "item_id", "seller_id"), batch_id)
+        table.write(batch, batch_id)
 
     return start_query(closes, write, out_dir, **kw)
 
@@ -115,7 +115,7 @@ def start_dedup_transactions(orders: DataFrame, out_dir: str, **kw) -> Streaming
     table = _dedup_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch.select("order_id"), batch_id)
+        table.write(batch, batch_id)
 
     return start_query(best, write, out_dir, **kw)
 
@@ -152,7 +152,7 @@ def start_seller_daily_sales(orders: DataFrame, out_dir: str, **kw) -> Streaming
     table = ChangelogTable(f"{out_dir}/table", ["seller_id", "day"], SELLER_DAILY_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch.select("seller_id", "day"), batch_id)
+        table.write(batch, batch_id)
 
     return start_query(totals, write, out_dir, **kw)
 
@@ -201,7 +201,7 @@ def start_monthly_category_sales(
     table = ChangelogTable(f"{out_dir}/table", _MONTHLY_UNIT, MONTHLY_CATEGORY_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.withColumnRenamed("matched_id", "category_id"), batch.select(*_MONTHLY_UNIT), batch_id)
+        table.write(batch.withColumnRenamed("matched_id", "category_id"), batch_id)
 
     return start_query(totals, write, out_dir, **kw)
 
@@ -240,10 +240,10 @@ def start_search_results(pages: DataFrame, out_dir: str, **kw) -> StreamingQuery
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = L.page_results(batch)
-        rows = parsed.select("term", "page_offset", F.posexplode("results").alias("pos", "r")).select(
+        rows = parsed.select("term", "page_offset", F.posexplode_outer("results").alias("pos", "r")).select(
             "term", "page_offset", "pos", *L._result_fields(F.col("r"))
         )
-        table.write(rows, batch.select("term", "page_offset"), batch_id)
+        table.write(rows, batch_id, marker=F.col("pos").isNull())
 
     return start_query(counted, write, out_dir, **kw)
 
@@ -293,14 +293,13 @@ def start_listing_details(batches: DataFrame, out_dir: str, **kw) -> tuple[Strea
     table = ChangelogTable(f"{out_dir}/table", ["batch_no"], LISTING_DETAIL_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        exploded = batch.select("batch_no", F.posexplode(J.array_text_elements("payload")).alias("pos", "e"))
-        bodies = exploded.select("batch_no", "pos", J.field(F.col("e"), "body").alias("body")).where(
-            J.is_object("body")
-        )
+        exploded = batch.select("batch_no", F.posexplode_outer(J.array_text_elements("payload")).alias("pos", "e"))
+        bodies = exploded.select("batch_no", "pos", J.field(F.col("e"), "body").alias("body"))
         rows = bodies.select(
-            "batch_no", "pos", *L._doc_columns(F.col("body")), J.scalar_fields(F.col("body")).alias("scalars")
+            "batch_no", "pos", *L._doc_columns(F.col("body")), J.scalar_fields(F.col("body")).alias("scalars"),
+            (~J.is_object("body")).alias("_no_body"),
         )
-        table.write(rows, batch.select("batch_no"), batch_id)
+        table.write(rows, batch_id, marker=F.col("_no_body"))
 
     details = start_query(latest, write, f"{out_dir}/details", **kw)
     unique = batches.withColumn("_fp", fingerprint(batches)).dropDuplicates(["_fp"]).drop("_fp")
@@ -371,12 +370,17 @@ def start_item_validation(items: DataFrame, out_dir: str, **kw) -> StreamingQuer
     checked = unique.withColumn(
         "reason", F.when(any_null, F.lit("null_value")).when(too_long, F.lit("too_long"))
     )
+    checked_log = AppendLog(f"{out_dir}/checked", VALIDATION_SCHEMA)
     good_log = AppendLog(f"{out_dir}/item", schemas.ITEM)
     bad_log = AppendLog(f"{out_dir}/quarantine", VALIDATION_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good_log.write(batch.where(F.col("reason").isNull()), batch_id)
-        bad_log.write(batch.where(F.col("reason").isNotNull()), batch_id)
+        # The micro-batch is read once, into a staged folder; the two outputs are split from the staged files,
+        # so the de-duplication state is not run twice.
+        checked_log.write(batch, batch_id)
+        staged = checked_log.read_epoch(batch.sparkSession, batch_id)
+        good_log.write(staged.where(F.col("reason").isNull()), batch_id)
+        bad_log.write(staged.where(F.col("reason").isNotNull()), batch_id)
 
     return start_query(checked, write, out_dir, mode="append", **kw)
 
