@@ -62,7 +62,8 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints: ``spark.checkpoint.dir``. Only a local session without it gets a fresh
-    temporary folder; on a cluster the setting must name shared storage."""
+    temporary folder (set as the context's checkpoint folder; the setting itself is fixed at start-up); on a
+    cluster the setting must name shared storage."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -74,7 +75,6 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set: point it at storage every executor can reach (HDFS, S3, ...)"
             )
         configured = tempfile.mkdtemp(prefix="marketlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -96,9 +96,7 @@ def local_path(path: str) -> str:
 
 def stream_root(spark: SparkSession) -> str:
     """The folder for streaming progress and results: ``spark.checkpoint.dir`` itself (not the per-application
-    subfolder Spark makes for RDD checkpoints), so that a restarted job finds its saved progress."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        shared_dir(spark)
-        configured = spark.conf.get("spark.checkpoint.dir")
+    subfolder Spark makes for RDD checkpoints), so that a restarted job finds its saved progress. A local session
+    without the setting uses its checkpoint folder, which lasts as long as the session's files."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
     return f"{configured.rstrip('/')}/marketlens-streams"
