@@ -230,34 +230,39 @@ def listing_details(batch_responses: DataFrame) -> DataFrame:
     )
 
 
-def details_by_id(batch_responses: DataFrame) -> DataFrame:
+def details_by_id(batch_responses: DataFrame, with_scalars: bool = True) -> DataFrame:
     """One detail per listing id from the batch lookups: the highest ``batch_no``, then array position.
 
-    Columns: id, title, price, category_id, seller_id and ``scalars`` (every scalar field as text). The remaining
+    Columns: id, title, price, category_id, seller_id and, with ``with_scalars``, ``scalars`` (every scalar field
+    as text; building it is the costly part, so callers that only need the typed fields leave it out). The typed
     fields break any further tie, so the choice never depends on input order.
     """
+    extra = [J.scalar_fields(F.col("body")).alias("scalars")] if with_scalars else []
     bodies = batch_bodies(batch_responses).select(
-        "batch_no", "pos", "fetched_at", *_doc_columns(F.col("body")), J.scalar_fields(F.col("body")).alias("scalars")
+        "batch_no", "pos", "fetched_at", *_doc_columns(F.col("body")), *extra
     ).where(F.col("id").isNotNull())
     fields = ["title", "price", "category_id", "seller_id"]
+    carried = fields + (["scalars"] if with_scalars else [])
     order = F.struct("batch_no", "pos", "fetched_at", *fields)
-    best = bodies.groupBy("id").agg(F.max_by(F.struct(*fields, "scalars"), order).alias("_d"))
-    return best.select("id", *[F.col(f"_d.{c}").alias(c) for c in fields + ["scalars"]])
+    best = bodies.groupBy("id").agg(F.max_by(F.struct(*carried), order).alias("_d"))
+    return best.select("id", *[F.col(f"_d.{c}").alias(c) for c in carried])
 
 
 def listed_detail_rows(
-    terms: DataFrame, search_pages: DataFrame, batch_responses: DataFrame, cap: int = DEFAULT_CAP
+    terms: DataFrame, search_pages: DataFrame, batch_responses: DataFrame, cap: int = DEFAULT_CAP,
+    with_scalars: bool = True,
 ) -> DataFrame:
-    """Listed rows joined to their listing's detail: term_no, rank, id, the typed fields and ``scalars``."""
+    """Listed rows joined to their listing's detail: term_no, rank, id, the typed fields and (optionally)
+    ``scalars``."""
     listed = search_listings(terms, search_pages, cap).select("term_no", "rank", "id")
-    return listed.join(details_by_id(batch_responses), "id", "inner")
+    return listed.join(details_by_id(batch_responses, with_scalars), "id", "inner")
 
 
 def listed_item_details(
     terms: DataFrame, search_pages: DataFrame, batch_responses: DataFrame, cap: int = DEFAULT_CAP
 ) -> DataFrame:
     """Each listed row joined to its listing's detail record; rows without a detail vanish, repeats stay."""
-    rows = listed_detail_rows(terms, search_pages, batch_responses, cap)
+    rows = listed_detail_rows(terms, search_pages, batch_responses, cap, with_scalars=False)
     return rows.select("term_no", "rank", "id", "title", "price", "category_id")
 
 
@@ -266,7 +271,7 @@ def listing_coverage(
 ) -> DataFrame:
     """Listed rows whose id has no detail record (null ids included): the gaps in the detail collection."""
     listed = search_listings(terms, search_pages, cap).select("term_no", "rank", "id")
-    details = details_by_id(batch_responses).select("id")
+    details = details_by_id(batch_responses, with_scalars=False).select("id")
     return listed.join(details, "id", "left_anti").select("term_no", "rank", "id")
 
 
