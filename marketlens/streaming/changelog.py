@@ -12,6 +12,7 @@ is written as a marker row, so it replaces the old rows with nothing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +37,18 @@ def _read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         raise
 
 
+def _listed_values(spark: SparkSession, path: str, column: str, schema: T.StructType) -> set[int]:
+    """The values of a ``column=<n>`` folder level under ``path``, from the file listing alone."""
+    pattern = re.compile(rf"/{column}=(\d+)/")
+    try:
+        files = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{column}=*").inputFiles()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return set()
+        raise
+    return {int(m.group(1)) for f in files for m in [pattern.search(f)] if m}
+
+
 class ChangelogTable:
     """A keyed result table fed by micro-batches; reading gives each unit's rows from its newest epoch.
 
@@ -70,18 +83,9 @@ class ChangelogTable:
         return f"{self.path.rstrip('/')}/_base"
 
     def latest_base(self, spark: SparkSession) -> int | None:
-        """The epoch of the newest compacted base, or None."""
-        schema = T.StructType(list(self._stored.fields) + [T.StructField("upto", T.LongType())])
-        try:
-            bases = spark.read.schema(schema).option("basePath", self._base_path()).parquet(
-                f"{self._base_path()}/upto=*"
-            )
-            row = bases.select("upto").distinct().agg(F.max("upto")).first()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return None if row is None else row[0]
+        """The epoch of the newest compacted base, or None (read from the file listing, no data scanned)."""
+        bases = _listed_values(spark, self._base_path(), "upto", self._stored)
+        return max(bases) if bases else None
 
     def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         """Stored rows (with markers and epochs) that can still be current: the newest base and later epochs."""
@@ -107,14 +111,10 @@ class ChangelogTable:
         return current.select(*self.schema.fieldNames())
 
     def epochs_since_base(self, spark: SparkSession) -> int:
-        stored = _read_epochs(spark, self.path, self._stored)
-        if stored is None:
-            return 0
+        """Micro-batches stored after the newest base (read from the file listing, no data scanned)."""
+        epochs = _listed_values(spark, self.path, EPOCH, self._stored)
         base_epoch = self.latest_base(spark)
-        epochs = stored.select(EPOCH).distinct()
-        if base_epoch is not None:
-            epochs = epochs.where(F.col(EPOCH) > base_epoch)
-        return epochs.count()
+        return len([e for e in epochs if base_epoch is None or e > base_epoch])
 
     def compact(self, spark: SparkSession) -> int | None:
         """Write the resolved rows as of the newest epoch as a base; returns that epoch (None when empty)."""
