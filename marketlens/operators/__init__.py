@@ -1,6 +1,9 @@
-"""Reusable DataFrame operators: de-duplication, top-k, row index, distribution summaries and sketches."""
+"""Reusable DataFrame operators: de-duplication, top-k, row index, distribution summaries, sketches, size-checked
+joins and JSON records to columns."""
 
-from marketlens.operators.dedup import distinct_rows, latest_per_key
+from marketlens.operators.dedup import distinct_rows, latest_per_key, spread
+from marketlens.operators.joins import fits_broadcast, join_small
+from marketlens.operators.records import infer_types, records_to_table, scalar_variant_fields
 from marketlens.operators.rowindex import with_row_index
 from marketlens.operators.stats import approx_quantiles, distinct_estimate, histogram, kernel_density
 from marketlens.operators.topk import top_k, top_k_per_group
@@ -9,9 +12,15 @@ __all__ = [
     "approx_quantiles",
     "distinct_estimate",
     "distinct_rows",
+    "fits_broadcast",
     "histogram",
+    "infer_types",
+    "join_small",
     "kernel_density",
     "latest_per_key",
+    "records_to_table",
+    "scalar_variant_fields",
+    "spread",
     "top_k",
     "top_k_per_group",
     "with_row_index",
