@@ -218,3 +218,42 @@ def test_repeated_keys_count_even_when_the_session_forbids_them(spark):
         assert_same(listings.search_results(pages).select("id", "price"), [("a", 2.0)])
     finally:
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def test_ingest_reasons_name_each_broken_rule(spark):
+    from marketlens.plans import ingest
+
+    rows = [
+        ("1", "a@x", "Ann", None, None, dt.date(1990, 1, 1)),
+        ("1", "b@x", "Bea", None, None, dt.date(1990, 1, 2)),
+        ("2", "c@x", None, "1" * 21, None, dt.date(1990, 1, 3)),
+        ("3", "d@x", "Dan", None, None, dt.date(1990, 1, 4)),
+        ("4", "d@x", "Dee", None, None, dt.date(1990, 1, 5)),
+        ("5", "e@x", "Eve", None, None, dt.date(1990, 1, 6)),
+        ("5", "e@x", "Eve", None, None, dt.date(1990, 1, 6)),
+    ]
+    good, bad = ingest.split_rows(spark.createDataFrame(rows, schemas.CLIENT), ingest.RULES["client"])
+    assert_same(good.select("client_id"), [("5",)])
+    reasons = {(r["client_id"], r["name"]): set(r["reason"].split(",")) for r in bad.collect()}
+    assert reasons == {
+        ("1", "Ann"): {"shared:client_id"},
+        ("1", "Bea"): {"shared:client_id"},
+        ("2", None): {"null:name", "too_long:cellphone"},
+        ("3", "Dan"): {"shared:email"},
+        ("4", "Dee"): {"shared:email"},
+    }
+
+
+def test_item_by_id_with_requested_ids(spark):
+    # made-up lookup responses for the test: one good, one retried later, one failed
+    responses = spark.createDataFrame(
+        [
+            ("L1", 200, '{"id": "L1", "title": "old", "seller_id": 7}', D(2020, 1, 1)),
+            ("L1", 200, '{"id": "L1", "title": "new", "seller_id": 7.5}', D(2020, 1, 2)),
+            ("L2", 404, '{"message": "not found"}', D(2020, 1, 1)),
+            ("L3", 200, '{"id": "L3", "price": "12"}', D(2020, 1, 1)),
+        ],
+        schemas.ITEM_RESPONSES,
+    )
+    got = listings.item_by_id(responses, ["L1", "L1", "L2", "L9", "L3"]).select("item_id", "title", "price", "seller_id")
+    assert_same(got, [("L1", "new", None, None), ("L3", None, None, None)])
