@@ -255,5 +255,6 @@ def test_item_by_id_with_requested_ids(spark):
         ],
         schemas.ITEM_RESPONSES,
     )
-    got = listings.item_by_id(responses, ["L1", "L1", "L2", "L9", "L3"]).select("item_id", "title", "price", "seller_id")
+    got = listings.item_by_id(responses, ["L1", "L1", "L2", "L9", "L3"])
+    got = got.select("item_id", "title", "price", "seller_id")
     assert_same(got, [("L1", "new", None, None), ("L3", None, None, None)])
