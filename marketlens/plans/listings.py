@@ -96,8 +96,8 @@ def search_listings(
     Pages are matched to terms by exact text. Each terms row gets its own copy of its term's rows, so a repeated
     term repeats them. ``rank`` counts from 1 per terms row and ``pos`` is the index in the page's array.
     """
-    wanted = terms.select("term").distinct()
-    pages = search_pages.join(wanted, "term", "left_semi")
+    # A semi-join ignores repeated terms, so the term list needs no de-duplication.
+    pages = search_pages.join(terms.select("term"), "term", "left_semi")
     accepted = accepted_page_results(pages, cap, page_size)
     rows = accepted.select("term", "page_offset", F.posexplode("results").alias("pos", "r"))
     w = Window.partitionBy("term").orderBy("page_offset", "pos")
@@ -117,7 +117,7 @@ def result_counts(
     terms: DataFrame, search_pages: DataFrame, cap: int = DEFAULT_CAP, page_size: int = SEARCH_PAGE_SIZE
 ) -> DataFrame:
     """Per terms row: pages accepted, results seen on them, and listings kept after the cap."""
-    accepted = accepted_pages(search_pages.join(terms.select("term").distinct(), "term", "left_semi"), cap, page_size)
+    accepted = accepted_pages(search_pages.join(terms.select("term"), "term", "left_semi"), cap, page_size)
     per_text = accepted.groupBy("term").agg(
         F.count(F.lit(1)).alias("accepted_pages"), F.sum("n_results").alias("results_seen")
     )
@@ -282,7 +282,7 @@ def item_by_id(item_responses: DataFrame, ids: Iterable[str] | DataFrame | None
     if ids is not None:
         spark = item_responses.sparkSession
         wanted = ids if isinstance(ids, DataFrame) else spark.createDataFrame([(i,) for i in ids], "item_id string")
-        docs = docs.join(wanted.select("item_id").distinct(), "item_id", "left_semi")
+        docs = docs.join(wanted.select("item_id"), "item_id", "left_semi")
     flat = docs.select("item_id", "fetched_at", "_len", "payload", *_doc_columns(F.col("doc")))
     best = latest_per_key(flat, ["item_id"], ["fetched_at", "_len", "payload"])
     return best.select("item_id", "fetched_at", "id", "title", "price", "category_id", "seller_id")
