@@ -31,7 +31,7 @@ from marketlens.llm import text as tx
 #: Pieces of one minimiser that one task may take; more are split into parts.
 PIECES_PER_PART = 2_000
 #: Bytes of distinct text compared at a time.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 
 _LAST_ID = (1 << 63) - 1
 _PIECES = "bucket long, part int, parts int, doc long, version long, start int, windows int, piece binary"

@@ -19,36 +19,40 @@ from marketlens.llm import repeats
 from marketlens.llm import text as tx
 
 
+def _sorted(keys: np.ndarray, places: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the order of their keys, and the keys. Both fit in one number for texts of up to two million bytes."""
+    bits = np.uint64(n.bit_length())
+    if 3 * n.bit_length() > 64:
+        by = np.argsort(keys)
+        return places[by], keys[by]
+    both = np.sort((keys << bits) | places.astype(np.uint64))
+    return (both & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), both >> bits
+
+
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The places of ``data`` (bytes) in the order of their suffixes; a suffix comes after its own prefixes."""
-    n = len(data)
+    n, depth = len(data), 4
     if n == 0:
         return np.zeros(0, np.int64)
-    # The first seven bytes and how many there are: the end of the text sorts before any byte.
-    padded = np.append(data, np.zeros(7, np.uint8)).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
-    for i in range(7):
-        key = (key << np.uint64(8)) | padded[i : i + n]
-    key = (key << np.uint64(3)) | np.minimum(n - np.arange(n), 7).astype(np.uint64)
-    order = np.argsort(key, kind="stable")
-    key = key[order]
-    heads = np.concatenate([[True], key[1:] != key[:-1]])
-    rank = np.zeros(n + 1, np.int64)  # the last is the empty suffix
-    group = np.flatnonzero(heads)[np.cumsum(heads) - 1]
-    rank[order] = group + 1
-    depth = 7
-    tied = np.flatnonzero(~heads | ~np.append(heads[1:], True))  # slots of groups with more than one suffix
-    while len(tied):
-        places = order[tied]
-        key = rank[places] * (n + 1) + rank[np.minimum(places + depth, n)]
-        by = np.argsort(key, kind="stable")
-        places, key = places[by], key[by]
-        order[tied] = places
-        heads = np.concatenate([[True], key[1:] != key[:-1]])
-        rank[places] = tied[np.flatnonzero(heads)[np.cumsum(heads) - 1]] + 1
-        tied = tied[~heads | ~np.append(heads[1:], True)]
+    # The first bytes and how many there are: the end of the text sorts before any byte.
+    padded = np.append(data, np.zeros(depth, np.uint8)).astype(np.uint64)
+    keys = np.minimum(n - np.arange(n), depth).astype(np.uint64)
+    for i in range(depth):
+        keys |= padded[i : i + n] << np.uint64(8 * (depth - 1 - i) + 3)
+    order, keys = _sorted(keys, np.arange(n), n)
+    rank = np.zeros(n + 1, np.uint64)  # the last is the empty suffix
+    slots = np.arange(n)
+    while True:
+        heads = np.concatenate([[True], keys[1:] != keys[:-1]])
+        places = order[slots]
+        rank[places] = slots[np.flatnonzero(heads)[np.cumsum(heads) - 1]] + 1
+        slots = slots[~heads | ~np.append(heads[1:], True)]  # those of groups with more than one suffix
+        if not len(slots):
+            return order
+        places = order[slots]
+        keys = rank[places] * np.uint64(n + 1) + rank[np.minimum(places + depth, n)]
+        order[slots], keys = _sorted(keys, places, n)
         depth *= 2
-    return order
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -170,7 +174,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     null id comes after all others; repeated rows count as one document and lose the same bytes. Other columns of ``docs``
     are ignored.
     """
-    windows = repeats.Windows(size, max(1, size // 3), _byte_spans, repeated, merged)
+    windows = repeats.Windows(size, 1 << max(0, (size // 3).bit_length() - 1), _byte_spans, repeated, merged)
     found = repeats.repeated_windows(repeats.keyed(docs, id_col, text_col), windows)
     kind = dict(docs.dtypes)[id_col]
     return found.mapInArrow(

@@ -1,7 +1,7 @@
 """Whole texts as flat NumPy arrays: bytes, words and word hashes of many documents at once.
 
-Functions that run inside ``mapInArrow`` tasks share these helpers. A text column is walked in pieces of about a
-megabyte, so that memory stays bounded however long the Arrow batches or the documents are.
+Functions that run inside ``mapInArrow`` tasks share these helpers. A text column is walked in pieces of about
+a hundred kilobytes, so that memory stays bounded however long the Arrow batches or the documents are.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 17
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
