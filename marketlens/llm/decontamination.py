@@ -11,7 +11,7 @@ matches; documents themselves are never shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -184,24 +184,30 @@ def _mark(shared):
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", window: int = 10
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_col: str = "item_id",
+    window: int = 10,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Find every place where ``window`` consecutive words of a benchmark item stand in a document.
 
     Words are runs of digits, letters and all characters beyond ASCII, with A-Z in lower case. An item with fewer words
     is one window. Returns one row per row of ``docs``: doc_id, text, n_words, hits (array of start and end: the longest
     runs of words inside any occurrence) and items (sorted ids, as text, of the items found). A null text has no words;
-    items without words are never found, and an item without an id marks words but is not listed. Other columns of both
-    tables are ignored.
+    items without words are never found, and an item without an id marks words but is not listed. Columns of ``docs``
+    named in ``carry`` come after the text; other columns of both tables are ignored.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    given = dict(docs.dtypes)[id_col]
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *carry)
+    given = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
     found = docs.selectExpr(
-        "doc_id", "text", "0L as n_words", "cast(array() as array<struct<start: int, end: int>>) as hits", "cast(array() as array<string>) as items"
+        *(f"`{x}`" for x in docs.columns), "0L as n_words", "cast(array() as array<struct<start: int, end: int>>) as hits", "cast(array() as array<string>) as items"
     )
     for i in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == i).toArrow().combine_chunks()
@@ -213,6 +219,6 @@ def find_benchmark_passages(
         block.keep_rarest(counts)
         found = found.mapInArrow(
             _mark(spark.sparkContext.broadcast(block)),
-            f"doc_id {given}, text string, n_words long, hits array<struct<start: int, end: int>>, items array<string>",
+            f"{given}, n_words long, hits array<struct<start: int, end: int>>, items array<string>",
         )
     return found

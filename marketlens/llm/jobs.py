@@ -6,6 +6,8 @@ or hit: counts, places and digests of what the operator keeps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,15 +83,16 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def quality_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grades from ratings: 0 for poor texts, 1 for good but toxic ones, 2 for the rest."""
+def quality_grades(docs: DataFrame, corpus: DataFrame, labels: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Grades of ``docs`` by the ratings of ``corpus``: 0 for poor texts, 1 for good but toxic ones, 2 for the rest."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
-    return quality.grade_documents(docs, quality.train(docs, labels.select("doc_id", grade.alias("grade"))))
+    return quality.grade_documents(docs, quality.train(corpus, labels.select("doc_id", grade.alias("grade"))), carry=carry)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The expected grade of every document, and whether it is good enough to keep."""
-    graded = quality_grades(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    docs = read_table(spark, base_dir, "documents")
+    graded = quality_grades(docs, docs, read_table(spark, base_dir, "labels"))
     return graded.withColumn("kept", F.col("top_chance") >= KEEP_FROM)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,25 +93,32 @@ def _rest(least: int):
                     else:
                         dropped.append(0)
                     kept.append(text)
-                names = ["doc_id", "n_lines", "n_dropped", "kept"]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(x, pa.int64()) for x in (counts, dropped)), pa.array(kept, pa.string())], names)
+                found = {"n_lines": pa.array(counts, pa.int64()), "n_dropped": pa.array(dropped, pa.int64()), "kept": pa.array(kept, pa.string())}
+                given = {x: part.column(x) for x in part.schema.names if x not in ("doc", "text", "lines")}
+                yield pa.record_batch(given | found)
 
     return drop
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 20, documents: int = 3, batches: int = 4
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    least: int = 20,
+    documents: int = 3,
+    batches: int = 4,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Drop lines of at least ``least`` characters that ``documents`` or more have, except from the largest id.
 
     Lines are compared without white space at their ends and with A-Z in lower case. Returns one row per row of ``docs``:
     doc_id, n_lines (before), n_dropped and kept (the other lines, unchanged). A null or empty text is one empty line. A
-    null id counts as the largest; rows that share an id count as one document, in number and in what is kept. Other
-    columns of ``docs`` are ignored. Runs are written to the shared folder and stay there until it is cleared.
+    null id counts as the largest; rows that share an id count as one document, in number and in what is kept. Columns of
+    ``docs`` named in ``carry`` come first after the id, others are ignored. Runs are written to the shared folder and stay there until it is cleared.
     """
     spark = docs.sparkSession
     path = f"{shared_dir(spark)}/lines-{uuid.uuid4().hex[:12]}"
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"), *carry)
     shares = [i / batches for i in range(1, batches)]
     bounds = docs.agg(F.percentile_approx("doc", shares)).first()[0] if shares else None
     batch = sum((F.col("doc") <= x).cast("int") for x in bounds) if bounds else F.lit(0)  # 0: the largest ids
@@ -126,5 +133,6 @@ def drop_repeated_lines(
         found = found.union(more)
     common = found.groupBy(*_KEY).count().where(F.col("count") >= documents - 1).drop("count")  # and the one that keeps it
     gone = found.join(common, _KEY).groupBy("doc").agg(F.collect_set(F.struct(*_KEY)).alias("lines"))
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.join(gone, "doc", "left").mapInArrow(_rest(least), f"doc_id {kind}, n_lines long, n_dropped long, kept string")
+    kinds = dict(docs.dtypes)
+    given = ", ".join(f"`{x}` {kinds[x]}" for x in ("doc_id", *carry))
+    return docs.join(gone, "doc", "left").mapInArrow(_rest(least), f"{given}, n_lines long, n_dropped long, kept string")

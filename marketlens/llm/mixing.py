@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Groups of equal size class that a source is split into.
-SPLITS = 64
+SPLITS = 32
 UNIT = 10**12
 
 
@@ -42,7 +42,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total: float, mos
 
 def copies(docs: DataFrame, expected: Column, offset: float) -> DataFrame:
     """``docs`` (source, size, key and other columns) with ``copies``: how often each is taken."""
-    docs = docs.withColumn("expected", expected).withColumn("class", F.floor(F.log2(F.col("size") + 1) * 16).cast("int"))
+    docs = docs.withColumn("expected", expected).withColumn("class", F.floor(F.log2(F.col("size") + 1) * 64).cast("int"))
     docs = docs.withColumn("split", F.pmod(F.xxhash64("key"), F.lit(SPLITS)).cast("int"))
     group = ["source", "class", "split"]
     sums = docs.groupBy(*group).agg(F.sum("expected").alias("group_sum"))

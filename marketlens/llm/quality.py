@@ -8,7 +8,7 @@ still profit from the others. Documents are chosen by the chance of a high grade
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,14 +137,15 @@ def _score(shared):
     return score
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id, expected_grade and top_chance, the chance of the highest grade.
+def grade_documents(
+    docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per row of ``docs``: doc_id, the columns named in ``carry``, expected_grade and top_chance, the chance of the highest grade.
 
     A text that is null or has no words has no features and gets what the thresholds alone say. Ids are passed on as they
     are, null or repeated. Other columns of ``docs`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = dict(docs.dtypes)[id_col]
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text")).mapInArrow(
-        _score(shared), f"doc_id {kind}, expected_grade double, top_chance double"
-    )
+    docs = docs.select(F.col(id_col).alias("doc_id"), *carry, F.col(text_col).alias("_text"))
+    given = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes[:-1])
+    return docs.mapInArrow(_score(shared), f"{given}, expected_grade double, top_chance double")

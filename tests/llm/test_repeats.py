@@ -42,7 +42,7 @@ def _corpus(seed=1):
 @pytest.fixture(params=[2_000, 2], ids=["whole buckets", "split buckets"])
 def parts(request, monkeypatch):
     monkeypatch.setattr(repeats, "PIECES_PER_PART", request.param)
-    monkeypatch.setattr(repeats, "SHARD_BYTES", 200 if request.param == 2 else 2 << 20)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 200 if request.param == 2 else 1 << 19)
 
 
 def _frame(spark, docs, schema="doc_id long, text string"):
