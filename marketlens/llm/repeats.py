@@ -4,11 +4,12 @@ A window is a fixed number of consecutive units (bytes, or words) of one documen
 named by its minimiser, the smallest hash of the grams inside it, so equal windows always meet in one bucket, and
 consecutive windows with the same minimiser travel as one piece of text.
 
-1. *Sift.* Only (minimiser, document) goes through the first shuffle. A window whose minimiser occurs once in the
+1. *Copies.* A document with the same text as an earlier one repeats all of it and needs no comparison.
+2. *Sift.* Only (minimiser, document) goes through the first shuffle. A window whose minimiser occurs once in the
    corpus has no equal, so most text ends here.
-2. *Buckets.* Pieces of text with a repeated minimiser go to their bucket, where windows are compared exactly. A bucket
+3. *Buckets.* Pieces of text with a repeated minimiser go to their bucket, where windows are compared exactly. A bucket
    with very many pieces is split into parts; each part passes on only windows that it has not seen before.
-3. *Across parts.* What the parts of a split bucket have left is compared in a second, much smaller step.
+4. *Across parts.* What the parts of a split bucket have left is compared in a second, much smaller step.
 
 Earlier means: a smaller document id (a null id comes last), or the same row at an earlier place. Rows that share
 an id are told apart by their text; which of them counts as earlier follows from a hash of the text, and identical
@@ -43,15 +44,14 @@ class Windows:
     """What a window is and how windows are compared.
 
     ``spans`` gives the units of flat text: where they start and end, and the first unit of every row.
-    ``within(data, offsets, size)`` and ``across(data, offsets, size, parts)`` get distinct pieces in document order
-    and say for each of their windows, end to end, whether an equal one comes earlier.
+    ``compare(data, offsets, size)`` gets distinct pieces in document order and says for each of their windows, end to
+    end, whether an equal one comes earlier.
     """
 
     size: int
     gram: int
     spans: Callable
-    within: Callable
-    across: Callable
+    compare: Callable
 
 
 def _runs(windows: Windows, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -154,7 +154,7 @@ def _compare(windows: Windows, rows: pa.Table, last: bool) -> Iterator[pa.Record
     yield pa.RecordBatch.from_arrays([pa.array(column[x][copies]) for x in _COLUMNS[:-1]] + [none], _COLUMNS)
     data, offsets = tx.flat(codes.dictionary)
     n = column["windows"][first].astype(np.int64)
-    flags = windows.across(data, offsets, windows.size, column["part"][first]) if last else windows.within(data, offsets, windows.size)
+    flags = windows.compare(data, offsets, windows.size)
     firsts = np.append(0, np.cumsum(n))
     begin, end, piece = _flag_runs(flags, firsts)
     fresh = ~flags[begin]
@@ -203,9 +203,16 @@ def _buckets(windows: Windows, last: bool) -> Callable:
 
 
 def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
-    """``docs`` (doc, version, text and any other columns) with ``repeats``: an array of (version, start, windows), the
-    runs of windows that also start earlier; null where a document has none."""
-    lines = docs.select("doc", "text").mapInArrow(_minimisers(windows), "bucket long, doc long")
+    """``docs`` (doc, version, other_version, text and any other columns) with ``repeats``: an array of (version, start,
+    windows), the runs of windows that also start earlier, where -1 windows are all of the document; null for none."""
+    text = ["version", "other_version"]
+    first = docs.groupBy(*text).agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = docs.select("doc", *text).join(first, text).where("doc > first").select("doc", "version").distinct()
+    whole = copies.select("doc", F.struct("version", F.lit(0).alias("start"), F.lit(-1).alias("windows")).alias("run"))
+    # Texts are shuffled once: every step below reads the same exchange.
+    known = copies.groupBy("doc").agg(F.collect_set("version").alias("copied"))
+    rest = docs.join(known, "doc", "left").where("copied is null or not array_contains(copied, version)")
+    lines = rest.mapInArrow(_minimisers(windows), "bucket long, doc long")
     counts = lines.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / PIECES_PER_PART).cast("int").alias("parts")
     repeated = (
@@ -215,7 +222,7 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
     )
     order = ["doc", "version", "start"]
     pieces = (
-        docs.join(repeated, "doc", "left")  # the same shuffle of texts as for the last join
+        rest.join(repeated, "doc", "left")
         .mapInArrow(_cut(windows), _PIECES)
         .repartition("bucket", "part")
         .sortWithinPartitions("bucket", *order)
@@ -224,8 +231,8 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
         .sortWithinPartitions("bucket", *order)
         .mapInArrow(_buckets(windows, last=True), _PIECES)
     )
-    found = pieces.groupBy("doc").agg(F.collect_set(F.struct("version", "start", "windows")).alias("repeats"))
-    return docs.join(found, "doc", "left")
+    runs = pieces.select("doc", F.struct("version", "start", "windows").alias("run")).union(whole)
+    return docs.join(runs.groupBy("doc").agg(F.collect_set("run").alias("repeats")), "doc", "left")
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -235,6 +242,7 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.col(text_col).alias("text"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"),
         F.xxhash64(text_col).alias("version"),
+        F.xxhash64(text_col, F.lit("again")).alias("other_version"),
     )
 
 
@@ -245,6 +253,7 @@ def removed(repeats: pa.Array, versions: np.ndarray, row: int, size: int, units:
     known = repeats.flatten()
     version, start, n = (known.field(x).to_numpy() for x in ("version", "start", "windows"))
     rows = np.repeat(np.arange(len(counts)), counts)
-    own = versions[row + rows] == version
+    n = np.where(n < 0, np.diff(units)[rows] - size + 1, n)
+    own = (versions[row + rows] == version) & (n > 0)
     start = units[rows[own]] + start[own]
     return tx.covered(int(units[-1]), start, start + n[own] + size - 1)

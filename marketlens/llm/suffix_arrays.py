@@ -3,8 +3,8 @@
 Text that may repeat comes in shards (``marketlens.llm.repeats``). Each shard gets a suffix array by Larsson and
 Sadakane's refinement (sort by a short prefix, then double the sorted depth, touching only suffixes that are still
 tied) and the lengths of common prefixes by Kasai's rule (one place further on, a common prefix is one byte shorter).
-Suffixes that share at least the window's length hold the same window. Shards of one oversized bucket are merged by
-binary search in their sorted windows.
+Suffixes that share at least the window's length hold the same window. Where one
+bucket has more text than a shard takes, its shards are merged by binary search in their sorted windows.
 """
 
 from __future__ import annotations
@@ -96,47 +96,83 @@ def _window_places(offsets: np.ndarray, size: int) -> np.ndarray:
     return tx.ranges(offsets[:-1], np.maximum(np.diff(offsets) - size + 1, 0))
 
 
-def repeated(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
-    """For every window of ``size`` bytes, whether an equal one comes earlier in the rows."""
+def _sorted_windows(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all windows in the order of their text, and where each group of equal ones begins."""
     order = suffix_array(data)
     group = np.cumsum(common_prefixes(data, order) < size)
     valid = np.zeros(len(data), bool)
-    places = _window_places(offsets, size)
-    valid[places] = True
+    valid[_window_places(offsets, size)] = True
     keep = valid[order]
     order, group = order[keep], group[keep]
+    return order, np.flatnonzero(np.append(np.ones(min(len(order), 1), bool), group[1:] != group[:-1]))
+
+
+def repeated(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """For every window of ``size`` bytes, whether an equal one comes earlier in the rows."""
+    return _repeated(data, offsets, size)[0]
+
+
+def _repeated(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As above, and the first place of every distinct window in the order of their text."""
+    order, heads = _sorted_windows(data, offsets, size)
     again = np.zeros(len(data), bool)
-    if len(order):
-        heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        again[order] = True
-        again[np.minimum.reduceat(order, heads)] = False
-    return again[places]
-
-
-def merged(data: np.ndarray, offsets: np.ndarray, size: int, parts: np.ndarray) -> np.ndarray:
-    """As ``repeated``, for what several shards have left: the sorted windows of each shard are looked up in those of
-    the shards before by binary search, and the later of two equal windows counts as repeated."""
-    places = _window_places(offsets, size)
-    shard = np.repeat(parts, np.maximum(np.diff(offsets) - size + 1, 0))
-    again = np.zeros(len(places), bool)
-    known, first = np.zeros(0, f"S{size + 1}"), np.zeros(0, np.int64)
-    for part in np.unique(parts):
-        own = np.flatnonzero(shard == part)
-        text = np.ones((len(own), size + 1), np.uint8)  # the last byte keeps NumPy from dropping zeros at the end
-        text[:, :size] = data[places[own][:, None] + np.arange(size)]
-        keys, at = np.unique(text.view(f"S{size + 1}").ravel(), return_index=True)
-        again[own] = True
-        own = own[at]
-        again[own] = False
-        slot = np.searchsorted(known, keys)
-        met = np.flatnonzero(slot < len(known))
-        met = met[known[slot[met]] == keys[met]]
-        again[np.maximum(first[slot[met]], own[met])] = True
-        first[slot[met]] = np.minimum(first[slot[met]], own[met])
-        new = np.ones(len(keys), bool)
-        new[met] = False
-        known, first = np.insert(known, slot[new], keys[new]), np.insert(first, slot[new], own[new])
-    return again
+    again[order] = True
+    first = np.minimum.reduceat(order, heads) if len(heads) else order
+    again[first] = False
+    return again[_window_places(offsets, size)], first
+
+
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place on as one number that sorts as they do."""
+    padded, out = np.append(data, np.zeros(8, np.uint8)), np.zeros(len(data) + 1, np.uint64)
+    for i in range(8):
+        out[:-1] = (out[:-1] << np.uint64(8)) | padded[i : i + len(data)]
+    return out
+
+
+def _among(known: np.ndarray, ordered: np.ndarray, text: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """Which windows of ``text`` are among the ``ordered`` ones of ``known``, by binary search; texts as ``_eights``."""
+    short = np.uint64(8 * max(0, 8 - size))
+
+    def compare(slots: np.ndarray, of: np.ndarray) -> np.ndarray:
+        sign, open_ = np.zeros(len(of), np.int8), np.arange(len(of))
+        for step in range(0, size, 8):
+            step = max(0, min(step, size - 8))
+            a, b = known[ordered[slots[open_]] + step] >> short, text[places[of[open_]] + step] >> short
+            sign[open_] = (a > b).astype(np.int8) - (a < b)
+            open_ = open_[a == b]
+            if not len(open_):
+                break
+        return sign
+
+    low, high = np.zeros(len(places), np.int64), np.full(len(places), len(ordered))
+    while len(open_ := np.flatnonzero(low < high)):
+        middle = (low[open_] + high[open_]) // 2
+        less = compare(middle, open_) < 0
+        low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+    found = low < len(ordered)
+    own = np.flatnonzero(found)
+    found[own] = compare(low[own], own) == 0
+    return found
+
+
+def merged(data: np.ndarray, offsets: np.ndarray, size: int, shard: int = 1 << 21) -> np.ndarray:
+    """As ``repeated``, for any amount of text: rows are cut into shards of about ``shard`` bytes, each gets its own suffix
+    array, and windows that are new in their shard are looked up in the sorted windows of the shards before."""
+    flags, before, row = [], [], 0
+    while row < len(offsets) - 1:
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + shard, "right")) - 1)
+        text, bounds = data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
+        again, first = _repeated(text, bounds, size)
+        if end < len(offsets) - 1 or before:
+            places, eights = _window_places(bounds, size), _eights(text)
+            for known, ordered in before:
+                new = np.flatnonzero(~again)
+                again[new] = _among(known, ordered, eights, places[new], size)
+            before.append((eights, first))
+        flags.append(again)
+        row = end
+    return np.concatenate(flags) if flags else np.zeros(0, bool)
 
 
 def _rest(size: int):
@@ -174,7 +210,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     null id comes after all others; repeated rows count as one document and lose the same bytes. Other columns of ``docs``
     are ignored.
     """
-    windows = repeats.Windows(size, 1 << max(0, (size // 3).bit_length() - 1), _byte_spans, repeated, merged)
+    windows = repeats.Windows(size, max(1, size // 4 & ~7), _byte_spans, merged)
     found = repeats.repeated_windows(repeats.keyed(docs, id_col, text_col), windows)
     kind = dict(docs.dtypes)[id_col]
     return found.mapInArrow(

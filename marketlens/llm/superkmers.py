@@ -27,7 +27,7 @@ def _ranks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.unique(left * (int(right.max(initial=0)) + 1) + right, return_inverse=True)[1]
 
 
-def repeated(data: np.ndarray, offsets: np.ndarray, size: int, *_) -> np.ndarray:
+def repeated(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """For every window of ``size`` words, whether an equal one comes earlier in the rows."""
     starts, ends, firsts = _word_spans(data, offsets)
     ranks = pc.dictionary_encode(tx.slices(data, starts, ends)).indices.to_numpy().astype(np.int64)
@@ -81,7 +81,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     document the earliest. A null text has no words; a null id comes after all others; repeated rows count as one document
     and keep the same words. Other columns of ``docs`` are ignored. Texts must be valid UTF-8, as Spark's own are.
     """
-    windows = repeats.Windows(size, min(8, size), _word_spans, repeated, repeated)
+    windows = repeats.Windows(size, min(8, size), _word_spans, repeated)
     found = repeats.repeated_windows(repeats.keyed(docs, id_col, text_col), windows)
     kind = dict(docs.dtypes)[id_col]
     return found.mapInArrow(_rest(size), f"doc_id {kind}, n_words long, n_removed long, kept string")

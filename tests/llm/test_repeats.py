@@ -99,6 +99,17 @@ def test_suffix_array():
             assert lengths[slot] == next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def test_shards_are_merged():
+    rng = np.random.default_rng(6)
+    passage = rng.integers(0, 4, 60, dtype=np.uint8)
+    rows = [rng.integers(0, 3, rng.integers(5, 90), dtype=np.uint8) for _ in range(40)]
+    rows = [np.append(x, passage[rng.integers(0, 30) :]) if i % 3 else x for i, x in enumerate(rows)]
+    data, offsets = np.concatenate(rows), np.append(0, np.cumsum([len(x) for x in rows]))
+    for size in (3, 8, 21):
+        whole = suffix_arrays.repeated(data, offsets, size)
+        assert whole.any() and (suffix_arrays.merged(data, offsets, size, shard=200) == whole).all()
+
+
 def test_span_hashes_name_equal_bytes():
     data = np.frombuffer(b"the cat the cats the", np.uint8)
     starts, ends, _ = tx.words(data, np.array([0, len(data)]), tx.NOT_SPACE)
