@@ -70,7 +70,7 @@ def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, least: int =
     often = np.bincount(columns, minlength=1 << BITS) >= least
     keep = often[columns]
     used = np.flatnonzero(often)
-    rows, columns = rows[keep], np.searchsorted(used, columns[keep])
+    rows, columns = rows[keep].astype(np.int64), np.searchsorted(used, columns[keep])
     weights, speed = np.zeros(len(used)), np.full(len(used), 1e-8)
     share = np.array([(grades >= k).mean() for k in range(1, top + 1)]).clip(1e-4, 1 - 1e-4)
     thresholds = np.maximum.accumulate(np.log(1 / share - 1) + 1e-3 * np.arange(top))
@@ -116,7 +116,7 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col:
     lists = rows["features"].combine_chunks()
     counts = np.diff(lists.offsets.to_numpy())
     grades = rows["grade"].to_numpy().astype(np.int64)
-    return fit(np.repeat(np.arange(len(grades)), counts), lists.flatten().to_numpy().astype(np.int64), grades)
+    return fit(np.repeat(np.arange(len(grades), dtype=np.int32), counts), lists.flatten().to_numpy(), grades)
 
 
 def _score(shared):
