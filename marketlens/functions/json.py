@@ -1,6 +1,6 @@
 """Expressions over collected JSON documents, held as Spark ``VARIANT`` values.
 
-Payloads are parsed once with ``try_parse_json``: broken text gives null instead of failing the job, and with
+Payloads are parsed once: broken text gives null instead of failing the job, and with
 ``spark.sql.variant.allowDuplicateKeys`` a repeated key keeps its last value. Field readers are type-strict: a text
 field that holds a number, or a number field that holds text, reads as null.
 """
@@ -29,27 +29,30 @@ def allow_duplicate_keys(spark) -> None:
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def array_text_elements(payload: Column | str) -> Column:
-    """The elements of a JSON array text as ``array<variant>``; null for broken text or any other JSON kind.
+def parse(payload: Column | str) -> Column:
+    """Parse JSON text into a variant; null for null or broken text, which includes text after the document.
 
-    Reads the text in one streaming pass without first building a variant of the whole document, which roughly
-    halves the cost of the unwrapping jobs over large payloads.
+    Spark's parsers stop at the end of the first document. Read as the first of two array elements, a document with
+    anything behind it no longer gives exactly two.
     """
-    return F.from_json(_c(payload), "array<variant>", _STRICT)
+    pair = F.from_json(F.concat(F.lit("["), _c(payload), F.lit(',"~end~"]')), "array<variant>", _STRICT)
+    return F.get(F.filter(F.array(pair), lambda x: F.size(x) == 2), F.lit(0))[0]
+
+
+def array_text_elements(payload: Column | str) -> Column:
+    """The elements of a JSON array text as ``array<variant>``; null for broken text or any other JSON kind."""
+    return _only(F.array(parse(payload)), is_array, "array<variant>")
 
 
 def object_array_field(payload: Column | str, key: str) -> Column:
     """The array field ``key`` of a JSON object text, each element as a variant; null for broken text, a text that
-    is not an object, or a field that is absent, null or not an array. A repeated key keeps its last value.
+    is not an object, or a field that is absent, null or not an array. A repeated key keeps its last value."""
+    return _only(F.array(field(parse(payload), key)), is_array, "array<variant>")
 
-    Only that field is materialized; the rest of the document is skipped while reading.
-    """
-    return F.from_json(_c(payload), f"struct<`{key}`: array<variant>>", _STRICT)[key]
 
-
-def parse(payload: Column | str) -> Column:
-    """Parse JSON text into a variant; null for null or broken text."""
-    return F.try_parse_json(_c(payload))
+def _only(one: Column, test, target: str) -> Column:
+    """The single element of ``one`` as ``target`` if it passes ``test``; held in an array, it is parsed once."""
+    return F.get(F.transform(F.filter(one, test), lambda v: F.try_variant_get(v, "$", target)), F.lit(0))
 
 
 def kind(v: Column | str) -> Column:
@@ -103,17 +106,6 @@ def bigint_field(v: Column | str, key: str) -> Column:
     return as_bigint(field(v, key))
 
 
-def elements(v: Column | str) -> Column:
-    """A JSON array as ``array<variant>``; null when ``v`` is not an array."""
-    x = _c(v)
-    return F.when(is_array(x), F.try_variant_get(x, "$", "array<variant>"))
-
-
-def array_or_empty(v: Column | str, key: str) -> Column:
-    """An array field of an object, or an empty array when it is absent or not an array."""
-    return F.coalesce(elements(field(v, key)), F.array().cast("array<variant>"))
-
-
 def scalar_fields(v: Column | str) -> Column:
     """Top-level fields of an object that hold a string, number, boolean or null, as ``map<string,string>``.
 

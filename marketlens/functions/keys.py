@@ -15,10 +15,4 @@ def category_key(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     trimmed = F.trim(c)
-    return F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("bigint"))
-
-
-def text_length_over(col: Column | str, limit: int) -> Column:
-    """True when a text is longer than ``limit`` Unicode code points; null text is never over."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.char_length(c) > F.lit(limit), F.lit(False))
+    return F.when(trimmed.rlike(r"\A[0-9]+\z"), trimmed.try_cast("bigint"))

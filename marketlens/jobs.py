@@ -464,7 +464,10 @@ def assign_category_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number new category names after the highest issued id and append them to the category table."""
     _prepare(spark)
     category = read_table(spark, base_dir, "category")
-    result = quality.assign_category_ids(category, NEW_CATEGORY_NAMES)
+    shared_dir(spark)
+    registered = spark.table("category") if spark.catalog.tableExists("category") else None
+    # The names' ids are fixed before the table they come from is appended to.
+    result = quality.assign_category_ids(category, NEW_CATEGORY_NAMES, registered=registered).checkpoint()
     quality.register_new_categories(result, "category")
     return result
 

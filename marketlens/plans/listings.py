@@ -77,7 +77,7 @@ def accepted_page_results(
     candidates = counted_pages(
         search_pages.where((F.col("page_offset") < cap) & (F.col("page_offset") % page_size == 0))
     )
-    parsed = page_results(candidates).withColumn("n_results", F.coalesce(F.size("results"), F.lit(0)))
+    parsed = page_results(candidates).withColumn("n_results", F.when(F.col("results").isNull(), 0).otherwise(F.size("results")))
     w = Window.partitionBy("term").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
     full_before = F.coalesce(F.count_if(F.col("n_results") >= page_size).over(w), F.lit(0))
     accepted = parsed.withColumn("_full_before", full_before).where(

@@ -264,12 +264,14 @@ REPORT_CHECKS = [
 
 
 def assign_category_ids(
-    category: DataFrame, new_names: Iterable[str] | DataFrame, highest_issued: int | None = None
+    category: DataFrame, new_names: Iterable[str] | DataFrame, highest_issued: int | None = None,
+    registered: DataFrame | None = None,
 ) -> DataFrame:
     """Existing categories unchanged (``is_new`` false) plus one row per distinct new name not already present,
     numbered ``highest_issued + 1, + 2, ...`` in code point order of the name (``is_new`` true).
 
-    ``highest_issued`` defaults to the largest id present; pass the highest id ever issued to never reuse the id
+    ``registered`` (category_id, category_name) are categories that earlier runs added: their names keep their ids,
+    and no id of theirs is issued again. ``highest_issued`` defaults to the largest id present; pass the highest id ever issued to never reuse the id
     of a deleted category. The new names are the caller's list, so the numbering window runs over that list only.
     """
     spark = category.sparkSession
@@ -279,14 +281,19 @@ def assign_category_ids(
         else spark.createDataFrame([(n,) for n in new_names], T.StructType([T.StructField("category_name",
                                                                                             T.StringType())]))
     )
+    issued = category.select("category_id", "category_name")
+    if registered is not None:
+        issued = issued.unionByName(registered.select("category_id", "category_name"))
     if highest_issued is None:
-        highest_issued = category.agg(F.max("category_id")).first()[0] or 0
+        highest_issued = issued.agg(F.max("category_id")).first()[0] or 0
     fresh = (
         names.where(F.col("category_name").isNotNull())
         .distinct()
         .join(category.select("category_name"), "category_name", "left_anti")
     )
-    numbered = fresh.select(
+    named = issued.groupBy("category_name").agg(F.min("category_id").alias("category_id"))
+    earlier = fresh.join(named, "category_name").select("category_id", "category_name", F.lit(True).alias("is_new"))
+    numbered = fresh.join(named, "category_name", "left_anti").select(
         (F.lit(highest_issued) + F.row_number().over(Window.orderBy("category_name"))).cast("bigint").alias(
             "category_id"
         ),
@@ -294,7 +301,7 @@ def assign_category_ids(
         F.lit(True).alias("is_new"),
     )
     existing = category.select("category_id", "category_name", F.lit(False).alias("is_new"))
-    return existing.unionByName(numbered)
+    return existing.unionByName(earlier).unionByName(numbered)
 
 
 def _total(parts: list[F.Column]) -> F.Column:

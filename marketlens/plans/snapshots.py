@@ -238,8 +238,9 @@ def stale_listings(item: DataFrame, days: int = 30) -> DataFrame:
             "item_id", "seller_id", "last_seen", F.lit(None).cast("int").alias("days_since"),
             F.lit(None).cast("bigint").alias("active_listings"),
         ).limit(0)
-    cutoff = F.date_sub(F.lit(newest).cast("timestamp_ntz").cast("date"), days)
-    days_since = F.datediff(F.lit(newest).cast("timestamp_ntz").cast("date"), F.to_date("last_seen"))
+    newest_day = F.lit(newest.date().isoformat()).cast("date")  # as text: a time would pass through the local zone
+    cutoff = F.date_sub(newest_day, days)
+    days_since = F.datediff(newest_day, F.to_date("last_seen"))
     fresh = F.to_date("last_seen") >= cutoff
     active = last_seen.groupBy("seller_id").agg(F.count_if(fresh).alias("active_listings"))
     stale = last_seen.where(~fresh).join(active.where(F.col("active_listings") > 0), "seller_id", "inner")

@@ -7,9 +7,7 @@ test) gets a fresh local folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -79,21 +77,6 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the shared folder."""
-    base = shared_dir(spark).rstrip("/")
-    return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to Python file APIs (tests and local runs only)."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def stream_root(spark: SparkSession) -> str:
     """The folder for streaming progress and results: ``spark.checkpoint.dir`` itself (not the per-application
     subfolder Spark makes for RDD checkpoints), so that a restarted job finds its saved progress. A local session

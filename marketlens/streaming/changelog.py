@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 EPOCH = "epoch"
 MARKER = "_marker"
+_FINISHED = T.StructType([T.StructField("id", T.LongType())])
 
 
 def _epoch_path(path: str, batch_id: int) -> str:
@@ -82,9 +83,13 @@ class ChangelogTable:
     def _base_path(self) -> str:
         return f"{self.path.rstrip('/')}/_base"
 
+    def _finished_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_finished"
+
     def latest_base(self, spark: SparkSession) -> int | None:
-        """The epoch of the newest compacted base, or None (read from the file listing, no data scanned)."""
-        bases = _listed_values(spark, self._base_path(), "upto", self._stored)
+        """The epoch of the newest compacted base that was written to its end, or None (read from the file listing,
+        no data scanned). A base that a failure cut short has no entry under ``_finished`` and is never read."""
+        bases = _listed_values(spark, self._finished_path(), "upto", _FINISHED)
         return max(bases) if bases else None
 
     def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
@@ -122,8 +127,12 @@ class ChangelogTable:
         if stored is None:
             return None
         upto = stored.agg(F.max(EPOCH)).first()[0]
+        if upto == self.latest_base(spark):
+            return upto
         resolved = self.read(spark, upto).withColumn(MARKER, F.lit(False))
         resolved.write.mode("overwrite").parquet(f"{self._base_path()}/upto={upto}")
+        # One row in one file: it appears whole or not at all, and only after the base is complete.
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self._finished_path()}/upto={upto}")
         return upto
 
 

@@ -41,3 +41,16 @@ def test_append_log_rewrites_a_rerun_batch(spark):
     log.write(_rows(spark, [("b", 0, "y")]), 1)
     log.write(_rows(spark, [("b", 0, "y")]), 1)
     assert_same(log.read(spark), [("a", 0, "x"), ("b", 0, "y")])
+
+
+def test_an_unfinished_base_is_never_read(spark):
+    """A compaction that stopped while its files were being written leaves part of the rows behind."""
+    path = tempfile.mkdtemp(prefix="log-") + "/t"
+    table = ChangelogTable(path, ["k"], SCHEMA)
+    table.write(_rows(spark, [("a", 0, "a0"), ("b", 0, "b0")]), 0)
+    partial = _rows(spark, [("a", 0, "a0")]).withColumn("_marker", F.lit(False))
+    partial.write.parquet(f"{path}/_base/upto=0")
+    assert table.latest_base(spark) is None
+    assert_same(table.read(spark), [("a", 0, "a0"), ("b", 0, "b0")])
+    assert table.compact(spark) == 0 and table.latest_base(spark) == 0
+    assert_same(table.read(spark), [("a", 0, "a0"), ("b", 0, "b0")])
