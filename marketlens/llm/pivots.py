@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors chosen as pivots; rows looked at first, which give every query a score to beat; queries sent out at a time.
-PIVOTS, FIRST_ROWS, QUERIES = 24, 2_000, 20_000
+PIVOTS, FIRST_ROWS, QUERIES = 12, 2_000, 20_000
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -29,11 +29,6 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The places of the k highest scores, ties to the smaller id."""
-    return np.lexsort((ids, -scores))[:k]
-
-
 class _Queries:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, floor: np.ndarray):
         self.ids, self.vectors, self.pivots, self.floor = ids, vectors, pivots, floor
@@ -46,30 +41,36 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def search(queries: _Queries, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(query id, candidate id, score) of all candidates that can be among the best k of a query."""
+    """(query id, candidate id, score) of the best k candidates of every query that reach its score to beat."""
     table, squares = distances(vectors, queries.pivots), (vectors**2).sum(axis=1)
+    far = (queries.pivots**2).sum(axis=1).max(initial=0)
     for first in range(0, len(queries.ids), 256):
         own = slice(first, first + 256)
-        apart = np.zeros((len(queries.ids[own]), len(ids)))
+        apart, step = np.zeros((2, len(queries.ids[own]), len(ids)))
         for a, b in zip(queries.table[own].T, table.T, strict=True):
-            np.maximum(apart, np.abs(a[:, None] - b), out=apart)
-        bound = (queries.squares[own, None] + squares - apart**2) / 2
-        bound += 1e-9 * (queries.squares[own, None] + squares) + 0.5  # rounding; scores are whole numbers
-        bound[queries.ids[own, None] == ids] = -np.inf
-        for query, limit, id_, least in zip(queries.vectors[own], bound, queries.ids[own], queries.floor[own], strict=True):
-            near = np.flatnonzero(limit >= max(least, -1e300))
-            near = near[np.argsort(-limit[near])]
-            kept, scores, done, wave = near[:0], np.zeros(0), 0, 4 * k
-            while done < len(near) and limit[near[done]] >= least:
-                some = near[done : done + wave]
-                scores = np.append(scores, vectors[some] @ query)
-                kept = np.append(kept, some)
-                by = _best(scores, ids[kept], k)
-                kept, scores = kept[by], scores[by]
-                least = max(least, scores[-1]) if len(kept) == k else least
-                done, wave = done + wave, 2 * wave
-            good = scores >= least
-            yield np.full(good.sum(), id_), ids[kept[good]], scores[good]
+            np.maximum(apart, np.abs(np.subtract(a[:, None], b, out=step), out=step), out=apart)
+        sums = queries.squares[own, None] + squares
+        bound = (sums - apart**2) / 2 + 1e-9 * (sums + far) + 0.5  # room for rounding; scores are whole numbers
+        itself = queries.ids[own, None] == ids
+        bound[itself] = -np.inf
+        floor = queries.floor[own].copy()
+        # Queries go together: a candidate's place is that of its highest bound for any of them.
+        highest = bound.max(axis=0)
+        order = np.flatnonzero((bound >= floor[:, None]).any(axis=0))
+        order = order[np.argsort(-highest[order])]
+        scores, done, wave = np.full((len(floor), len(order)), -np.inf), 0, 512
+        while done < len(order) and highest[order[done]] >= floor.min():
+            some = order[done : done + wave]
+            scores[:, done : done + wave] = np.where(itself[:, some], -np.inf, queries.vectors[own] @ vectors[some].T)
+            done, wave = done + len(some), 4 * wave
+            if done > k:
+                floor = np.maximum(floor, np.partition(scores[:, :done], -k, axis=1)[:, -k])
+        query, place = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
+        found = scores[query, place]
+        by = np.lexsort((ids[order[place]], -found, query))  # ties to the smaller id
+        query, place, found = query[by], place[by], found[by]
+        keep = np.arange(len(query)) - np.searchsorted(query, query) < k
+        yield queries.ids[own][query[keep]], ids[order[place[keep]]], found[keep]
 
 
 def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "vector", k: int = 20) -> DataFrame:
