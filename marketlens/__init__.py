@@ -16,4 +16,4 @@ Layout:
 * ``marketlens.jobs``         one function per query taking ``(spark, base_dir)``
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -39,6 +39,19 @@ def parse(payload: Column | str) -> Column:
     return F.get(F.filter(F.array(pair), lambda x: F.size(x) == 2), F.lit(0))[0]
 
 
+# The next number outside strings: everything up to it (other characters and whole strings), then the number itself.
+# Every repetition is possessive, so long documents need no backtracking.
+_NEXT_NUMBER = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
+def quote_numbers(payload: Column | str) -> Column:
+    """Valid JSON text with every number turned into a string of the same characters.
+
+    A parsed number loses its spelling (``80.0`` and ``1e3`` come back as ``80`` and ``1000``); a string keeps it.
+    """
+    return F.regexp_replace(_c(payload), F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
+
+
 def array_text_elements(payload: Column | str) -> Column:
     """The elements of a JSON array text as ``array<variant>``; null for broken text or any other JSON kind."""
     return _only(F.array(parse(payload)), is_array, "array<variant>")
@@ -110,7 +123,8 @@ def scalar_fields(v: Column | str) -> Column:
     """Top-level fields of an object that hold a string, number, boolean or null, as ``map<string,string>``.
 
     Objects and arrays are left out, even empty ones; nothing is unnested. Strings come out unquoted, numbers and
-    booleans as text, and a JSON null as a null value. Null when ``v`` is not an object.
+    booleans as text, and a JSON null as a null value. Null when ``v`` is not an object. Numbers keep their spelling
+    only in documents parsed from ``quote_numbers`` text.
     """
     x = _c(v)
     as_map = F.when(is_object(x), x.try_cast("map<string,variant>"))

@@ -273,9 +273,12 @@ def id_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flat item documents unwrapped from the batch lookups, with their scalar fields."""
+    """Flat item documents unwrapped from the batch lookups, with their scalar fields; unusable lookups are saved as
+    the table ``listing_details_rejects``."""
     _prepare(spark)
-    return listings.listing_details(read_table(spark, base_dir, "batch_responses"))
+    batches = read_table(spark, base_dir, "batch_responses")
+    save_table(listings.failed_batches(batches), "listing_details_rejects")
+    return listings.listing_details(batches)
 
 
 def listed_item_details(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -395,7 +398,8 @@ def listing_price_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole listing job: listings, details, CSV export, price histogram and the two category rankings."""
     _prepare(spark)
     return report.listing_price_report(
-        *_listing_inputs(spark, base_dir), export_path(spark, "item_details"), LISTING_CAP, BINS, TOP_K
+        *_listing_inputs(spark, base_dir), export_path(spark, "item_details"), LISTING_CAP, BINS, TOP_K,
+        DENSITY_POINTS,
     )
 
 

@@ -8,6 +8,8 @@ values of different kinds, give ``string``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,16 +51,31 @@ def infer_types(df: DataFrame, fields: str) -> dict[str, str]:
     return {r["k"]: merge_type(set(r["kinds"])) for r in pairs.collect()}
 
 
+def column_names(keys: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A column name for every key that no other column has, upper and lower case taken as equal: the key itself, or
+    with ``_2``, ``_3``, ... behind it. An empty key is called ``_``."""
+    used, names = {name.lower() for name in taken}, {}
+    for key in keys:
+        name, n = key or "_", 1
+        while name.lower() in used:
+            n += 1
+            name = f"{key}_{n}"
+        used.add(name.lower())
+        names[key] = name
+    return names
+
+
 def records_to_table(df: DataFrame, fields: str, keep: list[str] | None = None) -> DataFrame:
     """Columns ``keep`` followed by one column per key of the ``fields`` maps, in key order; a key missing from a
     document is null, and a value that does not fit the inferred type reads as its text (string columns) or
-    null."""
+    null. Keys that clash with an earlier column get a number behind their name (see ``column_names``)."""
     types = infer_types(df, fields)
     cols = [F.col(c) for c in (keep or [])]
-    for key in sorted(types):
+    names = column_names(sorted(types), keep or [])
+    for key, name in names.items():
         value = F.col(fields)[key]
         if types[key] == "string":
-            cols.append(value.cast("string").alias(key))
+            cols.append(value.cast("string").alias(name))
         else:
-            cols.append(F.try_variant_get(value, "$", types[key]).alias(key))
+            cols.append(F.try_variant_get(value, "$", types[key]).alias(name))
     return df.select(*cols)

@@ -52,7 +52,9 @@ RULES = {
 
 def flag_rows(raw: DataFrame, rules: Rules) -> DataFrame:
     """Distinct rows with a ``reason`` column: null for a good row, else the broken rules joined by commas."""
-    rows = distinct_rows(raw)
+    shared_dir(raw.sparkSession)
+    # Written once: the clashes of every key, and the size checks on them, read the distinct rows again.
+    rows = distinct_rows(raw).checkpoint(eager=True)
     reasons = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in rules.required]
     reasons += [F.when(F.char_length(F.col(c)) > n, F.lit(f"too_long:{c}")) for c, n in rules.max_length.items()]
     for i, keys in enumerate(rules.unique_groups):

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions import json as J
 from marketlens.operators.dedup import distinct_rows, latest_per_key, spread
@@ -22,6 +23,7 @@ from marketlens.operators.records import records_to_table, scalar_variant_fields
 from marketlens.operators.rowindex import with_row_index
 from marketlens.schemas import DEFAULT_CAP, DETAIL_BATCH_SIZE, SEARCH_PAGE_SIZE
 
+
 def _result_fields(v: Column) -> list[Column]:
     """The listing fields the job reads from a search result or an item document."""
     return [
@@ -38,11 +40,27 @@ def _result_fields(v: Column) -> list[Column]:
 def counted_pages(search_pages: DataFrame) -> DataFrame:
     """One copy per (term, page_offset): the latest ``fetched_at``, then the longer payload.
 
-    The payload text and status break any remaining tie, so the choice is repeatable.
+    The payload's digest and the status break any remaining tie, so the choice is repeatable.
     """
-    pages = spread(search_pages, "term", "page_offset").withColumn("_len", F.length("payload"))
-    best = latest_per_key(pages, ["term", "page_offset"], ["fetched_at", "_len", "payload", "status"])
-    return best.drop("_len")
+    pages = search_pages.withColumn("_version", response_version())
+    return latest_per_key(pages, ["term", "page_offset"], ["_version"]).drop("_version")
+
+
+def response_version() -> Column:
+    """Orders the fetches of one request: the greatest is the one that counts."""
+    return F.struct(
+        "fetched_at", F.length("payload").alias("payload_len"), F.sha2("payload", 256).alias("digest"), "status"
+    )
+
+
+VERSION_TYPE = T.StructType(
+    [
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("payload_len", T.IntegerType()),
+        T.StructField("digest", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+    ]
+)
 
 
 def page_results(pages: DataFrame) -> DataFrame:
@@ -53,14 +71,14 @@ def page_results(pages: DataFrame) -> DataFrame:
 
 def search_results(search_pages: DataFrame) -> DataFrame:
     """Every counted page parsed into one row per result element, whatever its status; no paging rule, no cap."""
-    parsed = page_results(counted_pages(search_pages))
+    parsed = page_results(counted_pages(spread(search_pages, "term", "page_offset")))
     exploded = parsed.select("term", "page_offset", F.posexplode("results").alias("pos", "r"))
     return exploded.select("term", "page_offset", F.col("pos").cast("int").alias("pos"), *_result_fields(F.col("r")))
 
 
 def accepted_pages(search_pages: DataFrame, cap: int = DEFAULT_CAP, page_size: int = SEARCH_PAGE_SIZE) -> DataFrame:
     """The pages a term's paging uses, with the results count and status of each (see ``accepted_page_results``)."""
-    return accepted_page_results(search_pages, cap, page_size).drop("results")
+    return accepted_page_results(spread(search_pages, "term", "page_offset"), cap, page_size).drop("results")
 
 
 def accepted_page_results(
@@ -77,7 +95,8 @@ def accepted_page_results(
     candidates = counted_pages(
         search_pages.where((F.col("page_offset") < cap) & (F.col("page_offset") % page_size == 0))
     )
-    parsed = page_results(candidates).withColumn("n_results", F.when(F.col("results").isNull(), 0).otherwise(F.size("results")))
+    n_results = F.when(F.col("results").isNull(), 0).otherwise(F.size("results"))
+    parsed = page_results(candidates).withColumn("n_results", n_results)
     w = Window.partitionBy("term").orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
     full_before = F.coalesce(F.count_if(F.col("n_results") >= page_size).over(w), F.lit(0))
     accepted = parsed.withColumn("_full_before", full_before).where(
@@ -88,6 +107,12 @@ def accepted_page_results(
     )
 
 
+def _pages_of(terms: DataFrame, search_pages: DataFrame) -> DataFrame:
+    """The pages of the given terms. A semi-join ignores repeated terms, so they need no de-duplication; the pages are
+    spread before it, while they are a plain scan whose splits are known without running anything."""
+    return spread(search_pages, "term", "page_offset").join(terms.select("term"), "term", "left_semi")
+
+
 def search_listings(
     terms: DataFrame, search_pages: DataFrame, cap: int = DEFAULT_CAP, page_size: int = SEARCH_PAGE_SIZE
 ) -> DataFrame:
@@ -96,8 +121,7 @@ def search_listings(
     Pages are matched to terms by exact text. Each terms row gets its own copy of its term's rows, so a repeated
     term repeats them. ``rank`` counts from 1 per terms row and ``pos`` is the index in the page's array.
     """
-    # A semi-join ignores repeated terms, so the term list needs no de-duplication.
-    pages = search_pages.join(terms.select("term"), "term", "left_semi")
+    pages = _pages_of(terms, search_pages)
     accepted = accepted_page_results(pages, cap, page_size)
     rows = accepted.select("term", "page_offset", F.posexplode("results").alias("pos", "r"))
     w = Window.partitionBy("term").orderBy("page_offset", "pos")
@@ -117,7 +141,7 @@ def result_counts(
     terms: DataFrame, search_pages: DataFrame, cap: int = DEFAULT_CAP, page_size: int = SEARCH_PAGE_SIZE
 ) -> DataFrame:
     """Per terms row: pages accepted, results seen on them, and listings kept after the cap."""
-    accepted = accepted_pages(search_pages.join(terms.select("term"), "term", "left_semi"), cap, page_size)
+    accepted = accepted_page_results(_pages_of(terms, search_pages), cap, page_size)
     per_text = accepted.groupBy("term").agg(
         F.count(F.lit(1)).alias("accepted_pages"), F.sum("n_results").alias("results_seen")
     )
@@ -173,40 +197,65 @@ def id_batches(
 # ---------------------------------------------------------------- item lookups
 
 
-def _object_docs(responses: DataFrame) -> DataFrame:
-    """Status-200 rows whose payload is a JSON object, with the parsed document as ``doc``."""
+def _object_docs(responses: DataFrame, once: bool = False) -> DataFrame:
+    """Status-200 rows whose payload is a JSON object, with the parsed document as ``doc``; with ``once``, exact
+    repeated rows count once."""
     J.allow_duplicate_keys(responses.sparkSession)
-    parsed = spread(responses.where(F.col("status") == 200), "item_id").withColumn("doc", J.parse("payload"))
+    usable = spread(responses.where(F.col("status") == 200), "item_id")
+    parsed = (distinct_rows(usable) if once else usable).withColumn("doc", J.parse("payload"))
     return parsed.where(J.is_object("doc"))
 
 
-def batch_bodies(batch_responses: DataFrame, latest_per_batch: bool = False) -> DataFrame:
+def batch_bodies(
+    batch_responses: DataFrame, latest_per_batch: bool = False, with_scalars: bool = False, once: bool = False
+) -> DataFrame:
     """Item documents inside multi-listing lookups: one row per array element whose ``body`` is an object.
 
     Uses status-200 rows whose payload is a JSON array; each payload is parsed once. With ``latest_per_batch`` only
     the latest ``fetched_at`` of each ``batch_no`` counts (then the longer payload): a top-1 window per batch, whose
     partitions hold only the fetches of one batch. Exact repeated rows need no separate pass, since every consumer
-    keeps one winner per batch or per id. Absent, null, text, number or array bodies give no row; empty objects and
-    error objects do.
+    keeps one winner per batch or per id; ``once`` adds that pass for those that don't. Absent, null, text, number or
+    array bodies give no row; empty objects and error objects do.
+
+    ``with_scalars`` adds ``scalars``, every scalar field of the body as text with numbers as written. That takes a
+    second parse of each payload, so callers that only need typed fields leave it out.
     """
+    arrays = batch_arrays(batch_responses, latest_per_batch, once)
+    found = ["batch_no", "fetched_at", "payload_len"]
+    return body_rows(arrays, found, with_scalars).where(J.is_object("body"))
+
+
+def batch_arrays(batch_responses: DataFrame, latest_per_batch: bool = False, once: bool = False) -> DataFrame:
+    """The usable batch lookups with their elements as ``elements`` (see ``batch_bodies``)."""
     J.allow_duplicate_keys(batch_responses.sparkSession)
+    usable = spread(batch_responses.where(F.col("status") == 200), "batch_no")
     arrays = (
-        spread(batch_responses.where(F.col("status") == 200), "batch_no")
-        .withColumn("_v", J.array_text_elements("payload"))
-        .where(F.col("_v").isNotNull())
+        (distinct_rows(usable) if once else usable)
+        .withColumn("elements", J.array_text_elements("payload"))
+        .where(F.col("elements").isNotNull())
         .withColumn("payload_len", F.length("payload"))
     )
     if latest_per_batch:
-        w = Window.partitionBy("batch_no").orderBy(
-            F.col("fetched_at").desc(), F.col("payload_len").desc(), F.col("payload").desc()
-        )
+        w = Window.partitionBy("batch_no").orderBy(response_version().desc())
         arrays = arrays.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    exploded = arrays.select("batch_no", "fetched_at", "payload_len", F.posexplode("_v").alias("pos", "e"))
-    bodies = exploded.select(
-        "batch_no", "fetched_at", "payload_len", F.col("pos").cast("int").alias("pos"),
-        J.field(F.col("e"), "body").alias("body"),
+    return arrays
+
+
+def body_rows(arrays: DataFrame, keep: list[str], with_scalars: bool, outer: bool = False) -> DataFrame:
+    """``keep``, ``pos`` and ``body`` of every element of the batch arrays, whatever kind the body is, and with
+    ``with_scalars`` the body's scalar fields as text (see ``batch_bodies``). ``outer`` keeps empty arrays as one row
+    without a position."""
+    explode = F.posexplode_outer if outer else F.posexplode
+    if not with_scalars:
+        rows = arrays.select(*keep, explode("elements").alias("pos", "e"))
+        return rows.select(*keep, F.col("pos").cast("int").alias("pos"), J.field(F.col("e"), "body").alias("body"))
+    written = J.array_text_elements(J.quote_numbers("payload"))
+    both = F.arrays_zip(F.col("elements").alias("v"), written.alias("written"))
+    rows = arrays.select(*keep, explode(both).alias("pos", "e"))
+    return rows.select(
+        *keep, F.col("pos").cast("int").alias("pos"), J.field(F.col("e.v"), "body").alias("body"),
+        J.scalar_fields(J.field(F.col("e.written"), "body")).alias("scalars"),
     )
-    return bodies.where(J.is_object("body"))
 
 
 def _doc_columns(doc: Column) -> list[Column]:
@@ -224,10 +273,8 @@ def listing_details(batch_responses: DataFrame) -> DataFrame:
 
     A retried batch (several usable rows for one ``batch_no``) counts only its latest fetch.
     """
-    bodies = batch_bodies(batch_responses, latest_per_batch=True)
-    return bodies.select(
-        "batch_no", "pos", *_doc_columns(F.col("body")), J.scalar_fields(F.col("body")).alias("scalars")
-    )
+    bodies = batch_bodies(batch_responses, latest_per_batch=True, with_scalars=True)
+    return bodies.select("batch_no", "pos", *_doc_columns(F.col("body")), "scalars")
 
 
 def details_by_id(batch_responses: DataFrame, with_scalars: bool = True) -> DataFrame:
@@ -237,12 +284,12 @@ def details_by_id(batch_responses: DataFrame, with_scalars: bool = True) -> Data
     as text; building it is the costly part, so callers that only need the typed fields leave it out). The typed
     fields break any further tie, so the choice never depends on input order.
     """
-    extra = [J.scalar_fields(F.col("body")).alias("scalars")] if with_scalars else []
-    bodies = batch_bodies(batch_responses).select(
+    extra = ["scalars"] if with_scalars else []
+    bodies = batch_bodies(batch_responses, with_scalars=with_scalars).select(
         "batch_no", "pos", "fetched_at", *_doc_columns(F.col("body")), *extra
     ).where(F.col("id").isNotNull())
     fields = ["title", "price", "category_id", "seller_id"]
-    carried = fields + (["scalars"] if with_scalars else [])
+    carried = fields + extra
     order = F.struct("batch_no", "pos", "fetched_at", *fields)
     best = bodies.groupBy("id").agg(F.max_by(F.struct(*carried), order).alias("_d"))
     return best.select("id", *[F.col(f"_d.{c}").alias(c) for c in carried])
@@ -325,43 +372,58 @@ def failed_responses(search_pages: DataFrame, item_responses: DataFrame, batch_r
     object, a batch array). A page with an empty ``results`` array is usable.
     """
     J.allow_duplicate_keys(search_pages.sparkSession)
-    pages = distinct_rows(search_pages).select(
-        F.lit("search_pages").alias("source"),
-        F.concat_ws("|", F.col("term"), F.col("page_offset").cast("string")).alias("ref"),
-        "status",
-        "fetched_at",
-        J.parse("payload").alias("v"),
-    ).withColumn("_ok", J.is_array(J.field(F.col("v"), "results")))
-    items = distinct_rows(item_responses).select(
-        F.lit("item_responses").alias("source"), F.col("item_id").alias("ref"), "status", "fetched_at",
-        J.parse("payload").alias("v"),
-    ).withColumn("_ok", J.is_object("v"))
-    batches = distinct_rows(batch_responses).select(
-        F.lit("batch_responses").alias("source"), F.col("batch_no").cast("string").alias("ref"), "status",
-        "fetched_at", J.parse("payload").alias("v"),
-    ).withColumn("_ok", J.is_array("v"))
-    return classify_failures(pages.unionByName(items).unionByName(batches))
-
-
-def classify_failures(responses: DataFrame) -> DataFrame:
-    """Keep unusable responses and name the reason; expects ``source, ref, status, fetched_at, v, _ok``."""
-    reason = (
-        F.when(F.col("status") != 200, F.lit("status"))
-        .when(F.col("v").isNull(), F.lit("broken"))
-        .when(~F.col("_ok"), F.lit("shape"))
-    )
-    return responses.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "source", "ref", "status", "reason", "fetched_at"
+    page_ref = F.concat_ws("|", F.col("term"), F.col("page_offset").cast("string"))
+    parts = [
+        distinct_failures(search_pages, "search_pages", page_ref),
+        distinct_failures(item_responses, "item_responses", F.col("item_id")),
+        distinct_failures(batch_responses, "batch_responses", F.col("batch_no").cast("string")),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# What a usable payload of each response table looks like.
+_EXPECTED_SHAPE = {
+    "search_pages": lambda v: J.is_array(J.field(v, "results")),
+    "item_responses": J.is_object,
+    "batch_responses": J.is_array,
+}
+
+
+def failure_reason(source: str) -> Column:
+    """Why a response of table ``source`` is unusable, or null for a usable one. The payload is parsed once, and only
+    when the status is 200."""
+    shape = F.transform(
+        F.array(J.parse("payload")),
+        lambda v: F.when(v.isNull(), F.lit("broken")).when(~_EXPECTED_SHAPE[source](v), F.lit("shape")),
     )
+    return F.when(F.col("status") != 200, F.lit("status")).otherwise(shape[0])
+
+
+def failures(responses: DataFrame, source: str) -> DataFrame:
+    """The unusable rows of one response table, all columns kept, with their ``reason``."""
+    return responses.withColumn("reason", failure_reason(source)).where(F.col("reason").isNotNull())
+
+
+def distinct_failures(responses: DataFrame, source: str, ref: Column) -> DataFrame:
+    """``source, ref, status, reason, fetched_at`` of the unusable responses, exact repeated rows once. Usable
+    responses leave before the de-duplication, so their payloads are never shuffled."""
+    found = distinct_rows(failures(responses, source))
+    return found.select(F.lit(source).alias("source"), ref.alias("ref"), "status", "reason", "fetched_at")
+
+
+def failed_batches(batch_responses: DataFrame) -> DataFrame:
+    """The unusable batch lookups, as in ``failed_responses``."""
+    J.allow_duplicate_keys(batch_responses.sparkSession)
+    return distinct_failures(batch_responses, "batch_responses", F.col("batch_no").cast("string"))
 
 
 def item_documents_table(item_responses: DataFrame, batch_responses: DataFrame) -> DataFrame:
     """Every usable item document from single and batch lookups as one table: ``source`` and ``fetched_at``, then
     one column per scalar key seen in any document (key order), missing values null, types inferred."""
-    singles = _object_docs(distinct_rows(item_responses)).select(
+    singles = _object_docs(item_responses, once=True).select(
         F.lit("item_responses").alias("source"), "fetched_at", scalar_variant_fields(F.col("doc")).alias("fields")
     )
-    bodies = batch_bodies(distinct_rows(batch_responses)).select(
+    bodies = batch_bodies(batch_responses, once=True).select(
         F.lit("batch_responses").alias("source"), "fetched_at", scalar_variant_fields(F.col("body")).alias("fields")
     )
     return records_to_table(singles.unionByName(bodies), "fields", ["source", "fetched_at"])
@@ -369,10 +431,12 @@ def item_documents_table(item_responses: DataFrame, batch_responses: DataFrame)
 
 def response_health(search_pages: DataFrame, item_responses: DataFrame, batch_responses: DataFrame) -> DataFrame:
     """Per response table and collection day: distinct responses, unusable ones and their share, to tune and
-    schedule the collector."""
+    schedule the collector. Repeats are told by their payload's SHA-256, so payloads are not shuffled."""
     day = F.to_date("fetched_at").alias("day")
     counted = [
-        distinct_rows(df).groupBy(F.lit(name).alias("source"), day).agg(F.count(F.lit(1)).alias("responses"))
+        distinct_rows(df.withColumn("payload", F.sha2("payload", 256)))
+        .groupBy(F.lit(name).alias("source"), day)
+        .agg(F.count(F.lit(1)).alias("responses"))
         for name, df in [("search_pages", search_pages), ("item_responses", item_responses),
                          ("batch_responses", batch_responses)]
     ]

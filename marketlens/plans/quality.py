@@ -149,19 +149,15 @@ def check_foreign_key(item: DataFrame, client: DataFrame, category: DataFrame) -
 
     Children are counted per distinct value first, so the anti-join sees one row per value.
     """
-    return _orphans(item.withColumn("_n", F.lit(1)), client, category)
-
-
-def _orphans(item_rows: DataFrame, client: DataFrame, category: DataFrame) -> DataFrame:
-    """Orphan references over item rows carrying a multiplicity ``_n`` (1 for raw rows)."""
-    sellers = item_rows.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.sum("_n").alias("rows"))
+    rows = F.count(F.lit(1)).alias("rows")
+    sellers = item.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(rows)
     orphan_sellers = sellers.join(
         client.select(F.col("client_id").alias("seller_id")), "seller_id", "left_anti"
     ).select(F.lit("item.seller_id").alias("reference"), F.col("seller_id").alias("value"), "rows")
     cats = (
-        item_rows.where(F.col("category_id").isNotNull())
+        item.where(F.col("category_id").isNotNull())
         .groupBy("category_id")
-        .agg(F.sum("_n").alias("rows"))
+        .agg(rows)
         .withColumn("_key", category_key("category_id"))
     )
     # Repeated parent ids cannot change an anti-join, so the parent side needs no de-duplication.
@@ -193,74 +189,60 @@ def data_quality_report(
 ) -> DataFrame:
     """Violation counts per table and check: not_null, key, unique, foreign_key and length; zeros are listed.
 
-    Every check of a table is derived from one aggregate of its distinct rows with their multiplicity (``_n``),
-    so each table is scanned and shuffled once and the plan reuses that exchange for all its checks.
+    A table's null, length and key counts come from one aggregate by its key: the rows, nulls and long texts of each
+    key value, which are then summed. Only keys and counts are shuffled, never whole rows.
     """
     tables = {"client": client, "category": category, "item": item, "transactions": transactions}
-    rows = {name: df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")) for name, df in tables.items()}
-    n = F.col("_n")
-
-    def weighted(cond: F.Column) -> F.Column:
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
-
     parts = []
-    for name, per_row in rows.items():
-        nulls = [weighted(F.col(c).isNull()) for c in NOT_NULL.get(name, [])]
-        longs = [weighted(F.char_length(F.col(c)) > ln) for c, ln in MAX_LENGTH.get(name, {}).items()]
-        row = per_row.agg(_total(nulls).alias("not_null"), _total(longs).alias("length"))
-        checks = ["not_null"] + (["length"] if longs else [])
-        parts.append(
-            row.unpivot([], checks, "check_name", "violations").select(
-                F.lit(name).alias("table_name"), "check_name", "violations"
-            )
+    for name, df in tables.items():
+        keys, longest = PRIMARY_KEYS[name], MAX_LENGTH.get(name, {})
+        nulls = _total([F.col(c).isNull().cast("int") for c in NOT_NULL.get(name, [])])
+        longs = _total([F.coalesce((F.char_length(c) > n).cast("int"), F.lit(0)) for c, n in longest.items()])
+        per_key = df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(nulls).alias("nulls"), F.sum(longs).alias("longs")
         )
-        keys = PRIMARY_KEYS[name]
-        per_key = per_row.groupBy(*keys).agg(F.sum("_n").alias("rows"))
         any_null = functools.reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        parts.append(
-            per_key.where((F.col("rows") > 1) | any_null)
-            .agg(F.sum("rows").alias("violations"))
-            .select(F.lit(name).alias("table_name"), F.lit("key").alias("check_name"), "violations")
-        )
-        for c in UNIQUE.get(name, []):
-            parts.append(
-                per_row.where(F.col(c).isNotNull())
-                .groupBy(c)
-                .agg(F.sum("_n").alias("rows"))
-                .where(F.col("rows") > 1)
-                .agg(F.sum("rows").alias("violations"))
-                .select(F.lit(name).alias("table_name"), F.lit("unique").alias("check_name"), "violations")
-            )
-    parts.append(
-        _orphans(rows["item"], client, category).agg(F.sum("rows").alias("violations")).select(
-            F.lit("item").alias("table_name"), F.lit("foreign_key").alias("check_name"), "violations"
-        )
-    )
-    found = _union([p.select("table_name", "check_name", F.col("violations").cast("bigint")) for p in parts])
-    grid = client.sparkSession.createDataFrame(REPORT_CHECKS, "table_name string, check_name string")
-    found = found.groupBy("table_name", "check_name").agg(F.sum("violations").alias("violations"))
-    return grid.join(found, ["table_name", "check_name"], "left").select(
-        "table_name", "check_name", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
+        counts = {"not_null": F.sum("nulls"), "key": F.sum(F.when((F.col("rows") > 1) | any_null, F.col("rows")))}
+        if longest:
+            counts["length"] = F.sum("longs")
+        row = per_key.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(check) for check, c in counts.items()])
+        found = row.unpivot([], list(counts), "check_name", "violations")
+        parts.append(found.select(F.lit(name).alias("table_name"), "check_name", "violations"))
+        if name in UNIQUE:
+            parts.append(_summed(check_unique({name: df}), name, "unique"))
+    parts.append(_summed(check_foreign_key(item, client, category), "item", "foreign_key"))
+    return _union(parts)
+
+
+def _summed(violations: DataFrame, table: str, check: str) -> DataFrame:
+    total = violations.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
+    return total.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "violations")
+
+
+def _key_rows_sql(table: str) -> str:
+    keys = PRIMARY_KEYS[table]
+    missing = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (
+        f"SELECT '{table}' AS table_name, 'key' AS check_name, n AS violations "
+        f"FROM (SELECT count(*) AS n FROM {table} GROUP BY {', '.join(keys)} HAVING count(*) > 1 OR {missing})"
     )
 
 
-# The checks the quality report lists for each table.
-REPORT_CHECKS = [
-    ("client", "not_null"),
-    ("client", "key"),
-    ("client", "unique"),
-    ("client", "length"),
-    ("category", "not_null"),
-    ("category", "key"),
-    ("category", "unique"),
-    ("item", "not_null"),
-    ("item", "key"),
-    ("item", "foreign_key"),
-    ("item", "length"),
-    ("transactions", "not_null"),
-    ("transactions", "key"),
-    ("transactions", "length"),
-]
+DATA_QUALITY_REPORT_SQL = f"""
+WITH grid (table_name, check_name) AS (VALUES
+  ('client', 'not_null'), ('client', 'key'), ('client', 'unique'), ('client', 'length'),
+  ('category', 'not_null'), ('category', 'key'), ('category', 'unique'),
+  ('item', 'not_null'), ('item', 'key'), ('item', 'foreign_key'), ('item', 'length'),
+  ('transactions', 'not_null'), ('transactions', 'key'), ('transactions', 'length')),
+found AS (
+  SELECT table_name, 'not_null' AS check_name, null_rows AS violations FROM ({CHECK_NOT_NULL_SQL})
+  UNION ALL SELECT table_name, 'length', over_rows FROM ({CHECK_TYPES_SQL})
+  UNION ALL SELECT table_name, 'unique', rows FROM ({CHECK_UNIQUE_SQL})
+  UNION ALL SELECT 'item', 'foreign_key', rows FROM ({CHECK_FOREIGN_KEY_SQL})
+  UNION ALL {" UNION ALL ".join(_key_rows_sql(t) for t in ["client", "category", "item", "transactions"])})
+SELECT table_name, check_name, CAST(coalesce(sum(violations), 0) AS BIGINT) AS violations
+FROM grid LEFT JOIN found USING (table_name, check_name) GROUP BY table_name, check_name
+"""
 
 
 def assign_category_ids(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,24 +62,46 @@ def publish_view(spark: SparkSession, view_name: str, table_name: str) -> DataFr
     return spark.table(view_name)
 
 
-def export_csv(df: DataFrame, path: str, index_col: str = "index", in_index_order: bool = False) -> None:
+@contextmanager
+def _names_differ_by_case(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def export_csv(
+    df: DataFrame, path: str, index_col: str = "index", in_index_order: bool = False,
+    header: Sequence[str] | None = None,
+) -> None:
     """Write ``df`` as one CSV folder at ``path``, replacing earlier content.
 
     ``index_col`` must already hold a 0-based row number. It is written first with an empty header, the way an
     unnamed index column looks. Rows are range-partitioned and sorted on the index, so the part files in name order
     hold the rows in index order without funnelling them through one task. ``in_index_order`` says the partitions
     already hold consecutive index ranges in order (as ``with_row_index`` leaves them), which skips that shuffle.
+    ``header`` names the other columns in the files, where names may differ in case only; it defaults to their own.
     """
     other = [c for c in df.columns if c != index_col]
-    out = df.select(F.col(index_col).alias(""), *[_csv_text(df, c) for c in other])
-    if not in_index_order:
-        out = out.repartitionByRange(F.col("``"))
-    out.sortWithinPartitions(F.col("``")).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-
-
-def read_csv_export(spark: SparkSession, path: str, index_col: str = "index") -> DataFrame:
-    """Read an export back as text columns, naming the unnamed first column ``index_col``."""
-    df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    rows = df if in_index_order else df.repartitionByRange(F.col(index_col))
+    out = rows.sortWithinPartitions(index_col).select(index_col, *[_csv_text(df, c) for c in other])
+    with _names_differ_by_case(df.sparkSession):
+        named = out.toDF("", *(other if header is None else header))
+        named.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def read_csv_export(
+    spark: SparkSession, path: str, index_col: str = "index", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Read an export back as text columns, naming the unnamed first column ``index_col``. ``columns`` names the others
+    by position, for files whose header holds names that differ in case only."""
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    if columns is not None:
+        text = [T.StructField(c, T.StringType()) for c in columns]
+        return reader.schema(T.StructType([T.StructField(index_col, T.LongType()), *text])).csv(path)
+    df = reader.csv(path)
     first = df.columns[0]
     return df.withColumnRenamed(first, index_col).withColumn(index_col, F.col(index_col).cast("bigint"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EPOCH = "epoch"
+VERSION = "_version"
 MARKER = "_marker"
 _FINISHED = T.StructType([T.StructField("id", T.LongType())])
 
@@ -56,13 +57,22 @@ class ChangelogTable:
     ``compact`` writes the resolved rows as of the newest epoch ``E`` to ``_base/upto=E``; later reads take that
     base plus the epochs after ``E`` only, so reading cost follows the table size rather than its history. Nothing
     is deleted: older epochs stay on storage and are pruned by the read.
+
+    With ``version``, a column type, rows come with a column ``_version`` and a unit's newest rows are those with the
+    greatest version instead of the latest epoch. A stream that cannot know whether an earlier micro-batch held a newer
+    version then needs no state to find out. Units without rows keep their marker in the base, or an old version that
+    arrives late would bring rows back.
     """
 
-    def __init__(self, path: str, unit_keys: Sequence[str], schema: T.StructType):
+    def __init__(self, path: str, unit_keys: Sequence[str], schema: T.StructType, version: T.DataType | None = None):
         self.path = path
         self.unit_keys = list(unit_keys)
         self.schema = schema
-        self._stored = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
+        extra = [T.StructField(MARKER, T.BooleanType())]
+        self._order = [VERSION, EPOCH] if version is not None else [EPOCH]
+        if version is not None:
+            extra.append(T.StructField(VERSION, version))
+        self._stored = T.StructType(list(schema.fields) + extra)
 
     def write(self, rows: DataFrame, batch_id: int, marker: F.Column | None = None) -> None:
         """Store ``rows`` as the new version of every unit they mention, in one pass over ``rows``.
@@ -78,7 +88,8 @@ class ChangelogTable:
             )
             for f in self.schema.fields
         ]
-        rows.select(*cols, flag.alias(MARKER)).write.mode("overwrite").parquet(_epoch_path(self.path, batch_id))
+        version = [F.col(VERSION)] if VERSION in self._order else []
+        rows.select(*cols, flag.alias(MARKER), *version).write.mode("overwrite").parquet(_epoch_path(self.path, batch_id))
 
     def _base_path(self) -> str:
         return f"{self.path.rstrip('/')}/_base"
@@ -107,13 +118,18 @@ class ChangelogTable:
             return base
         return base.unionByName(stored.where(F.col(EPOCH) > base_epoch))
 
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+    def _resolved(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The newest stored rows of every unit, markers included."""
         stored = self._current(spark, upto)
         if stored is None:
-            return spark.createDataFrame([], self.schema)
-        newest = F.max(EPOCH).over(Window.partitionBy(*self.unit_keys))
-        current = stored.withColumn("_newest", newest).where((F.col(EPOCH) == F.col("_newest")) & ~F.col(MARKER))
-        return current.select(*self.schema.fieldNames())
+            return spark.createDataFrame([], self._stored)
+        order = F.struct(*self._order)
+        newest = F.max(order).over(Window.partitionBy(*self.unit_keys))
+        current = stored.withColumn("_newest", newest).where(order.eqNullSafe(F.col("_newest")))
+        return current.select(*self._stored.fieldNames())
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        return self._resolved(spark, upto).where(~F.col(MARKER)).select(*self.schema.fieldNames())
 
     def epochs_since_base(self, spark: SparkSession) -> int:
         """Micro-batches stored after the newest base (read from the file listing, no data scanned)."""
@@ -129,8 +145,7 @@ class ChangelogTable:
         upto = stored.agg(F.max(EPOCH)).first()[0]
         if upto == self.latest_base(spark):
             return upto
-        resolved = self.read(spark, upto).withColumn(MARKER, F.lit(False))
-        resolved.write.mode("overwrite").parquet(f"{self._base_path()}/upto={upto}")
+        self._resolved(spark, upto).write.mode("overwrite").parquet(f"{self._base_path()}/upto={upto}")
         # One row in one file: it appears whole or not at all, and only after the base is complete.
         spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self._finished_path()}/upto={upto}")
         return upto

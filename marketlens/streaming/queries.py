@@ -232,24 +232,30 @@ SEARCH_RESULT_SCHEMA = T.StructType(
 )
 
 
+def _search_result_table(out_dir: str) -> ChangelogTable:
+    return ChangelogTable(f"{out_dir}/table", ["term", "page_offset"], SEARCH_RESULT_SCHEMA, L.VERSION_TYPE)
+
+
 def start_search_results(pages: DataFrame, out_dir: str, **kw) -> StreamingQuery:
-    """Parse search pages into result rows; a later copy of a page replaces the rows of the earlier one."""
-    copies = pages.withColumn("_len", F.length("payload"))
-    counted = _best(copies, ["term", "page_offset"], ["fetched_at", "_len", "payload", "status"])
-    table = ChangelogTable(f"{out_dir}/table", ["term", "page_offset"], SEARCH_RESULT_SCHEMA)
+    """Parse search pages into result rows; a later copy of a page replaces the rows of the earlier one.
+
+    The stream keeps no state: rows are stored with the version of their page, and reading picks the newest.
+    """
+    table = _search_result_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = L.page_results(batch)
-        rows = parsed.select("term", "page_offset", F.posexplode_outer("results").alias("pos", "r")).select(
-            "term", "page_offset", "pos", *L._result_fields(F.col("r"))
+        parsed = L.page_results(L.counted_pages(batch)).withColumn("_version", L.response_version())
+        rows = parsed.select("term", "page_offset", "_version", F.posexplode_outer("results").alias("pos", "r"))
+        fields = L._result_fields(F.col("r"))
+        table.write(
+            rows.select("term", "page_offset", "_version", "pos", *fields), batch_id, marker=F.col("pos").isNull()
         )
-        table.write(rows, batch_id, marker=F.col("pos").isNull())
 
-    return start_query(counted, write, out_dir, **kw)
+    return start_query(pages, write, out_dir, mode="append", **kw)
 
 
 def read_search_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    return ChangelogTable(f"{out_dir}/table", ["term", "page_offset"], SEARCH_RESULT_SCHEMA).read(spark)
+    return _search_result_table(out_dir).read(spark)
 
 
 LISTING_DETAIL_SCHEMA = T.StructType(
@@ -275,44 +281,38 @@ FAILURE_SCHEMA = T.StructType(
 )
 
 
-def _batch_failures(responses: DataFrame) -> DataFrame:
-    v = J.parse("payload")
-    shaped = responses.select(
-        F.lit("batch_responses").alias("source"), F.col("batch_no").cast("string").alias("ref"), "status",
-        "fetched_at", v.alias("v"),
-    ).withColumn("_ok", J.is_array("v"))
-    return L.classify_failures(shaped)
+def _new_failures(responses: DataFrame, source: str, ref: F.Column) -> DataFrame:
+    """The unusable responses of one stream, each distinct row once. Usable ones leave before the de-duplication, so
+    only the fingerprints of failures stay in state."""
+    seen = responses.withColumn("_fp", fingerprint(responses))
+    return L.failures(seen, source).select(
+        F.lit(source).alias("source"), ref.alias("ref"), "status", "reason", "fetched_at", "_fp"
+    )
 
 
 def start_listing_details(batches: DataFrame, out_dir: str, **kw) -> tuple[StreamingQuery, StreamingQuery]:
     """Unwrap batch lookups into detail rows (a later usable fetch of a batch replaces its rows) and log unusable
-    responses to a rejects table. Two queries: the stateful detail table and the stateless rejects log."""
-    usable = batches.where((F.col("status") == 200) & J.array_text_elements("payload").isNotNull())
-    latest = _best(usable.withColumn("_len", F.length("payload")), ["batch_no"],
-                   ["fetched_at", "_len", "payload", "status"])
-    table = ChangelogTable(f"{out_dir}/table", ["batch_no"], LISTING_DETAIL_SCHEMA)
+    responses to a rejects table. The detail query keeps no state: rows are stored with the version of their fetch, and
+    reading picks the newest."""
+    table = _detail_table(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        exploded = batch.select("batch_no", F.posexplode_outer(J.array_text_elements("payload")).alias("pos", "e"))
-        bodies = exploded.select("batch_no", "pos", J.field(F.col("e"), "body").alias("body"))
-        rows = bodies.select(
-            "batch_no", "pos", *L._doc_columns(F.col("body")), J.scalar_fields(F.col("body")).alias("scalars"),
-            (~J.is_object("body")).alias("_no_body"),
-        )
-        table.write(rows, batch_id, marker=F.col("_no_body"))
+        arrays = L.batch_arrays(batch, latest_per_batch=True).withColumn("_version", L.response_version())
+        bodies = L.body_rows(arrays, ["batch_no", "_version"], with_scalars=True, outer=True)
+        rows = bodies.select("batch_no", "_version", "pos", "body", *L._doc_columns(F.col("body")), "scalars")
+        table.write(rows, batch_id, marker=~J.is_object("body"))
 
-    details = start_query(latest, write, f"{out_dir}/details", **kw)
-    unique = batches.withColumn("_fp", fingerprint(batches)).dropDuplicates(["_fp"]).drop("_fp")
+    details = start_query(batches, write, f"{out_dir}/details", mode="append", **kw)
+    failed = _new_failures(batches, "batch_responses", F.col("batch_no").cast("string")).dropDuplicates(["_fp"])
     rejects_log = AppendLog(f"{out_dir}/rejects", FAILURE_SCHEMA)
     rejects = start_query(
-        _batch_failures(unique), lambda b, i: rejects_log.write(b, i), f"{out_dir}/rejects_query", mode="append",
-        **kw,
+        failed, lambda b, i: rejects_log.write(b, i), f"{out_dir}/rejects_query", mode="append", **kw
     )
     return details, rejects
 
 
 def _detail_table(out_dir: str) -> ChangelogTable:
-    return ChangelogTable(f"{out_dir}/table", ["batch_no"], LISTING_DETAIL_SCHEMA)
+    return ChangelogTable(f"{out_dir}/table", ["batch_no"], LISTING_DETAIL_SCHEMA, L.VERSION_TYPE)
 
 
 def read_listing_details(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -327,25 +327,13 @@ def start_failed_responses(
     pages: DataFrame, singles: DataFrame, batches: DataFrame, out_dir: str, **kw
 ) -> StreamingQuery:
     """Log unusable responses from the three response streams to one rejects table, each distinct row once."""
-
-    def shaped(df: DataFrame, source: str, ref: F.Column) -> DataFrame:
-        return df.withColumn("_fp", fingerprint(df)).select(
-            F.lit(source).alias("source"), ref.alias("ref"), "status", "fetched_at", "payload", "_fp"
-        )
-
-    unioned = (
-        shaped(pages, "search_pages", F.concat_ws("|", F.col("term"), F.col("page_offset").cast("string")))
-        .unionByName(shaped(singles, "item_responses", F.col("item_id")))
-        .unionByName(shaped(batches, "batch_responses", F.col("batch_no").cast("string")))
+    page_ref = F.concat_ws("|", F.col("term"), F.col("page_offset").cast("string"))
+    failures = (
+        _new_failures(pages, "search_pages", page_ref)
+        .unionByName(_new_failures(singles, "item_responses", F.col("item_id")))
+        .unionByName(_new_failures(batches, "batch_responses", F.col("batch_no").cast("string")))
         .dropDuplicates(["source", "_fp"])
     )
-    v = J.parse("payload")
-    ok = (
-        F.when(F.col("source") == "search_pages", J.is_array(J.field(v, "results")))
-        .when(F.col("source") == "item_responses", J.is_object(v))
-        .otherwise(J.is_array(v))
-    )
-    failures = L.classify_failures(unioned.withColumn("v", v).withColumn("_ok", ok))
     log = AppendLog(f"{out_dir}/table", FAILURE_SCHEMA)
     return start_query(failures, lambda b, i: log.write(b, i), out_dir, mode="append", **kw)
 
@@ -399,7 +387,7 @@ _CHANGELOGS = {
     "dedup_transactions": _dedup_table,
     "seller_daily_sales": lambda out: ChangelogTable(f"{out}/table", ["seller_id", "day"], SELLER_DAILY_SCHEMA),
     "monthly_category_sales": lambda out: ChangelogTable(f"{out}/table", _MONTHLY_UNIT, MONTHLY_CATEGORY_SCHEMA),
-    "search_results": lambda out: ChangelogTable(f"{out}/table", ["term", "page_offset"], SEARCH_RESULT_SCHEMA),
+    "search_results": _search_result_table,
     "listing_details": _detail_table,
 }
 

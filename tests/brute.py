@@ -5,6 +5,7 @@ They read the same Parquet files and follow the written rules literally, row by
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 
@@ -61,11 +62,18 @@ def distinct(records: list[dict]) -> list[dict]:
     return out
 
 
+def version(r: dict) -> tuple:
+    """Orders the fetches of one request."""
+    payload = r["payload"]
+    digest = hashlib.sha256(payload.encode()).hexdigest() if payload is not None else ""
+    return (r["fetched_at"], -1 if payload is None else len(payload), digest, r["status"])
+
+
 def counted_pages(base_dir: str) -> dict:
     best = {}
     for r in _records(load(base_dir, "search_pages")):
         k = (r["term"], r["page_offset"])
-        pref = (r["fetched_at"], len(r["payload"] or ""), r["payload"] or "", r["status"])
+        pref = version(r)
         if k not in best or pref > best[k][0]:
             best[k] = (pref, r)
     return {k: v[1] for k, v in best.items()}
@@ -128,27 +136,27 @@ def _bodies(batch_row: dict):
 
 
 def scalar_text(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, str):
-        return v
-    return None if isinstance(v, (dict, list)) else repr(v)
+    return ("true" if v else "false") if isinstance(v, bool) else v
+
+
+def written_bodies(batch_row: dict):
+    """The scalar fields of every body as text, numbers in their own spelling."""
+    for e in json.loads(batch_row["payload"], parse_int=str, parse_float=str):
+        if isinstance(e, dict) and isinstance(e.get("body"), dict):
+            yield {k: scalar_text(v) for k, v in e["body"].items() if not isinstance(v, (dict, list))}
 
 
 def listing_details(base_dir: str) -> list[tuple]:
     latest = {}
     for r in _ok_batches(base_dir):
-        pref = (r["fetched_at"], len(r["payload"]), r["payload"])
+        pref = version(r)
         if r["batch_no"] not in latest or pref > latest[r["batch_no"]][0]:
             latest[r["batch_no"]] = (pref, r)
     out = []
     for b, (_, r) in latest.items():
-        for pos, body in _bodies(r):
-            scal = {k: v for k, v in body.items() if not isinstance(v, (dict, list))}
+        for (pos, body), scal in zip(_bodies(r), written_bodies(r)):
             out.append((b, pos, text(body, "id"), text(body, "title"), number(body, "price"),
-                        text(body, "category_id"), integer(body, "seller_id"), set(scal)))
+                        text(body, "category_id"), integer(body, "seller_id"), scal))
     return out
 
 
@@ -233,7 +241,7 @@ def latest_item_details(base_dir: str) -> list[tuple]:
             docs.append(((r["fetched_at"], 0, -1, -1, len(r["payload"])), "item_responses", r["fetched_at"], d))
     latest = {}
     for r in _ok_batches(base_dir):
-        pref = (r["fetched_at"], len(r["payload"]), r["payload"])
+        pref = version(r)
         if r["batch_no"] not in latest or pref > latest[r["batch_no"]][0]:
             latest[r["batch_no"]] = (pref, r)
     for b, (_, r) in latest.items():

@@ -41,9 +41,11 @@ def test_search_listings(spark, base, cap):
 
 
 def test_listing_details(spark, base):
-    got = [tuple(r[:7]) + (tuple(sorted(r["scalars"].keys())),) for r in jobs.listing_details(spark, base).collect()]
-    want = [tuple(r[:7]) + (tuple(sorted(r[7])),) for r in brute.listing_details(base)]
+    got = [tuple(r[:7]) + (repr(sorted(r["scalars"].items())),) for r in jobs.listing_details(spark, base).collect()]
+    want = [tuple(r[:7]) + (repr(sorted(r[7].items())),) for r in brute.listing_details(base)]
     assert_same(got, want)
+    rejects = [r for r in brute.failed_responses(base) if r[0] == "batch_responses"]
+    assert_same(spark.table("listing_details_rejects"), rejects)
 
 
 def test_listed_item_details(spark, base):
@@ -169,6 +171,32 @@ def test_export_round_trip(spark, base):
     assert_same(got, [(i, r[2], r[3], r[4], r[5]) for i, r in enumerate(want)])
 
 
+def test_listing_price_report(spark, base):
+    got = {}
+    for section, position, label, value in spark_rows(jobs.listing_price_report(spark, base)):
+        got.setdefault(section, {})[position] = (label, value)
+    det = brute.listed_item_details(base, CAP)
+    prices = np.array(brute.finite_prices(det, 4))
+    counts, edges = np.histogram(prices, bins=30)
+    assert [v for _, (_, v) in sorted(got["histogram"].items())] == list(counts)
+    h = prices.std(ddof=1) * len(prices) ** -0.2
+    grid = np.linspace(prices.min(), prices.max(), 200)
+    kernel = np.exp(-0.5 * ((grid[:, None] - prices[None, :]) / h) ** 2).sum(axis=1)
+    curve = kernel / (h * math.sqrt(2 * math.pi)) * (edges[1] - edges[0])
+    found = [got["density"][i] for i in sorted(got["density"])]
+    assert np.allclose([float(x) for x, _ in found], grid) and np.allclose([d for _, d in found], curve)
+    per_category = {}
+    for r in det:
+        if r[5] is not None:
+            per_category.setdefault(r[5], []).append(r[4])
+    most = sorted(per_category.items(), key=lambda kv: (-len(kv[1]), kv[0].encode()))[:10]
+    assert got["top_categories_by_count"] == {i: (c, len(p)) for i, (c, p) in enumerate(most, 1)}
+    means = {c: np.mean(f) for c, p in per_category.items() if (f := [x for x in p if x is not None and math.isfinite(x)])}
+    dearest = sorted(means.items(), key=lambda kv: -kv[1])[:10]
+    found = [v for _, (_, v) in sorted(got["top_categories_by_price"].items())]
+    assert np.allclose([v for v in found if v is not None], [m for _, m in dearest])
+
+
 def test_latest_item_details(spark, base):
     assert_same(jobs.latest_item_details(spark, base), brute.latest_item_details(base))
 

@@ -17,6 +17,7 @@ CASES = [
     (jobs.check_snapshot_key, quality.CHECK_SNAPSHOT_KEY_SQL),
     (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     (jobs.check_foreign_key, quality.CHECK_FOREIGN_KEY_SQL),
+    (jobs.data_quality_report, quality.DATA_QUALITY_REPORT_SQL),
     (jobs.ingest_client, ingest.ingest_sql("client", [f.name for f in schemas.CLIENT])),
     (jobs.ingest_category, ingest.ingest_sql("category", [f.name for f in schemas.CATEGORY])),
     (jobs.ingest_item, ingest.ingest_sql("item", [f.name for f in schemas.ITEM])),
@@ -38,17 +39,6 @@ def test_ingest_partitions_distinct_rows(spark, mid_dir):
     assert bad.where("reason IS NULL").count() == 0
 
 
-def test_quality_report_adds_up(spark, mid_dir):
-    report = {(r[0], r[1]): r[2] for r in jobs.data_quality_report(spark, mid_dir).collect()}
-    assert len(report) == len(quality.REPORT_CHECKS)
-    nulls = jobs.check_not_null(spark, mid_dir).where("table_name = 'item'").agg({"null_rows": "sum"}).first()[0]
-    assert report[("item", "not_null")] == nulls
-    keys = jobs.check_order_key(spark, mid_dir).agg({"rows": "sum"}).first()[0] or 0
-    assert report[("transactions", "key")] == keys
-    fk = jobs.check_foreign_key(spark, mid_dir).agg({"rows": "sum"}).first()[0] or 0
-    assert report[("item", "foreign_key")] == fk
-
-
 def test_each_check_finds_a_planted_violation(spark):
     client = spark.createDataFrame(
         [

@@ -1,11 +1,17 @@
 """Readers of collected text: documents with trailing text, category keys, sketches and category ids."""
 
+import datetime as dt
+import os
+import tempfile
+
 from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
 from marketlens.functions.keys import category_key
 from marketlens.operators.stats import distinct_estimate
+from marketlens.plans import listings, report
 from marketlens.plans.quality import assign_category_ids
+from marketlens.sources.sinks import save_table
 
 
 def test_text_after_a_document_makes_it_broken(spark):
@@ -39,3 +45,41 @@ def test_category_ids_are_never_issued_twice(spark):
     assert first == {"x": 8, "y": 9}
     table = spark.createDataFrame([(7, "known"), (8, "x"), (9, "y")], schema)
     assert new(["z", "x"], table) == {"x": 8, "z": 10}
+
+
+def test_numbers_keep_their_spelling(spark):
+    text = '[{"body": {"a": 80.0, "b": 15999.90, "c": 1e3, "d": "x 7, \\"8\\" [9]", "e": true, "f": null, "g": -0, "a": 2.50}}]'
+    batches = spark.createDataFrame(
+        [(1, dt.datetime(2020, 1, 1), 200, text)], "batch_no bigint, fetched_at timestamp_ntz, status int, payload string"
+    )
+    found = listings.listing_details(batches).first()["scalars"]
+    assert found == {"a": "2.50", "b": "15999.90", "c": "1e3", "d": 'x 7, "8" [9]', "e": "true", "f": None, "g": "-0"}
+
+
+def test_very_long_text_between_numbers(spark):
+    text = '{"a": 1.0, "b": "' + 'word \\" ' * 200_000 + '", "c": 2.0}'
+    quoted = spark.createDataFrame([(text,)], "t string").select(J.quote_numbers("t")).first()[0]
+    assert quoted == text.replace("1.0", '"1.0"').replace("2.0", '"2.0"')
+
+
+def test_clashing_keys_become_columns_of_their_own(spark):
+    # Documents made up for the test: keys that differ in case only, or are named like the job's own columns.
+    body = '{"id": "I1", "Title": "A", "title": "b", "index": 5, "source": "x", "": "none", "price": 80.0}'
+    day = dt.datetime(2020, 1, 1)
+    batches = spark.createDataFrame(
+        [(1, day, 200, f'[{{"body": {body}}}]')],
+        "batch_no bigint, fetched_at timestamp_ntz, status int, payload string",
+    )
+    singles = spark.createDataFrame(
+        [("I1", day, 200, body)], "item_id string, fetched_at timestamp_ntz, status int, payload string"
+    )
+    table = save_table(listings.item_documents_table(singles, batches), "clashing_documents")
+    assert sorted(table.select("source", "source_2", "Title", "title_2", "index", "price").collect()) == [
+        (s, "x", "A", "b", 5, 80.0) for s in ["batch_responses", "item_responses"]
+    ]
+    rows = spark.createDataFrame([(1, 1)], "term_no int, rank int").crossJoin(listings.details_by_id(batches))
+    path = tempfile.mkdtemp(prefix="export-")
+    assert [tuple(r) for r in report.export_details(rows, path).collect()] == [(0, "I1", "b", 80.0, None)]
+    [part] = [p for p in os.listdir(path) if p.endswith(".csv")]
+    with open(os.path.join(path, part)) as f:
+        assert f.read().splitlines() == [",_,Title,id,index,price,source,title", "0,none,A,I1,5,80.0,x,b"]

@@ -9,8 +9,9 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from marketlens import jobs
+from marketlens import jobs, schemas
 from marketlens.plans import listings, sales, snapshots
 from marketlens.sources.tables import read_table
 from marketlens.streaming import queries as S
@@ -83,13 +84,11 @@ def test_stream_seller_daily_sales(spark, src):
         lambda d, o: _one(S.start_seller_daily_sales(S.read_stream(spark, d, "transactions", 1), o)),
     )
     rows = read_table(spark, src, "transactions").distinct()
-    want = rows.groupBy("seller_id", rows.created_at.cast("date").alias("day")).agg(
-        {"*": "count", "quantity": "sum"}
+    want = rows.groupBy("seller_id", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
+        F.sum(F.col("price") * F.col("quantity")).cast("double").alias("revenue"),
     )
-    got = S.read_seller_daily_sales(spark, out)
-    assert got.count() == want.count()
-    expected = sales.daily_sales(read_table(spark, src, "transactions")).agg({"orders": "sum"}).first()[0]
-    assert got.agg({"orders": "sum"}).first()[0] == expected
+    assert_same(S.read_seller_daily_sales(spark, out), want)
 
 
 def test_stream_monthly_category_sales(spark, src):
@@ -139,10 +138,11 @@ def test_stream_item_validation(spark, src):
         src, ["item"], lambda d, o: _one(S.start_item_validation(S.read_stream(spark, d, "item", 1), o))
     )
     items = read_table(spark, src, "item").distinct()
-    good = S.read_validated_items(spark, out)
-    bad = S.read_item_quarantine(spark, out)
-    assert good.count() + bad.count() == items.count()
-    assert bad.where("reason IS NULL").count() == 0
+    missing = " OR ".join(f"{c} IS NULL" for c in items.columns)
+    long = " OR ".join(f"char_length({c}) > {n}" for c, n in schemas.MAX_LENGTH["item"].items())
+    want = items.selectExpr("*", f"CASE WHEN {missing} THEN 'null_value' WHEN {long} THEN 'too_long' END AS reason")
+    assert_same(S.read_validated_items(spark, out), want.where("reason IS NULL").drop("reason"))
+    assert_same(S.read_item_quarantine(spark, out), want.where("reason IS NOT NULL"))
 
 
 def test_compaction_keeps_the_result(spark, src):
