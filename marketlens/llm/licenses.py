@@ -20,8 +20,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 LICENSES = {
     "agpl": ("affero", r"(gnu )?affero general public licen[cs]e( version \d)?"),
     "lgpl": ("lesser", r"(gnu )?lesser general public licen[cs]e( version \d( \d)?)?"),
-    "gpl-2.0": ("version 2", r"(gnu )?general public licen[cs]e version 2"),
-    "gpl-3.0": ("version 3", r"(gnu )?general public licen[cs]e version 3"),
+    "gpl-2.0": ("version 2", r"(?<!lesser |affero )(gnu )?general public licen[cs]e version 2"),
+    "gpl-3.0": ("version 3", r"(?<!lesser |affero )(gnu )?general public licen[cs]e version 3"),
     "gpl-any": ("gnu", r"gnu (general public licen[cs]e|gpl)"),
     "gfdl": ("free documentation", r"(gnu )?free documentation licen[cs]e"),
     "apache-2.0": ("apache", r"apache( software)? licen[cs]e( version)? 2 0"),
