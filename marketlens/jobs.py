@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import __version__
-from marketlens.plans import ingest, listings, quality, report, sales, snapshots
+from marketlens.plans import demand, ingest, listings, quality, report, sales, snapshots
 from marketlens.session import apply_job_conf, shared_dir, stream_root
 from marketlens.streaming import queries as streams
 from marketlens.sources.sinks import publish_view, save_table
@@ -144,6 +144,28 @@ def seller_repeat_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.seller_repeat_buyers(read_table(spark, base_dir, "transactions"))
 
 
+# ---------------------------------------------------------------- demand
+
+
+def listing_sell_through(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per day on offer, by listing, seller and month."""
+    _prepare(spark)
+    return demand.listing_sell_through(read_table(spark, base_dir, "item"), read_table(spark, base_dir, "transactions"))
+
+
+def buyer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many buyers of each first-order month ordered again in later months."""
+    _prepare(spark)
+    return demand.buyer_cohorts(read_table(spark, base_dir, "transactions"))
+
+
+def search_rank_vs_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders in the 30 days after collection by search term and band of ranks."""
+    _prepare(spark)
+    pages, txn = read_table(spark, base_dir, "search_pages"), read_table(spark, base_dir, "transactions")
+    return demand.search_rank_vs_sales(pages, txn)
+
+
 # ---------------------------------------------------------------- listing snapshots
 
 
