@@ -9,7 +9,9 @@ consecutive windows with the same minimiser travel as one piece of text.
    corpus has no equal, so most text ends here.
 3. *Buckets.* Pieces of text with a repeated minimiser go to their bucket, where windows are compared exactly. A bucket
    with very many pieces is split into parts; each part passes on only windows that it has not seen before.
-4. *Across parts.* What the parts of a split bucket have left is compared in a second, much smaller step.
+4. *Across parts.* Each of these windows goes its own way, by a 128-bit name made from all of its text. Only equal windows
+   meet, at most one from each part, so a passage that very many documents share never gathers in one task, nor do the
+   windows at its edges, which differ in every document.
 
 Earlier means: a smaller document id (a null id comes last), or the same row at an earlier place. Rows that share
 an id are told apart by their text; which of them counts as earlier follows from a hash of the text, and identical
@@ -37,6 +39,8 @@ SHARD_BYTES = 1 << 19
 _LAST_ID = (1 << 63) - 1
 _PIECES = "bucket long, part int, parts int, doc long, version long, start int, windows int, piece binary"
 _COLUMNS = [x.split()[0] for x in _PIECES.split(", ")]
+_RUNS = "name long, other_name long, doc long, version long, start int, windows int, found boolean"
+_RUN_COLUMNS = [x.split()[0] for x in _RUNS.split(", ")]
 
 
 @dataclass(frozen=True)
@@ -139,69 +143,93 @@ def _flag_runs(flags: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.nd
     return new, np.append(new[1:], len(flags)), np.searchsorted(firsts, new, "right") - 1
 
 
-def _compare(windows: Windows, rows: pa.Table, last: bool) -> Iterator[pa.RecordBatch]:
-    """Rows of whole buckets in document order; out come runs of windows that also start earlier and, unless this is
-    the last step, what a part of a split bucket sees for the first time."""
-    # Equal pieces of one bucket: all windows of all but the first start earlier.
+def _names(windows: Windows, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Two independent 64-bit hashes of the window that begins at each unit."""
+    names = []
+    for flip in (0x00, 0x55):  # flipped bytes have other random codes
+        flipped = data ^ np.uint8(flip)
+        starts, ends, _ = windows.spans(data, offsets)
+        codes = tx.BYTE_CODES[flipped] if len(starts) == len(data) else tx.span_hashes(flipped, starts, ends)
+        names.append(tx.grams(tx.grams(codes, windows.gram), windows.size - windows.gram + 1).view(np.int64))
+    return names
+
+
+def _found(doc: np.ndarray, version: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Runs of windows that start earlier; their names only spread them evenly."""
+    name = tx.mix(doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64)).view(np.int64)
+    columns = (name, np.zeros(len(doc), np.int64), doc, version, start.astype(np.int32), n.astype(np.int32), np.ones(len(doc), bool))
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], _RUN_COLUMNS)
+
+
+def _compare(windows: Windows, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Rows of whole parts of buckets; out come runs of windows that also start earlier and, one by one,
+    the windows that a part of a split bucket sees for the first time."""
+    # Several parts of one bucket may be here, so documents need their order again.
+    rows = rows.sort_by([(x, "ascending") for x in ("doc", "version", "start")])
+    # Equal pieces: all windows of all but the first start earlier.
     codes = pc.dictionary_encode(rows["piece"].combine_chunks())
     which = codes.indices.to_numpy().astype(np.int64)
-    pieces, first = np.unique(which, return_index=True)
+    first = np.unique(which, return_index=True)[1]
     again = np.ones(len(which), bool)
     again[first] = False
-    column = {x: rows[x].to_numpy() for x in _COLUMNS[:-1]}
-    copies = np.flatnonzero(again)
-    none = pa.nulls(len(copies), pa.binary())
-    yield pa.RecordBatch.from_arrays([pa.array(column[x][copies]) for x in _COLUMNS[:-1]] + [none], _COLUMNS)
+    doc, version, at, counts, parts = (rows[x].to_numpy() for x in ("doc", "version", "start", "windows", "parts"))
+    yield _found(doc[again], version[again], at[again], counts[again])
     data, offsets = tx.flat(codes.dictionary)
-    n = column["windows"][first].astype(np.int64)
     flags = windows.compare(data, offsets, windows.size)
-    firsts = np.append(0, np.cumsum(n))
+    firsts = np.append(0, np.cumsum(counts[first].astype(np.int64)))
     begin, end, piece = _flag_runs(flags, firsts)
-    fresh = ~flags[begin]
-    split = column["parts"][first] > 1
-    keep = ~fresh | (split[piece] & (not last))
-    begin, end, piece, fresh = begin[keep], end[keep], piece[keep], fresh[keep]
-    of, start, length = first[piece], begin - firsts[piece], end - begin
-    text = pa.nulls(len(piece), pa.binary())
-    if fresh.any():
-        starts, ends, units = windows.spans(data, offsets)
-        unit = units[piece] + start
-        cut = tx.slices(data, np.where(fresh, starts[unit], 0), np.where(fresh, ends[unit + length + windows.size - 2], 0))
-        text = pc.if_else(pa.array(fresh), cut.cast(pa.binary()), pa.scalar(None, pa.binary()))
-    changed = {"start": (column["start"][of] + start).astype(np.int32), "windows": length.astype(np.int32)}
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(changed[x] if x in changed else column[x][of]) for x in _COLUMNS[:-1]] + [text], _COLUMNS
-    )
-
-
-def _buckets(windows: Windows, last: bool) -> Callable:
-    """Compares pieces sorted by bucket and then in document order, at least one bucket at a time."""
+    begin, end, piece = (x[flags[begin]] for x in (begin, end, piece))
+    of = first[piece]
+    yield _found(doc[of], version[of], at[of] + begin - firsts[piece], end - begin)
+    fresh = np.flatnonzero(~flags & np.repeat(parts[first] > 1, counts[first]))
+    if not len(fresh):
+        return
+    names, units = _names(windows, data, offsets), windows.spans(data, offsets)[2]
+    for i in range(0, len(fresh), 100_000):
+        own = fresh[i : i + 100_000]
+        piece = np.searchsorted(firsts, own, "right") - 1
+        of, start = first[piece], own - firsts[piece]
+        columns = [x[units[piece] + start] for x in names] + [doc[of], version[of], (at[of] + start).astype(np.int32)]
+        columns += [np.ones(len(own), np.int32), np.zeros(len(own), bool)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], _RUN_COLUMNS)
+
+
+def _buckets(windows: Windows) -> Callable:
+    """Compares pieces sorted by bucket and part and then in document order, at least one part at a time."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        size = 0
+        size, last = 0, None
         for batch in batches:
-            if last:  # found in the step before
-                done = pc.is_null(batch.column("piece"))
-                yield batch.filter(done)
-                batch = batch.filter(pc.invert(done))
-            row = 0
-            while row < len(batch):
+            for row in range(0, len(batch), 2_000):
                 piece = batch.slice(row, 2_000)
-                row += len(piece)
-                buckets = piece.column("bucket").to_numpy()
-                cut = np.flatnonzero(np.append(bool(held) and held[-1].column("bucket")[-1].as_py() != buckets[0], buckets[1:] != buckets[:-1]))
+                keys = np.stack([piece.column(x).to_numpy().astype(np.int64) for x in ("bucket", "part")])
+                before = np.column_stack([keys[:, 0] if last is None else last, keys[:, :-1]])
+                cut, last = np.flatnonzero((keys != before).any(axis=0)), keys[:, -1]
                 if size >= SHARD_BYTES and len(cut):
-                    yield from _compare(windows, pa.Table.from_batches([*held, piece.slice(0, cut[0])]), last)
+                    yield from _compare(windows, pa.Table.from_batches([*held, piece.slice(0, cut[0])]))
                     held, size, piece = [], 0, piece.slice(cut[0])
                 held.append(piece)
                 size += piece.column("piece").nbytes
         if held:
-            yield from _compare(windows, pa.Table.from_batches(held), last)
+            yield from _compare(windows, pa.Table.from_batches(held))
 
     return compare
 
 
+def _across_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by name and then in document order, the runs found before and all but the first of equal windows."""
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        found = batch.column("found").to_numpy(zero_copy_only=False)
+        keys = np.stack([batch.column("name").to_numpy(), batch.column("other_name").to_numpy(), found.astype(np.int64)])
+        again = np.append(last is not None and (keys[:, 0] == last).all(), (keys[:, 1:] == keys[:, :-1]).all(axis=0))
+        last = keys[:, -1]
+        yield batch.filter(pa.array(found | again)).select(["doc", "version", "start", "windows"])
+
+
 def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
     """``docs`` (doc, version, other_version, text and any other columns) with ``repeats``: an array of (version, start,
     windows), the runs of windows that also start earlier, where -1 windows are all of the document; null for none."""
@@ -225,11 +253,11 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
         rest.join(repeated, "doc", "left")
         .mapInArrow(_cut(windows), _PIECES)
         .repartition("bucket", "part")
-        .sortWithinPartitions("bucket", *order)
-        .mapInArrow(_buckets(windows, last=False), _PIECES)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", *order)
-        .mapInArrow(_buckets(windows, last=True), _PIECES)
+        .sortWithinPartitions("bucket", "part", *order)
+        .mapInArrow(_buckets(windows), _RUNS)
+        .repartition("name")
+        .sortWithinPartitions("found", "name", "other_name", *order)
+        .mapInArrow(_across_parts, "doc long, version long, start int, windows int")
     )
     runs = pieces.select("doc", F.struct("version", "start", "windows").alias("run")).union(whole)
     return docs.join(runs.groupBy("doc").agg(F.collect_set("run").alias("repeats")), "doc", "left")

@@ -2,7 +2,7 @@
 
 Consecutive windows that share a minimiser travel as one packed string to its bucket (``marketlens.llm.repeats``).
 There every word gets an exact number, and sorting windows by the numbers of their halves, doubled step by step, gives
-equal windows equal ranks. No hash decides whether two windows are equal.
+equal windows equal ranks. Only between the parts of a very large bucket do 128-bit names decide which windows are equal.
 """
 
 from __future__ import annotations

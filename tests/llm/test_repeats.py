@@ -71,6 +71,26 @@ def test_passages(spark, parts):
         assert (got[i].n_words, got[i].n_removed) == (len(words), sum(gone))
 
 
+def test_a_passage_in_all_documents_gathers_nowhere(spark, monkeypatch):
+    """The windows at its edges differ in every document, and no step compares all of them at once."""
+    monkeypatch.setattr(repeats, "PIECES_PER_PART", 50)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1)
+    rng = random.Random(9)
+    own = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(7))
+    passage = own() + own()
+    docs = _frame(spark, [(i, f"{own()} {passage} {own()}") for i in range(6_000)])
+    too_large = spark.sparkContext.accumulator(0)
+
+    def compare(data, offsets, size):
+        too_large.add(int(len(offsets) > 3_000))
+        return suffix_arrays.merged(data, offsets, size)
+
+    windows = repeats.Windows(40, 8, suffix_arrays._byte_spans, compare)
+    found = repeats.repeated_windows(repeats.keyed(docs, "doc_id", "text"), windows)
+    assert [r.doc_id for r in found.where("repeats is null").collect()] == [0]
+    assert too_large.value == 0
+
+
 @pytest.mark.parametrize("operator", [suffix_arrays.drop_repeated_strings, superkmers.drop_repeated_passages])
 def test_odd_rows(spark, operator):
     """Null and repeated ids, repeated rows, an empty table, and columns named like the operator's own."""
