@@ -270,7 +270,7 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.col(text_col).alias("text"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"),
         F.xxhash64(text_col).alias("version"),
-        F.xxhash64(text_col, F.lit("again")).alias("other_version"),
+        F.xxhash64(F.lit("again"), text_col).alias("other_version"),
     )
 
 

@@ -102,6 +102,16 @@ def test_odd_rows(spark, operator):
     assert operator(frame.where("false")).count() == 0
 
 
+def test_texts_with_one_hash_are_no_copies(spark):
+    """Two different texts, made up so that their first 64-bit hashes are equal."""
+    texts = ["z8HXLzul" + "-" * 24 + "APMizlJt" + "+" * 24, "jhWpJZpB" + "-" * 24 + "pP6TI7Zk" + "+" * 24]
+    docs = repeats.keyed(_frame(spark, list(enumerate(texts))), "doc_id", "text")
+    assert docs.select("version").distinct().count() == 1
+    assert docs.select("other_version").distinct().count() == 2
+    found = suffix_arrays.drop_repeated_strings(_frame(spark, list(enumerate(texts))), size=40)
+    assert {r.doc_id: bytes(r.kept).decode() for r in found.collect()} == dict(enumerate(texts))
+
+
 def frame_lit():
     from pyspark.sql import functions as F
 
