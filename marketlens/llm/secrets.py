@@ -3,9 +3,9 @@
 Besides assignments, access keys and hexadecimal runs, every longer token is tested for randomness. Its characters
 suggest an encoding (hexadecimal, base 32 or base 64); under it three tests ask whether the symbols could be drawn
 independently and evenly: chi-squared for their frequencies, runs above and below the middle, and serial correlation.
-A token that fails any is ordinary text or a counter. For those that pass, the chance that ordinary text of the same
-length would look as evenly mixed gives a p-value, and the Benjamini-Hochberg rule over all tokens of the document keeps
-the expected share of false discoveries below a limit. Short tokens rarely reach it.
+A token that fails any is ordinary text or a counter. For those that pass, the p-value says how seldom ordinary text is
+so much likelier to be random symbols of that encoding than text, and the Benjamini-Hochberg rule over all tokens of the
+document keeps the expected share of false discoveries below a limit. Short tokens rarely reach it.
 """
 
 from __future__ import annotations
@@ -35,21 +35,53 @@ ENCODINGS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )
-#: In ordinary identifiers and words, about so many neighbours change between lower case, upper case, digits and signs.
-CHANGES_IN_TEXT = 0.15
+#: How often a lower-case letter, capital, digit or sign is followed by each of them in ordinary words, names and paths.
+KIND_AFTER = ((0.85, 0.05, 0.05, 0.05), (0.10, 0.80, 0.05, 0.05), (0.07, 0.05, 0.80, 0.08), (0.55, 0.20, 0.20, 0.05))
+#: For each letter from a to z, how rare each letter is after it in English text and program code: halvings of its share.
+#: Six at most, as other languages have other pairs.
+RARITY = (
+    "65446656566343656343666666 36562666436366466556366636 36663664564466266563566666 46651666366666466556466666 "
+    "56445466666353656333666466 36664466266466266355466666 56662665366464566436466666 36661666366666366565666666 "
+    "66556356666442466533666666 56561666666666366666366666 56661666466465666646564666 46652366366466466645466656 "
+    "35662666466656336656566666 36433636566666366643566666 65546566666542646254465666 36662666566466346363566656 "
+    "66666666666666666566166666 36662646466654366444566656 56661665466666556642566666 46663662366666466355466656 "
+    "65663566566343646243666666 16661666466666666666666666 36663663266665466356666666 46264666466666636662666666 "
+    "66664666466655526633665666 56661666366666566666666666 "
+).split()
 #: Level of the randomness tests, and the share of false discoveries.
 LEVEL, FALSE_SHARE = 0.001, 0.001
 KINDS = ("assign", "access", "hex", "random")
 
 
+def _text_model() -> dict[tuple[str, str], float]:
+    """The logarithm of the chance of every symbol after every other in ordinary text."""
+    kinds = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "+/-_")
+    model = {}
+    for i, before in enumerate(kinds):
+        for row, a in enumerate(before):
+            for j, after in enumerate(kinds):
+                shares = [2.0 ** -int(x) for x in RARITY[row]] if i < 2 and j < 2 else [1.0] * len(after)
+                model |= {(a, b): math.log(KIND_AFTER[i][j] * x / sum(shares)) for b, x in zip(after, shares, strict=True)}
+    return model
+
+
+_IN_TEXT = _text_model()
+
+
 def _tail(z: float) -> float:
     """Chance of a standard normal value beyond ``z`` on either side."""
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def _alphabet(token: str) -> str | None:
+    """The narrowest encoding that has all symbols of ``token``."""
+    symbols = set(token)
+    return next((x for x in ENCODINGS if symbols <= set(x)), None)
+
+
 def looks_random(token: str) -> bool:
     """Whether the symbols of ``token`` pass all three tests under its narrowest encoding."""
-    alphabet = next((x for x in ENCODINGS if set(token) <= set(x)), None)
+    alphabet = _alphabet(token)
     if alphabet is None:
         return False
     size, n = len(alphabet), len(token)
@@ -70,13 +102,22 @@ def looks_random(token: str) -> bool:
 
 
 def chance_in_text(token: str) -> float:
-    """The chance that an ordinary token of this length changes its kind of character at least as often."""
-    kinds = [x.islower() + 2 * x.isupper() + 3 * x.isdigit() for x in token]
-    n, changes = len(token) - 1, sum(a != b for a, b in zip(kinds, kinds[1:]))
-    p = CHANGES_IN_TEXT
-    return sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(changes, n + 1)) if n < 500 else _tail(
-        max(0, (changes - n * p) / math.sqrt(n * p * (1 - p)))
-    )
+    """The logarithm of a p-value: at most this share of ordinary tokens is as much likelier under the inferred encoding, with all symbols evenly drawn,
+    than as text: by Markov's inequality, the inverse of that ratio. 0 for a token that fits no encoding."""
+    alphabet = _alphabet(token)
+    if alphabet is None:
+        return 0.0
+    # The first symbol counts as one that follows a sign.
+    as_text = sum(map(_IN_TEXT.__getitem__, zip("_" + token, token)))
+    return min(0.0, as_text + len(token) * math.log(len(alphabet)))
+
+
+def _candidates(text: str) -> dict[tuple[int, int], int]:
+    """Where tokens and their parts start and end, with the start of the token."""
+    found = {}
+    for m in TOKEN.finditer(text):
+        found[m.span()] = m.start()
+    return found
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -88,9 +129,14 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= 18]
     found += [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
-    tokens = sorted((chance_in_text(m[0]), m.start(), m.end()) for m in TOKEN.finditer(text))
-    last = max((i for i, x in enumerate(tokens, 1) if x[0] <= FALSE_SHARE * i / len(tokens)), default=0)
-    found += [(start, 3, end) for _, start, end in tokens[:last] if looks_random(text[start:end])]
+    tokens = sorted((chance_in_text(text[start:end]), start, end, token) for (start, end), token in _candidates(text).items())
+    last = max((i for i, x in enumerate(tokens, 1) if x[0] <= math.log(FALSE_SHARE * i / len(tokens))), default=0)
+    taken: dict[int, list[tuple[int, int]]] = {}
+    for _, start, end, token in tokens[:last]:
+        own = taken.setdefault(token, [])
+        if all(end <= a or b <= start for a, b in own) and looks_random(text[start:end]):
+            own.append((start, end))
+            found.append((start, 3, end))
     return sorted(found)
 
 
