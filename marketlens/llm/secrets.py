@@ -6,6 +6,9 @@ independently and evenly: chi-squared for their frequencies, runs above and belo
 A token that fails any is ordinary text or a counter. For those that pass, the p-value says how seldom ordinary text is
 so much likelier to be random symbols of that encoding than text, and the Benjamini-Hochberg rule over all tokens of the
 document keeps the expected share of false discoveries below a limit. Short tokens rarely reach it.
+
+A key can stand in a path or a name, so a token with signs is also tested in parts: between slashes, between dashes, and
+between any signs. Of parts that overlap, the least likely text is reported.
 """
 
 from __future__ import annotations
@@ -51,6 +54,8 @@ RARITY = (
 #: Level of the randomness tests, and the share of false discoveries.
 LEVEL, FALSE_SHARE = 0.001, 0.001
 KINDS = ("assign", "access", "hex", "random")
+LEAST = 20
+PARTS = tuple(map(re.compile, (r"[^+/]+", r"[^_-]+", r"[^+/_-]+")))
 
 
 def _text_model() -> dict[tuple[str, str], float]:
@@ -117,6 +122,8 @@ def _candidates(text: str) -> dict[tuple[int, int], int]:
     found = {}
     for m in TOKEN.finditer(text):
         found[m.span()] = m.start()
+        if not m[0].isalnum():
+            found |= {x.span(): m.start() for part in PARTS for x in part.finditer(text, *m.span()) if x.end() - x.start() >= LEAST}
     return found
 
 
