@@ -7,6 +7,7 @@ executor never costs more than the stage it was in.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,17 @@ def _others(docs: DataFrame) -> list[str]:
     return [x for x in docs.columns if x not in ("doc_id", "text")]
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, made from id and text, as ids can be null or repeated. Only identical rows share one: should
+    two others do, which a second hash shows, all keys are made anew."""
+    second = F.xxhash64(F.lit("second"), F.col("doc_id").isNull(), "doc_id", "text")
+    for turn in itertools.count():
+        keyed = docs.withColumn("row_key", F.xxhash64(F.lit(turn), F.col("doc_id").isNull(), "doc_id", "text"))
+        clashes = keyed.groupBy("row_key").agg(F.min(second).alias("least"), F.max(second).alias("most")).where("least != most")
+        if clashes.isEmpty():
+            return keyed
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier expects to be poor or toxic."""
     labels = read_table(spark, base_dir, "labels")
@@ -35,12 +47,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates, and one row of those that share an id."""
-    groups = near_duplicates.group_near_duplicates(docs, size=5, percent=80)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    rows = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-    one = rows.groupBy("doc_id").agg(F.min(F.struct("text", *_others(docs))).alias("row"))
-    return one.select("doc_id", "row.*").select(*docs.columns)
+    """Keep the first document of every group of near-duplicates, that of the smallest id; a null id comes last."""
+    docs = _with_row_key(docs)
+    groups = near_duplicates.group_near_duplicates(docs, id_col="row_key", size=5, percent=80).distinct()
+    ids = docs.groupBy("row_key").agg(F.first("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "row_key")
+    first = groups.join(ids, F.col("doc_id") == F.col("row_key")).groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
+    rows = docs.join(first.select("row_key"), "row_key", "left_semi")
+    # Of identical rows, one stays.
+    return rows.groupBy("row_key").agg(F.min(F.struct(*(x for x in docs.columns if x != "row_key"))).alias("row")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -51,10 +66,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights; ``copy`` counts from 1."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = copies.where("copies > 0").withColumnRenamed("doc_id", "taken")
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken")))
-    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    keyed = _with_row_key(docs)
+    copies = mixing.mix_sources(keyed, id_col="row_key").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    taken = copies.where("copies > 0").withColumnRenamed("doc_id", "row_key")
+    return keyed.join(taken, "row_key").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
 
 
 STAGES = [

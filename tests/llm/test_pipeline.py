@@ -21,3 +21,17 @@ def test_stages(spark, small_dir):
         seen = left
     mixed = corpus_pipeline.mix(spark, docs, small_dir).collect()
     assert mixed and {r.doc_id for r in mixed} <= set(seen) and {r.copy for r in mixed} <= {1, 2}
+
+
+def test_documents_without_an_id_of_their_own(spark):
+    """Different texts stay when their ids are null or repeated; copies go, whatever their ids."""
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(8)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (5, texts[3]), (5, texts[4]), (7, texts[4]), (3, texts[2]), (9, texts[5])]
+    docs = spark.createDataFrame([(*x, "web", len(x[1])) for x in rows], "doc_id long, text string, source string, n_chars long").checkpoint()
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert left.columns == docs.columns
+    want = {(None, texts[0]), (None, texts[1]), (3, texts[2]), (5, texts[3]), (5, texts[4]), (9, texts[5])}
+    found = [(r.doc_id, r.text) for r in left.collect()]
+    assert len(found) == len(want) and set(found) == want
+    mixed = corpus_pipeline.mix(spark, left.checkpoint(), "").collect()
+    assert len(mixed) == 9  # one and a half times six documents of one length
