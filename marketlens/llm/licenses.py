@@ -2,7 +2,7 @@
 
 A text is first reduced to its words in lower case, one space apart, and only if it has a keyword at all. Each rule is a
 regular expression with a keyword of its own, which is looked for before the expression runs. Rules have priorities: a
-full notice says more than the bare name of a license. A detection inside another one of higher priority is dropped,
+sentence of a license text says more than the bare name of a license. What one rule has found, later ones do not see,
 so that "gnu lesser general public license" is not reported as the general one too.
 """
 
@@ -16,59 +16,123 @@ from pyspark.sql import functions as F
 #: Phrases that are always reported, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: label: (keyword, expression for the name). Texts are words in lower case with single spaces.
-LICENSES = {
-    "agpl": ("affero", r"(gnu )?affero general public licen[cs]e( version \d)?"),
-    "lgpl": ("lesser", r"(gnu )?lesser general public licen[cs]e( version \d( \d)?)?"),
-    "gpl-2.0": ("version 2", r"(?<!lesser |affero )(gnu )?general public licen[cs]e version 2"),
-    "gpl-3.0": ("version 3", r"(?<!lesser |affero )(gnu )?general public licen[cs]e version 3"),
-    "gpl-any": ("gnu", r"gnu (general public licen[cs]e|gpl)"),
-    "gfdl": ("free documentation", r"(gnu )?free documentation licen[cs]e"),
-    "apache-2.0": ("apache", r"apache( software)? licen[cs]e( version)? 2 0"),
-    "apache": ("apache", r"apache( software)? licen[cs]e"),
-    "mit": ("mit", r"(mit|expat|x11) licen[cs]e"),
-    "bsd-2-clause": ("bsd", r"(bsd 2 clause|simplified bsd|freebsd)( licen[cs]e)?"),
-    "bsd-3-clause": ("bsd", r"(bsd 3 clause|new bsd|revised bsd|modified bsd)( licen[cs]e)?"),
-    "bsd": ("bsd", r"bsd( style)? licen[cs]e"),
-    "isc": ("isc", r"isc licen[cs]e"),
-    "mpl-2.0": ("mozilla", r"mozilla public licen[cs]e( version| v)? 2( 0)?"),
-    "mpl": ("mozilla", r"mozilla public licen[cs]e"),
-    "epl": ("eclipse", r"eclipse public licen[cs]e"),
-    "cddl": ("common development", r"common development and distribution licen[cs]e"),
-    "eupl": ("european union", r"european union public licen[cs]e"),
-    "artistic": ("artistic", r"artistic licen[cs]e( 2 0)?"),
-    "zlib": ("zlib", r"zlib( libpng)? licen[cs]e"),
-    "boost": ("boost", r"boost software licen[cs]e"),
-    "unlicense": ("unlicense", r"(the )?unlicense"),
-    "wtfpl": ("wtfpl", r"wtfpl"),
-    "ofl": ("open font", r"(sil )?open font licen[cs]e"),
-    "odbl": ("open database", r"open (data commons )?(open )?database licen[cs]e"),
-    "cc0": ("cc0", r"(creative commons )?cc0( 1 0)?( universal)?"),
-    "cc-by-nc-nd": ("nc nd", r"cc by nc nd( \d 0)?"),
-    "cc-by-nc-sa": ("nc sa", r"cc by nc sa( \d 0)?"),
-    "cc-by-nc": ("by nc", r"cc by nc( \d 0)?"),
-    "cc-by-nd": ("by nd", r"cc by nd( \d 0)?"),
-    "cc-by-sa": ("by sa", r"cc by sa( \d 0)?"),
-    "cc-attribution-sa": ("share", r"creative commons attribution share ?alike( \d 0)?"),
-    "cc-attribution-nc": ("non", r"creative commons attribution non ?commercial( \d 0)?"),
-    "cc-attribution": ("creative commons", r"creative commons attribution( \d 0)?"),
-    "public-domain": ("public domain", r"(in|into|to) the public domain"),
-    "proprietary": ("proprietary", r"(proprietary and confidential|confidential and proprietary)"),
-}
-
-#: How texts speak of a license, from the most to the least telling: (words before, words after, weight).
+#: Telling sentences of license texts, which need not name themselves: label, keyword, expression.
+SENTENCES = r"""
+mit-0 | without restriction | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so the software is provided
+mit | free of charge | permission is hereby granted free of charge( to any person obtaining a copy)?
+mit | above copyright notice | the above copyright notice and this permission notice shall be included in all copies
+isc | with or without fee | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+bsd-3-clause | endorse or promote | neither the names? of .{1,120}? may be used to endorse or promote products
+bsd-4-clause | advertising materials | all advertising materials mentioning features or use of this software must display
+bsd | source and binary | redistributions? and use in source and binary forms( with or without modification)?
+bsd | binary form must | redistributions in binary form must reproduce the above copyright notice
+apache-2.0 | in compliance with | you may not use this file except in compliance with the licen[cs]e
+apache-2.0 | grant of copyright | subject to the terms and conditions of this licen[cs]e each contributor hereby grants to you a perpetual worldwide
+gpl-any | redistribute it | (this program|it) is free software you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e
+lgpl | redistribute it | (this library|it) is free software you can redistribute it and or modify it under the terms of the gnu (lesser|library) general public licen[cs]e
+agpl | redistribute it | (this program|it) is free software you can redistribute it and or modify it under the terms of the gnu affero general public licen[cs]e
+agpl | remotely through | interacting with it remotely through a computer network
+gfdl | invariant sections | with no invariant sections( no front cover texts)?
+mpl-2.0 | source code form | this source code form is subject to the terms of the mozilla public licen[cs]e v 2 0
+zlib | origin of this software | the origin of this software must not be misrepresented
+zlib | express or implied | this software is provided as is without any express or implied warranty in no event will the authors be held liable
+boost | machine executable | machine executable object code generated by a source language processor
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+wtfpl | what the fuck | (do what the fuck you want to( public licen[cs]e)?|you just do what the fuck you want to)
+ofl | reserved font | reserved font names?
+cc0 | dedicated the work | has dedicated the work to the public domain
+cc0 | waived all copyright | waived all copyright and related or neighboring rights
+artistic | standard version | you may make and give away verbatim copies of the source form of the standard version
+beerware | buy me a beer | you can buy me a beer in return
+public-domain | no rights reserved | no rights reserved
+proprietary | strictly prohibited | unauthorized copying of this file via any medium is strictly prohibited
+proprietary | trade secret | contains (confidential and proprietary information|trade secrets) of
+"""
+#: Full names, and identifiers and abbreviations that mean nothing else; the more exact ones first.
+NAMES = r"""
+agpl | affero | (gnu )?affero general public licen[cs]e( (version |v )?\d( 0)?)?
+agpl | agpl | (gnu )?agpl( ?v ?\d| \d)?( 0)?( only| or later)?
+lgpl | lesser | (gnu )?lesser general public licen[cs]e( (version |v )?\d( \d)?)?
+lgpl | library general | (gnu )?library general public licen[cs]e( version \d( \d)?)?
+lgpl | lgpl | (gnu )?lgpl( ?v ?\d| \d)?( \d)?( only| or later)?
+gpl-2.0 | general public | (gnu )?general public licen[cs]e (version |v ?)?2( 0)?
+gpl-3.0 | general public | (gnu )?general public licen[cs]e (version |v ?)?3( 0)?
+gpl-2.0 | gpl | (gnu )?gpl ?(version |v ?)?2( 0)?( only| or later)?
+gpl-3.0 | gpl | (gnu )?gpl ?(version |v ?)?3( 0)?( only| or later)?
+gpl-any | gnu | gnu (general public licen[cs]e|gpl)
+gpl-any | gpl | gpl( licen[cs]ed?)?
+gfdl | free documentation | (gnu )?free documentation licen[cs]e
+gfdl | gfdl | gfdl( 1 \d)?( only| or later)?
+apache-2.0 | apache | apache( software)?( licen[cs]e)?( version| v)? ?2 0
+apache-2.0 | apache | apache( software)? licen[cs]e( version| v)? ?2
+apache-1.1 | apache | apache( software)?( licen[cs]e)?( version)? 1 1
+apache | apache | apache( software)? licen[cs]e
+mit-0 | mit 0 | mit 0
+mit | licen | (mit|expat|x11)( x11)? licen[cs]ed?
+bsd-2-clause | bsd | (bsd 2 clause|2 clause bsd|simplified bsd|freebsd licen[cs]e)( licen[cs]e)?
+bsd-3-clause | bsd | (bsd 3 clause|3 clause bsd|new bsd|revised bsd|modified bsd)( licen[cs]e)?
+bsd-4-clause | bsd | (bsd 4 clause|4 clause bsd|original bsd)( licen[cs]e)?
+0bsd | bsd | (0bsd|zero clause bsd|bsd zero clause)( licen[cs]e)?
+bsd | bsd | bsd( style)? licen[cs]ed?
+isc | isc | isc licen[cs]ed?
+mpl-2.0 | mozilla | mozilla public licen[cs]e( version| v)? ?2( 0)?
+mpl-2.0 | mpl | mpl ?(v ?)?2( 0)?
+mpl-1.1 | mpl | mpl 1 1
+mpl | mozilla | mozilla public licen[cs]e
+epl | eclipse | eclipse public licen[cs]e( (version |v )?\d( 0)?)?
+epl | epl | epl \d 0
+cddl | common development | common development and distribution licen[cs]e
+cddl | cddl | cddl( 1 \d)?
+eupl | european union | european union public licen[cs]e
+eupl | eupl | eupl( 1 \d)?
+artistic | artistic | artistic( licen[cs]e( 2 0)?| 2 0)
+zlib | zlib | zlib( libpng)? licen[cs]e
+boost | boost | boost software licen[cs]e
+boost | bsl 1 0 | bsl 1 0
+ms-pl | microsoft | microsoft public licen[cs]e
+ms-rl | microsoft | microsoft reciprocal licen[cs]e
+python | python | (python software foundation|psf) licen[cs]e
+php | php | php licen[cs]e
+postgresql | postgresql | postgresql licen[cs]e
+openssl | openssl | openssl licen[cs]e
+ncsa | ncsa | (university of illinois )?ncsa (open source )?licen[cs]e
+unlicense | unlicense | (the )?unlicense
+wtfpl | wtfpl | wtfpl
+ofl | open font | (sil )?open font licen[cs]e
+ofl | ofl 1 | ofl 1 \d
+odbl | database | open (data commons )?(open )?database licen[cs]e
+odbl | odbl | odbl( 1 0)?
+cc0 | cc0 | (creative commons )?cc0( 1 0)?( universal)?
+cc-by-nc-nd | nc nd | cc by nc nd( \d \d)?
+cc-by-nc-sa | nc sa | cc by nc sa( \d \d)?
+cc-by-nc | by nc | cc by nc( \d \d)?
+cc-by-nd | by nd | cc by nd( \d \d)?
+cc-by-sa | by sa | cc by sa( \d \d)?
+cc-attribution-nc-sa | commons | creative commons attribution non ?commercial share ?alike( \d \d)?
+cc-attribution-nc-nd | commons | creative commons attribution non ?commercial no ?deriv(ative|atives|s)( \d \d)?
+cc-attribution-sa | commons | creative commons attribution share ?alike( \d \d)?
+cc-attribution-nc | commons | creative commons attribution non ?commercial( \d \d)?
+cc-attribution-nd | commons | creative commons attribution no ?deriv(ative|atives|s)( \d \d)?
+cc-attribution | commons | creative commons attribution( \d \d)?
+public-domain | public domain | (in|into|to) the public domain
+proprietary | proprietary | (proprietary and confidential|confidential and proprietary)
+"""
+#: Identifiers that are also ordinary words: they count after "license", or next to another license.
+IDENTIFIERS = {x: x for x in ("mit", "isc", "zlib", "ncsa", "php", "postgresql", "openssl", "x11", "beerware")} | {"ms-pl": "ms pl", "ms-rl": "ms rl", "python": "psf 2 0"}
+#: How texts speak of a license, which stands as # here, from the most telling.
 FORMS = (
-    (r"spdx licen[cs]e identifier ", r"", 1.0),
-    (r"(is |are )?(released|distributed|available|published|provided) under (the )?(terms of )?(the )?", r"", 0.95),
-    (r"licen[cs]ed under (the )?(terms of )?(the )?", r"", 0.95),
-    (r"(subject to|under) the (terms|conditions)( and conditions)? of (the )?", r"", 0.9),
-    (r"permission is granted to .{0,80}? under (the )?(terms of )?(the )?", r"", 0.9),
-    (r"(a |the )?copy of (the )?", r"", 0.85),
-    (r"", r" (for more details|applies|as published by)", 0.8),
-    (r"", r"", 0.6),
+    (r" spdx licen[cs]e identifier #", 1.0),
+    (r" (licen[cs]ed|released|distributed|available|published|provided) under (the )?(terms of )?(the )?#", 0.95),
+    (r" under the (terms|conditions)( and conditions)? of (the )?#", 0.9),
+    (r" copy of (the )?#", 0.85),
+    (r"# (for more details|applies|as published by)", 0.8),
 )
 #: Any text with a license has one of these.
-KEYWORDS = "licen|reserved|cc|public domain|proprietary|wtfpl|gnu|bsd"
+KEYWORDS = (
+    "licen|reserved|cc|domain|proprietary|wtfpl|gnu|bsd|gpl|gfdl|apache|mpl|epl|cddl|eupl|artistic|bsl|ofl|odbl|commons|hereby|"
+    "permission|redistribut|advertising|remotely|invariant|misrepresented|implied|executable|unencumbered|fuck|font|waived|"
+    "dedicated|verbatim|beer|prohibited|confidential|secrets|endorse|mit.0"
+)
 
 
 @dataclass(frozen=True)
@@ -80,36 +144,29 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """Every license in every form; a rule's place is its priority, the first being the highest."""
-    return [
-        Rule(label, keyword, f"(?<= ){before}{name}{after}(?= )", weight)
-        for before, after, weight in FORMS
-        for label, (keyword, name) in LICENSES.items()
-    ]
+    """All rules in the order of their priority, the first being the highest."""
+    rules = []
+    for table, weight in ((SENTENCES, 0.9), (NAMES, 0.6)):
+        for line in table.strip().splitlines():
+            label, keyword, pattern = line.split(" | ")
+            rules.append(Rule(label, keyword, f"(?<= )(?:{pattern})(?= )", weight))
+    near = "(?<= licen[cs]e | identifier |# or |# and )"
+    return rules + [Rule(label, f" {x} ", f"{near}{x}(?= )|(?<= ){x}(?= (?:or|and) #)", 0.6) for label, x in IDENTIFIERS.items()]
 
 
 def _detections(words: Column, rules: list[Rule]) -> Column:
-    """(start, end, priority, label, weight) of the first place of every rule in padded words."""
-    known = F.array(*(F.struct(F.lit(i).alias("priority"), *(F.lit(getattr(x, k)).alias(k) for k in ("label", "keyword", "pattern", "weight"))) for i, x in enumerate(rules)))
+    """(words, labels, weight) after all rules had their turn. Every place that a rule finds becomes a # in ``words``, so less
+    telling rules do not see it, but do see all other places."""
+    known = F.array(*(F.struct(*(F.lit(getattr(x, k)).alias(k) for k in ("label", "keyword", "pattern", "weight"))) for x in rules))
     near = F.filter(known, lambda r: words.contains(r["keyword"]))
-    found = F.transform(
-        near,
-        lambda r: F.struct(
-            F.regexp_instr(words, r["pattern"]).alias("start"),
-            F.length(F.regexp_substr(words, r["pattern"])).alias("length"),
-            *(r[k].alias(k) for k in ("priority", "label", "weight")),
-        ),
-    )
-    return F.filter(found, lambda d: d["start"] > 0)
+    state = lambda text, labels, weight: F.struct(text.alias("words"), labels.alias("labels"), weight.alias("weight"))
 
+    def turn(before: Column, rule: Column) -> Column:
+        left = F.array(F.regexp_replace(before["words"], rule["pattern"], F.lit("#")))
+        hit = lambda x: state(x, F.array_append(before["labels"], rule["label"]), F.greatest(before["weight"], rule["weight"]))
+        return F.transform(left, lambda x: F.when(x == before["words"], before).otherwise(hit(x)))[0]
 
-def _uncontained(found: Column) -> Column:
-    """Drops what lies inside a detection of higher priority."""
-    inside = lambda d: F.exists(
-        found,
-        lambda o: (o["priority"] < d["priority"]) & (o["start"] <= d["start"]) & (o["start"] + o["length"] >= d["start"] + d["length"]),
-    )
-    return F.filter(found, lambda d: ~inside(d))
+    return F.aggregate(near, state(words, F.array().cast("array<string>"), F.lit(0.0)), turn)
 
 
 def scan_for_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,9 +204,9 @@ def scan_for_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.when(F.col("words").isNotNull(), labels).otherwise(F.array().cast("array<string>")).alias("own"),
         F.when(F.col("words").isNotNull(), _detections(F.col("words"), rules)).alias("found"),
     )
-    rows = rows.withColumn("found", _uncontained(F.col("found")))
-    named = F.coalesce(F.transform("found", lambda d: d["label"]), F.array().cast("array<string>"))
-    weights = F.concat(F.coalesce(F.transform("found", lambda d: d["weight"]), F.array().cast("array<double>")), F.when(F.size("own") > 0, F.array(F.lit(0.5))).otherwise(F.array(F.lit(0.0))))
+    named = F.coalesce(F.col("found.labels"), F.array().cast("array<string>"))
+    forms = [F.when(F.col("found.words").rlike(x), weight) for x, weight in FORMS]
+    own = F.when(F.size("own") > 0, 0.5).otherwise(0.0)
     return rows.select(
         "doc_id",
         "n_words",
@@ -158,5 +215,5 @@ def scan_for_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "last_word",
         F.sort_array(F.array_distinct("own")).alias("phrase_labels"),
         F.sort_array(F.array_distinct(F.concat("own", named))).alias("labels"),
-        F.array_max(weights).alias("score"),
+        F.greatest(own, "found.weight", *forms).alias("score"),
     )
