@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (
     decontamination,
+    languages,
     licenses,
     lines,
     mixing,
@@ -127,3 +128,11 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the passages of 20 words that an earlier document or place already has."""
     found = superkmers.drop_repeated_passages(read_table(spark, base_dir, "documents"), size=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, by the profiles of those two thirds of the labelled documents that are not held out."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = languages.identify_languages(docs, languages.learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
