@@ -18,6 +18,7 @@ from marketlens.llm import (
     lines,
     mixing,
     near_duplicates,
+    periodic,
     pivots,
     quality,
     secrets,
@@ -136,3 +137,20 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     found = languages.identify_languages(docs, languages.learn_profiles(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """The phrases that ``docs`` repeat end to end: the longest such stretch, and digests of all and of the text without."""
+    found = periodic.find_periodic_runs(docs, least=12)
+    longest = F.array_min(F.transform("runs", lambda x: F.struct(-x["length"], x["start"], x["period"])))
+    longest = F.struct(longest["start"].alias("start"), (-longest["col1"]).alias("length"), longest["period"].alias("period"))
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.floor(F.expr("1000 * longest.length / longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -138,3 +138,14 @@ def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(
         pa.large_binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[ranges(starts, lengths)])]
     )
+
+
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kept: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """A text for every row: those of its words that ``kept`` lists, joined by one space."""
+    # Every kept word with the byte after it, which becomes the space between words.
+    lengths = ends[kept] - starts[kept] + 1
+    joined = np.append(data, np.uint8(32))[ranges(starts[kept], lengths)]
+    after = np.cumsum(lengths)
+    joined[after - 1] = 32
+    bounds = np.append(0, after)[np.searchsorted(kept, firsts)]
+    return slices(joined, bounds[:-1], np.maximum(bounds[1:] - 1, bounds[:-1])).cast(pa.binary()).cast(pa.string())
