@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import __version__
-from marketlens.plans import demand, ingest, listings, quality, report, sales, snapshots
+from marketlens.plans import accounts, demand, history, ingest, listings, quality, report, sales, snapshots
 from marketlens.session import apply_job_conf, shared_dir, stream_root
 from marketlens.streaming import queries as streams
 from marketlens.sources.sinks import publish_view, save_table
@@ -477,6 +477,58 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return save_table(report_df, "data_quality_report")
 
 
+def linked_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of client accounts that share an email address or phone number, directly or through others."""
+    _prepare(spark)
+    return accounts.linked_clients(read_table(spark, base_dir, "client"))
+
+
+def self_dealing_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders between one account and itself or an account linked to it."""
+    _prepare(spark)
+    shared_dir(spark)
+    return accounts.self_dealing_orders(read_table(spark, base_dir, "transactions"), read_table(spark, base_dir, "client"))
+
+
+def also_bought(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every listing, the other listings that most of its buyers also bought."""
+    _prepare(spark)
+    return demand.also_bought(read_table(spark, base_dir, "transactions"), TOP_K)
+
+
+# ---------------------------------------------------------------- listings over time
+
+# Days compared on each side of a price change, and days searched for a lower price before a cut.
+EFFECT_DAYS = 7
+DISCOUNT_DAYS = 30
+
+
+def listing_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a listing's price and state stayed the same."""
+    _prepare(spark)
+    return history.listing_history(read_table(spark, base_dir, "item"))
+
+
+def price_change_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders in the week before and the week after every price change."""
+    _prepare(spark)
+    return history.price_change_effect(read_table(spark, base_dir, "item"), read_table(spark, base_dir, "transactions"), EFFECT_DAYS)
+
+
+def sale_price_vs_last_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order next to the price last seen for its listing before the sale."""
+    _prepare(spark)
+    return history.sale_price_vs_last_snapshot(read_table(spark, base_dir, "transactions"), read_table(spark, base_dir, "item"))
+
+
+def discount_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price cuts next to the lowest price of the month before."""
+    _prepare(spark)
+    return history.discount_check(read_table(spark, base_dir, "item"), DISCOUNT_DAYS)
+
+
+# ---------------------------------------------------------------- category registration
+
 # Category names the scheduled run registers; one is already known and one repeats.
 NEW_CATEGORY_NAMES = [
     "Hogar > Robots de limpieza",

@@ -1,4 +1,4 @@
-"""Demand reports: how offers turn into orders, and whether buyers come back."""
+"""Demand reports: how offers turn into orders, whether buyers come back, and what they buy together."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import json as J
 from marketlens.functions.dates import day_of, year_month
+from marketlens.operators.cooccurrence import most_common_partners
 from marketlens.operators.dedup import spread
 from marketlens.plans.listings import counted_pages, page_results
 
@@ -101,3 +102,22 @@ def search_rank_vs_sales(search_pages: DataFrame, transactions: DataFrame, days:
     sold = orders.select(*unit, "order_id").distinct().groupBy(*unit).agg(F.count("order_id").alias("orders"))
     sizes = listed.groupBy(*unit).agg(F.count(F.lit(1)).alias("listings"))
     return sizes.join(sold, unit, "left").select(*unit, "listings", F.coalesce("orders", F.lit(0)).alias("orders"))
+
+
+def also_bought(transactions: DataFrame, k: int = 10) -> DataFrame:
+    """For every listing, the ``k`` other listings with the most buyers in common; ties go to the smaller item_id."""
+    found = most_common_partners(transactions, "item_id", "buyer_id", k)
+    return found.select(
+        F.col("item").alias("item_id"), "rank", F.col("other").alias("other_item_id"), F.col("common").alias("common_buyers")
+    )
+
+
+ALSO_BOUGHT_SQL = """
+WITH b AS (SELECT DISTINCT item_id, buyer_id FROM transactions),
+p AS (
+  SELECT x.item_id, y.item_id AS other_item_id, count(*) AS common_buyers
+  FROM b x JOIN b y ON x.buyer_id = y.buyer_id AND x.item_id <> y.item_id GROUP BY ALL),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY common_buyers DESC, other_item_id) AS INTEGER) AS rank FROM p)
+SELECT item_id, rank, other_item_id, common_buyers FROM r WHERE rank <= {k}
+"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from marketlens import jobs
+from marketlens.operators.cooccurrence import most_common_partners
 from marketlens.plans import demand
 from tests import brute
 from tests.compare import assert_matches_sql, assert_same
@@ -39,3 +41,23 @@ def test_search_rank_vs_sales(spark, oracle_case):
         orders |= {o for o, at in sales.get(i, []) if o and at and dt.timedelta(0) < at - seen <= dt.timedelta(days=30)}
     want = [(*k, len(listings), len(orders)) for k, (listings, orders) in bands.items()]
     assert_same(jobs.search_rank_vs_sales(spark, base), want)
+
+
+def test_also_bought_matches_sql(spark, oracle_case):
+    base, con = oracle_case
+    assert_matches_sql(jobs.also_bought(spark, base), con, demand.ALSO_BOUGHT_SQL.format(k=jobs.TOP_K))
+
+
+@pytest.mark.parametrize("wide", [1, 4, 30, 1_000])
+def test_partners_in_huge_baskets(spark, wide):
+    """Whichever baskets count as wide, the partners are the same; two baskets hold nearly everything."""
+    rng = random.Random(wide)
+    items = [f"i{x:02}" for x in range(60)]
+    baskets = {b: set(rng.sample(items, rng.randrange(1, 7))) for b in range(40)} | {100: set(items), 101: set(items[5:]), 102: set(items[:35])}
+    rows = [(i, b) for b, own in baskets.items() for i in own] * 2 + [(None, 1), ("i00", None)]
+    found = most_common_partners(spark.createDataFrame(rows, "item string, basket int"), "item", "basket", k=5, wide=wide)
+    want = set()
+    for a in items:
+        common = sorted((-n, b) for b in items if b != a and (n := sum(a in x and b in x for x in baskets.values())))
+        want |= {(a, rank, b, -n) for rank, (n, b) in enumerate(common[:5], 1)}
+    assert {tuple(r) for r in found.collect()} == want
