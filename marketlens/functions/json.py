@@ -33,10 +33,12 @@ def parse(payload: Column | str) -> Column:
     """Parse JSON text into a variant; null for null or broken text, which includes text after the document.
 
     Spark's parsers stop at the end of the first document. Read as the first of two array elements, a document with
-    anything behind it no longer gives exactly two.
+    anything behind it no longer gives exactly two that end with the mark, a checksum that the text itself cannot hold.
     """
-    pair = F.from_json(F.concat(F.lit("["), _c(payload), F.lit(',"~end~"]')), "array<variant>", _STRICT)
-    return F.get(F.filter(F.array(pair), lambda x: F.size(x) == 2), F.lit(0))[0]
+    mark = F.xxhash64(_c(payload)).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), _c(payload), F.lit(',"'), mark, F.lit('"]')), "array<variant>", _STRICT)
+    ends_well = lambda x: (F.size(x) == 2) & F.try_variant_get(F.get(x, F.lit(1)), "$", "string").eqNullSafe(mark)
+    return F.get(F.filter(F.array(pair), ends_well), F.lit(0))[0]
 
 
 # The next number outside strings: everything up to it (other characters and whole strings), then the number itself.
@@ -107,6 +109,19 @@ def as_bigint(v: Column | str) -> Column:
     return F.when(kind(x).rlike(_INTEGER_TYPES), F.try_variant_get(x, "$", "bigint"))
 
 
+def as_decimal(v: Column | str, target: str) -> Column:
+    """A JSON number as the decimal type ``target``, halves rounded away from zero; null for any other type and for numbers
+    too large for it."""
+    x = _c(v)
+    return F.when(kind(x).rlike(_NUMBER_TYPES), F.try_variant_get(x, "$", target))
+
+
+def integer_digits(v: Column | str) -> Column:
+    """A JSON integer of up to 38 digits as text; null for fractions and other types."""
+    x = _c(v)
+    return F.when(kind(x).rlike(_INTEGER_TYPES), F.variant_get(x, "$", "string"))
+
+
 def text_field(v: Column | str, key: str) -> Column:
     return as_text(field(v, key))
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import __version__
-from marketlens.plans import accounts, demand, history, ingest, listings, quality, report, sales, snapshots
+from marketlens.plans import accounts, demand, forecast, history, ingest, listings, quality, recollect, report, sales, snapshots
 from marketlens.session import apply_job_conf, shared_dir, stream_root
 from marketlens.streaming import queries as streams
-from marketlens.sources.sinks import publish_view, save_table
+from marketlens.sources.sinks import publish_view, refresh_partitions, save_table
 from marketlens.sources.tables import read_table
 
 # Scheduled parameters of the business reports. The sales period is one month; birthdays are those on AS_OF.
@@ -80,6 +80,19 @@ def monthly_sales_all_categories(spark: SparkSession, base_dir: str) -> DataFram
     return sales.monthly_sales_all_categories(txn, client)
 
 
+def refresh_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the saved table of monthly sales up to date, rewriting only the months that changed."""
+    _prepare(spark)
+    shared_dir(spark)
+    txn, client = read_table(spark, base_dir, "transactions"), read_table(spark, base_dir, "client")
+    # Written once: compared with the saved months first, then saved where they differ.
+    now = sales.monthly_sales_all_categories(txn, client).checkpoint()
+    changed = []
+    if spark.catalog.tableExists("monthly_sales"):
+        changed = [r.year_month for r in sales.changed_months(spark.table("monthly_sales"), now).collect()]
+    return refresh_partitions(now, "monthly_sales", "year_month", changed)
+
+
 def category_monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units, revenue, orders and active sellers per category and month."""
     _prepare(spark)
@@ -496,6 +509,34 @@ def also_bought(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.also_bought(read_table(spark, base_dir, "transactions"), TOP_K)
 
 
+# Months forecast besides the coming one, to compare with what happened.
+FORECAST_MONTHS = 6
+
+
+def category_order_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per category for the coming month, and for the last months next to the real numbers."""
+    _prepare(spark)
+    txn, category = read_table(spark, base_dir, "transactions"), read_table(spark, base_dir, "category")
+    return forecast.category_order_forecast(txn, category, FORECAST_MONTHS)
+
+
+# ---------------------------------------------------------------- from responses to tables, and back to requests
+
+
+def snapshots_from_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load collected item documents into the declared item table; bad snapshots go to item_quarantine."""
+    _prepare(spark)
+    found = recollect.snapshots_from_responses(read_table(spark, base_dir, "item_responses"), read_table(spark, base_dir, "batch_responses"))
+    return ingest.ingest(found, "item")
+
+
+def recollection_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search pages and listing details to request in the next collection run."""
+    _prepare(spark)
+    terms, pages, batches = (read_table(spark, base_dir, x) for x in ("terms", "search_pages", "batch_responses"))
+    return recollect.recollection_requests(terms, pages, batches, LISTING_CAP)
+
+
 # ---------------------------------------------------------------- listings over time
 
 # Days compared on each side of a price change, and days searched for a lower price before a cut.

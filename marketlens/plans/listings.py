@@ -107,7 +107,7 @@ def accepted_page_results(
     )
 
 
-def _pages_of(terms: DataFrame, search_pages: DataFrame) -> DataFrame:
+def pages_of(terms: DataFrame, search_pages: DataFrame) -> DataFrame:
     """The pages of the given terms. A semi-join ignores repeated terms, so they need no de-duplication; the pages are
     spread before it, while they are a plain scan whose splits are known without running anything."""
     return spread(search_pages, "term", "page_offset").join(terms.select("term"), "term", "left_semi")
@@ -121,7 +121,7 @@ def search_listings(
     Pages are matched to terms by exact text. Each terms row gets its own copy of its term's rows, so a repeated
     term repeats them. ``rank`` counts from 1 per terms row and ``pos`` is the index in the page's array.
     """
-    pages = _pages_of(terms, search_pages)
+    pages = pages_of(terms, search_pages)
     accepted = accepted_page_results(pages, cap, page_size)
     rows = accepted.select("term", "page_offset", F.posexplode("results").alias("pos", "r"))
     w = Window.partitionBy("term").orderBy("page_offset", "pos")
@@ -141,7 +141,7 @@ def result_counts(
     terms: DataFrame, search_pages: DataFrame, cap: int = DEFAULT_CAP, page_size: int = SEARCH_PAGE_SIZE
 ) -> DataFrame:
     """Per terms row: pages accepted, results seen on them, and listings kept after the cap."""
-    accepted = accepted_page_results(_pages_of(terms, search_pages), cap, page_size)
+    accepted = accepted_page_results(pages_of(terms, search_pages), cap, page_size)
     per_text = accepted.groupBy("term").agg(
         F.count(F.lit(1)).alias("accepted_pages"), F.sum("n_results").alias("results_seen")
     )
@@ -183,7 +183,12 @@ def id_batches(
     The global position comes from a distributed row index; each batch then gathers at most ``size`` ids.
     """
     ids = search_listings(terms, search_pages, cap).where(F.col("id").isNotNull()).select("term_no", "rank", "id")
-    indexed = with_row_index(ids, ["term_no", "rank"], "_idx")
+    return cut_into_batches(ids, ["term_no", "rank"], size)
+
+
+def cut_into_batches(ids: DataFrame, order: list[str], size: int) -> DataFrame:
+    """Column ``id`` of ``ids`` in ``order`` (a unique key), cut into groups of ``size``: batch_idx, ids_csv, n_ids."""
+    indexed = with_row_index(ids, order, "_idx")
     grouped = indexed.groupBy(F.floor(F.col("_idx") / size).alias("batch_idx")).agg(
         F.array_sort(F.collect_list(F.struct("_idx", "id"))).alias("_ids")
     )
@@ -197,7 +202,7 @@ def id_batches(
 # ---------------------------------------------------------------- item lookups
 
 
-def _object_docs(responses: DataFrame, once: bool = False) -> DataFrame:
+def object_documents(responses: DataFrame, once: bool = False) -> DataFrame:
     """Status-200 rows whose payload is a JSON object, with the parsed document as ``doc``; with ``once``, exact
     repeated rows count once."""
     J.allow_duplicate_keys(responses.sparkSession)
@@ -325,7 +330,7 @@ def listing_coverage(
 def item_by_id(item_responses: DataFrame, ids: Iterable[str] | DataFrame | None = None) -> DataFrame:
     """Single-listing lookups by id: the latest usable response per requested id (status 200, object payload;
     ties go to the longer payload). Ids without a usable response give no row."""
-    docs = _object_docs(item_responses).withColumn("_len", F.length("payload"))
+    docs = object_documents(item_responses).withColumn("_len", F.length("payload"))
     if ids is not None:
         spark = item_responses.sparkSession
         wanted = ids if isinstance(ids, DataFrame) else spark.createDataFrame([(i,) for i in ids], "item_id string")
@@ -341,7 +346,7 @@ def latest_item_details(item_responses: DataFrame, batch_responses: DataFrame) -
     The latest fetch wins; ties go to batch lookups, then the higher batch and array position, then the longer
     payload. ``source`` names the table the winning document came from.
     """
-    singles = _object_docs(item_responses).select(
+    singles = object_documents(item_responses).select(
         F.lit("item_responses").alias("source"),
         "fetched_at",
         F.lit(0).alias("_from_batch"),
@@ -420,7 +425,7 @@ def failed_batches(batch_responses: DataFrame) -> DataFrame:
 def item_documents_table(item_responses: DataFrame, batch_responses: DataFrame) -> DataFrame:
     """Every usable item document from single and batch lookups as one table: ``source`` and ``fetched_at``, then
     one column per scalar key seen in any document (key order), missing values null, types inferred."""
-    singles = _object_docs(item_responses, once=True).select(
+    singles = object_documents(item_responses, once=True).select(
         F.lit("item_responses").alias("source"), "fetched_at", scalar_variant_fields(F.col("doc")).alias("fields")
     )
     bodies = batch_bodies(batch_responses, once=True).select(

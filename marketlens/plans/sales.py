@@ -247,6 +247,20 @@ FROM g LEFT JOIN client cl ON g.seller_id = cl.client_id
 """
 
 
+def changed_months(saved: DataFrame, now: DataFrame) -> DataFrame:
+    """The months (``year_month``) in which two versions of the monthly sales differ, apart from rounding of sell_amount."""
+    keys, facts = ["seller_id", "year_month", "category_id"], ["name", "total_items_sold", "total_sells"]
+    both = saved.select(*keys, *facts, "sell_amount").union(now.select(*keys, *facts, "sell_amount"))
+    amount = F.col("sell_amount")
+    rows = both.groupBy(*keys).agg(
+        F.count("*").alias("versions"), F.count(amount).alias("amounts"), F.min(amount).alias("least"), F.max(amount).alias("most"),
+        F.min(F.struct(*facts)).alias("a"), F.max(F.struct(*facts)).alias("b"),
+    )
+    gap = F.coalesce(F.col("most") - F.col("least") > 1e-9 * F.greatest(F.abs("most"), F.abs("least"), F.lit(1.0)), F.lit(False))
+    same = (F.col("versions") == 2) & (F.col("amounts") != 1) & F.col("a").eqNullSafe(F.col("b")) & ~gap
+    return rows.where(~same).select("year_month").distinct()
+
+
 def category_monthly_totals(transactions: DataFrame, category: DataFrame) -> DataFrame:
     """Units, revenue, orders and distinct sellers per matched category and month, over all sellers."""
     ids = category.select("category_id").distinct()

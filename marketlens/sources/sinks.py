@@ -43,6 +43,31 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     return spark.table(name)
 
 
+def refresh_partitions(df: DataFrame, name: str, partition_col: str, changed: Sequence[str]) -> DataFrame:
+    """Make the saved table ``name`` equal ``df``, rewriting only the partitions that ``changed`` lists.
+
+    A listed partition that ``df`` has rows for is replaced; one without rows leaves the table. A table that the catalog
+    lacks is written whole. ``partition_col`` holds text. Returns a scan with the columns in the order of ``df``.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+        df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).option("path", path).saveAsTable(name)
+    elif changed:
+        rows = df.where(F.col(partition_col).isin(list(changed))).repartition(partition_col)
+        left = {r[0] for r in rows.select(partition_col).distinct().collect()}
+        if left:
+            before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+            try:
+                rows.select(spark.table(name).columns).write.insertInto(name, overwrite=True)
+            finally:
+                spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+        for value in sorted(set(changed) - left):
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition_col} = '{value}')")
+    return spark.table(name).select(df.columns)
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
     """Create an empty typed table unless the catalog already has it (files another session left at its location
     are replaced, as in ``save_table``)."""
