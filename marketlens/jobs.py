@@ -13,11 +13,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens import __version__
+from marketlens import __version__, schemas
 from marketlens.plans import accounts, demand, forecast, history, ingest, listings, quality, recollect, report, sales, snapshots
 from marketlens.session import apply_job_conf, shared_dir, stream_root
 from marketlens.streaming import queries as streams
-from marketlens.sources.sinks import publish_view, refresh_partitions, save_table
+from marketlens.sources.sinks import create_table, has_origin, publish_view, refresh_partitions, save_table, set_origin
 from marketlens.sources.tables import read_table
 
 # Scheduled parameters of the business reports. The sales period is one month; birthdays are those on AS_OF.
@@ -33,6 +33,11 @@ def _prepare(spark: SparkSession) -> None:
     apply_job_conf(spark)
 
 
+def _folder_tag(base_dir: str) -> str:
+    """A short name for one source folder."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 # ---------------------------------------------------------------- sales reports
 
 
@@ -580,13 +585,20 @@ NEW_CATEGORY_NAMES = [
 
 
 def assign_category_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number new category names after the highest issued id and append them to the category table."""
+    """Number new category names after the highest issued id and append them to the category table.
+
+    Names that earlier runs over the same folder registered keep their ids, also after the categories are loaded again.
+    """
     _prepare(spark)
-    category = read_table(spark, base_dir, "category")
     shared_dir(spark)
-    registered = spark.table("category") if spark.catalog.tableExists("category") else None
-    # The names' ids are fixed before the table they come from is appended to.
+    category, tag = read_table(spark, base_dir, "category"), _folder_tag(base_dir)
+    registered = create_table(spark, f"registered_category_{tag}", schemas.CATEGORY)
+    # The names' ids are fixed before the tables they come from are appended to.
     result = quality.assign_category_ids(category, NEW_CATEGORY_NAMES, registered=registered).checkpoint()
+    quality.register_new_categories(result, f"registered_category_{tag}")
+    if not has_origin(spark, "category", tag):
+        save_table(category, "category")
+        set_origin(spark, "category", tag)
     quality.register_new_categories(result, "category")
     return result
 
@@ -601,9 +613,14 @@ def ingest_client(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load categories into the declared table; bad rows go to category_quarantine."""
+    """Load categories into the declared table; bad rows go to category_quarantine. Registered categories stay."""
     _prepare(spark)
-    return ingest.ingest(read_table(spark, base_dir, "category"), "category")
+    tag = _folder_tag(base_dir)
+    registered = f"registered_category_{tag}"
+    keep = spark.table(registered) if spark.catalog.tableExists(registered) else None
+    loaded = ingest.ingest(read_table(spark, base_dir, "category"), "category", keep=keep)
+    set_origin(spark, "category", tag)
+    return loaded
 
 
 def ingest_item(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -627,8 +644,7 @@ def stream_dir(spark: SparkSession, name: str, base_dir: str) -> str:
     The library version is part of the name, because a release may change a stream's state layout and an old
     checkpoint could not be resumed by the new query.
     """
-    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{stream_root(spark)}/{name}-v{__version__}-{tag}"
+    return f"{stream_root(spark)}/{name}-v{__version__}-{_folder_tag(base_dir)}"
 
 
 # Micro-batches a change-log result may collect before a run compacts it.

@@ -81,9 +81,14 @@ def split_rows(raw: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def ingest(raw: DataFrame, table: str, target: str | None = None, quarantine: str | None = None) -> DataFrame:
+def ingest(
+    raw: DataFrame, table: str, target: str | None = None, quarantine: str | None = None, keep: DataFrame | None = None
+) -> DataFrame:
     """Load ``raw`` into the catalog table ``target`` (default: the table's name), replacing it, and its bad rows
-    into ``quarantine`` (default: ``<table>_quarantine``). Returns a scan of the loaded table.
+    into ``quarantine`` (default: ``<table>_quarantine``). Returns the loaded rows.
+
+    ``keep`` has rows that other jobs added to the table. They stay in it, unless a loaded row has their key or one of their
+    unique values; they are not among the rows returned.
 
     The flagged rows are checkpointed once so both writes read the same result without recomputing it.
     """
@@ -93,7 +98,13 @@ def ingest(raw: DataFrame, table: str, target: str | None = None, quarantine: st
     target = target or table
     quarantine = quarantine or f"{table}_quarantine"
     save_table(flagged.where(F.col("reason").isNotNull()), quarantine)
-    return save_table(flagged.where(F.col("reason").isNull()).drop("reason"), target)
+    good = flagged.where(F.col("reason").isNull()).drop("reason")
+    if keep is None:
+        return save_table(good, target)
+    for keys in RULES[table].unique_groups:
+        keep = keep.join(good.select(*keys), list(keys), "left_anti")
+    save_table(good.unionByName(keep), target)
+    return good
 
 
 def ingest_sql(table: str, columns: Sequence[str]) -> str:

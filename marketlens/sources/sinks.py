@@ -43,6 +43,18 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     return spark.table(name)
 
 
+def set_origin(spark: SparkSession, name: str, origin: str) -> None:
+    """Note on a saved table which source it was made from (``origin``: letters and digits)."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('origin' = '{origin}')")
+
+
+def has_origin(spark: SparkSession, name: str, origin: str) -> bool:
+    """Whether the catalog has the table ``name`` and it was made from ``origin``."""
+    if not spark.catalog.tableExists(name):
+        return False
+    return not spark.sql(f"SHOW TBLPROPERTIES {name}").where((F.col("key") == "origin") & (F.col("value") == origin)).isEmpty()
+
+
 def refresh_partitions(df: DataFrame, name: str, partition_col: str, changed: Sequence[str]) -> DataFrame:
     """Make the saved table ``name`` equal ``df``, rewriting only the partitions that ``changed`` lists.
 
