@@ -1,36 +1,42 @@
 """Groups of near-duplicate documents with a MinHash forest.
 
 Documents with equal shingle sets count as one. The others are sorted by several signature orders (the trees of the
-forest). Neighbours in an order share its first hashes at least and, where many documents do, as many further hashes
-as any other; if their signatures agree well enough they fall into one region. Every region's documents are then
-compared on their full shingle sets, so a link is never a guess, and large regions are compared in blocks.
+forest). Neighbours in an order share its first hashes at least and, where many documents do, as many further hashes as
+any other, so the depth at which documents meet adapts to how crowded their part of the tree is. Only neighbours whose
+whole signatures agree as well as near-duplicates' do fall into one region; texts that share a template but not most of
+their words stay apart. Every region's documents are then compared on their full shingle sets, so a link is never a guess,
+and large regions are compared in blocks.
 
-Two documents of similarity 0.8 miss each other in all 24 orders with a chance of three in a million.
+Two documents of similarity 0.8 share no tree's first hashes with a chance of three in a million.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm import text as tx
 from marketlens.llm.components import components
 from marketlens.session import shared_dir
 
-TREES, DEPTH = 24, 4
-#: Of 96 signature bits, how many must agree: five standard deviations below what similarity 0.8 gives.
-AGREEING_BITS = 71
+#: Trees, the hashes that documents must share in one, and further hashes by which its documents are sorted.
+TREES, DEPTH, DEEPER = 24, 4, 8
+#: Hashes of a signature, of which four bits each are compared, and the documents compared after each one in every tree.
+HASHES, NEIGHBOURS = 128, 4
 #: Documents of a region compared in one step.
 BLOCK = 1_000
 
+BITS = [f"bits{i}" for i in range(HASHES // 16)]
+
 _LAST_ID = (1 << 63) - 1
 _random = np.random.default_rng(7)
-_FACTORS = _random.integers(0, 2**31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_MASKS = _random.integers(0, 2**32, TREES * DEPTH, dtype=np.uint32)
+_FACTORS = _random.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_MASKS = _random.integers(0, 2**32, HASHES, dtype=np.uint32)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +70,7 @@ def _signatures(size: int):
                 full = np.flatnonzero(counts)
                 heads = bounds[:-1][full]
                 names = np.zeros((2, len(counts)), np.uint64)
-                least = np.zeros((TREES * DEPTH, len(counts)), np.uint64)
+                least = np.zeros((HASHES, len(counts)), np.uint64)
                 if len(full):
                     for i in range(2):
                         names[i, full] = np.add.reduceat(tx.mix(shingles + np.uint64(i)), heads)
@@ -77,20 +83,23 @@ def _signatures(size: int):
                     for i in range(DEPTH):
                         key = tx.mix(key * np.uint64(3) + least[tree * DEPTH + i])
                     trees[:, tree] = key
-                # What sorts the documents that share a tree's first hashes: the first hashes of the tree after it.
-                after = (least[::DEPTH] << np.uint64(32) | least[1::DEPTH]).T
-                bits = np.packbits((least >> np.uint64(9) & np.uint64(1)).astype(np.uint8), axis=0)
-                bits = np.vstack([bits, np.zeros((4, len(counts)), np.uint8)]).T.copy().view(np.int64)
+                # What sorts the documents that share a tree's first hashes: eight bits of each hash that comes next.
+                after = np.zeros((len(counts), TREES), np.uint64)
+                for i in range(DEEPER):
+                    after = after << np.uint64(8) | (least[(np.arange(1, TREES + 1) * DEPTH + i) % HASHES] >> np.uint64(16) & np.uint64(255)).T
+                bits = np.zeros((len(counts), HASHES // 16), np.uint64)
+                for i in range(HASHES):
+                    bits[:, i // 16] |= (least[i] >> np.uint64(9) & np.uint64(15)) << np.uint64(i % 16 * 4)
                 lists = pa.array(np.arange(len(counts) + 1, dtype=np.int32) * TREES)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc").slice(row, len(counts)),
                         pa.array(counts),
                         *(pa.array(x.view(np.int64)) for x in names),
-                        *(pa.ListArray.from_arrays(lists, pa.array(x.ravel().view(np.int64))) for x in (trees, np.roll(after, -1, axis=1).copy())),
-                        *(pa.array(x.copy()) for x in bits.T),
+                        *(pa.ListArray.from_arrays(lists, pa.array(x.ravel().view(np.int64))) for x in (trees, after)),
+                        *(pa.array(x.view(np.int64)) for x in bits.T.copy()),
                     ],
-                    ["doc", "n_shingles", "name1", "name2", "trees", "after", "bits1", "bits2"],
+                    ["doc", "n_shingles", "name1", "name2", "trees", "after", *BITS],
                 )
 
     return sign
@@ -165,6 +174,20 @@ def _compare(percent: int):
     return compare
 
 
+def _alike(one: str, other: str, percent: int) -> Column:
+    """Whether two signatures agree in as many hashes as a similarity of ``percent`` gives, less five standard deviations.
+    Of different hashes, one in 16 has the same four bits."""
+    chance = percent / 100 + (1 - percent / 100) / 16
+    least = HASHES * chance - 5 * math.sqrt(HASHES * chance * (1 - chance))
+    different = F.lit(0)
+    for x in BITS:
+        bits = F.col(f"{one}.{x}").bitwiseXOR(F.col(f"{other}.{x}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        different += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return different <= HASHES - math.floor(least)
+
+
 def group_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -180,25 +203,19 @@ def group_near_duplicates(
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"), F.col(text_col).alias("text"))
     signed = docs.mapInArrow(
         _signatures(size),
-        "doc long, n_shingles long, name1 long, name2 long, trees array<long>, after array<long>, bits1 long, bits2 long",
+        f"doc long, n_shingles long, name1 long, name2 long, trees array<long>, after array<long>, {' long, '.join(BITS)} long",
     ).checkpoint()
     # One document stands for all with the same set.
     alike = (
         signed.where("n_shingles > 0")
         .groupBy("name1", "name2")
-        .agg(F.min("doc").alias("first"), F.any_value(F.struct("trees", "after", "bits1", "bits2")).alias("s"))
-    )
-    order = Window.partitionBy("tree.trees").orderBy("tree.after", "first")
-    near = (
-        alike.select("first", "s.bits1", "s.bits2", F.explode(F.arrays_zip("s.trees", "s.after")).alias("tree"))
-        .select("first", "bits1", "bits2", *(F.lead(x).over(order).alias(f"next_{x}") for x in ("first", "bits1", "bits2")))
-        .where(
-            F.bit_count(F.col("bits1").bitwiseXOR(F.col("next_bits1"))) + F.bit_count(F.col("bits2").bitwiseXOR(F.col("next_bits2")))
-            <= TREES * DEPTH - AGREEING_BITS
-        )
-        .select(F.col("first").alias("a"), F.col("next_first").alias("b"))
-        .distinct()
+        .agg(F.min("doc").alias("first"), F.any_value(F.struct("trees", "after", *BITS)).alias("s"))
     )
+    order = Window.partitionBy("tree.trees").orderBy("tree.after", "own.first")
+    rows = alike.select(F.struct("first", *(f"s.{x}" for x in BITS)).alias("own"), F.explode(F.arrays_zip("s.trees", "s.after")).alias("tree"))
+    rows = rows.select("own", *(F.lead("own", i).over(order).alias(f"next{i}") for i in range(1, NEIGHBOURS + 1)))
+    close = (F.when(_alike("own", f"next{i}", percent), F.col(f"next{i}.first")) for i in range(1, NEIGHBOURS + 1))
+    near = rows.select(F.col("own.first").alias("a"), F.explode(F.array_compact(F.array(*close))).alias("b")).distinct()
     found = components(near)
     members = found.select(F.col("node").alias("doc"), F.col("component").alias("region")).union(
         found.select("component", "component").distinct()

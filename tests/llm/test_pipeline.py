@@ -1,5 +1,7 @@
 """The corpus pipeline over the smallest tables: every stage's decisions show in what it returns."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from marketlens.sources.tables import read_table
 
@@ -35,3 +37,20 @@ def test_documents_without_an_id_of_their_own(spark):
     assert len(found) == len(want) and set(found) == want
     mixed = corpus_pipeline.mix(spark, left.checkpoint(), "").collect()
     assert len(mixed) == 9  # one and a half times six documents of one length
+
+
+def test_columns_named_like_those_of_the_stages(spark, small_dir):
+    """Every stage keeps extra columns with any name, and the stages can read their own result."""
+    docs = read_table(spark, small_dir, "documents").limit(60)
+    clashing = ["expected_grade", "n_lines", "row_key", "n_words", "hits", "copy", "Rest", "c0", "a b", "size", "kept", "copies"]
+    for x in clashing:
+        docs = docs.withColumn(x, F.concat(F.lit(f"{x} of "), "doc_id"))
+    docs = docs.withColumn("notes", F.create_map("source", "doc_id")).checkpoint()
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, small_dir).checkpoint()
+        assert found.columns == docs.columns + ["copy_2"] * (name == "mixing") and found.count(), name
+        assert all(r[x] == f"{x} of {r.doc_id}" for r in found.collect() for x in clashing)
+    bare = docs.select("doc_id", "text", "source")
+    for _, stage in corpus_pipeline.STAGES:
+        bare = stage(spark, bare, small_dir).checkpoint()
+    assert bare.columns == ["doc_id", "text", "source", "copy"]
