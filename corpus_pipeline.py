@@ -10,7 +10,7 @@ from __future__ import annotations
 import itertools
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, jobs, lines, mixing, near_duplicates
@@ -18,8 +18,18 @@ from marketlens.session import shared_dir
 from marketlens.sources.tables import read_table
 
 
-def _others(docs: DataFrame) -> list[str]:
-    return [x for x in docs.columns if x not in ("doc_id", "text")]
+def _packed(docs: DataFrame, *known: str) -> DataFrame:
+    """The ``known`` columns of ``docs``, and all others in one column ``rest``, so that no operator meets a column named like
+    its own."""
+    others = [F.col(f"`{x}`") for x in docs.columns if x not in known] or [F.lit(None).cast("int")]
+    return docs.select(*known, F.struct(*(x.alias(f"c{i}") for i, x in enumerate(others))).alias("rest"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame, *known: str, **changed: Column) -> DataFrame:
+    """``found`` with the columns of ``docs`` in their order; ``changed`` replaces some."""
+    others = [x for x in docs.columns if x not in known]
+    places = {x: F.col(f"rest.c{i}") for i, x in enumerate(others)} | changed
+    return found.select(*(places.get(x, F.col(x)).alias(x) for x in docs.columns))
 
 
 def _with_row_key(docs: DataFrame) -> DataFrame:
@@ -35,41 +45,51 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier expects to be poor or toxic."""
-    labels = read_table(spark, base_dir, "labels")
-    graded = jobs.quality_grades(docs, docs, labels, carry=["text", *_others(docs)])
-    return graded.where(F.col("top_chance") >= jobs.KEEP_FROM).select(*docs.columns)
+    labels, rows = read_table(spark, base_dir, "labels"), _packed(docs, "doc_id", "text")
+    graded = jobs.quality_grades(rows, rows, labels, carry=["text", "rest"])
+    return _unpacked(graded.where(F.col("top_chance") >= jobs.KEEP_FROM), docs, "doc_id", "text")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop lines that three or more documents have, except from the latest."""
-    found = lines.drop_repeated_lines(docs, carry=_others(docs)).withColumnRenamed("kept", "text")
-    return found.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])).select(*docs.columns)
+    found = lines.drop_repeated_lines(_packed(docs, "doc_id", "text"), carry=["rest"]).withColumnRenamed("kept", "text")
+    kinds = dict(docs.dtypes)
+    length = {"n_chars": F.length("text").cast(kinds["n_chars"])} if "n_chars" in kinds else {}
+    return _unpacked(found, docs, "doc_id", "text", **length)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of every group of near-duplicates, that of the smallest id; a null id comes last."""
-    docs = _with_row_key(docs)
-    groups = near_duplicates.group_near_duplicates(docs, id_col="row_key", size=5, percent=80).distinct()
-    ids = docs.groupBy("row_key").agg(F.first("doc_id").alias("id"))
+    rows = _with_row_key(_packed(docs, "doc_id", "text"))
+    groups = near_duplicates.group_near_duplicates(rows, id_col="row_key", size=5, percent=80).distinct()
+    ids = rows.groupBy("row_key").agg(F.first("doc_id").alias("id"))
     order = F.struct(F.col("id").isNull(), "id", "row_key")
     first = groups.join(ids, F.col("doc_id") == F.col("row_key")).groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
-    rows = docs.join(first.select("row_key"), "row_key", "left_semi")
-    # Of identical rows, one stays.
-    return rows.groupBy("row_key").agg(F.min(F.struct(*(x for x in docs.columns if x != "row_key"))).alias("row")).select("row.*")
+    kept = rows.join(first.select("row_key"), "row_key", "left_semi")
+    # Of rows with the same id and text, one stays.
+    one = F.min_by(F.struct("doc_id", "text", "rest"), F.to_json("rest")).alias("row")
+    return _unpacked(kept.groupBy("row_key").agg(one).select("row.*"), docs, "doc_id", "text")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents with ten consecutive words of a benchmark item."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, base_dir, "benchmark"), carry=_others(docs))
-    return found.where(F.size("hits") == 0).select(*docs.columns)
+    rows = _packed(docs, "doc_id", "text")
+    found = decontamination.find_benchmark_passages(rows, read_table(spark, base_dir, "benchmark"), carry=["rest"])
+    return _unpacked(found.where(F.size("hits") == 0), docs, "doc_id", "text")
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their target weights; ``copy`` counts from 1."""
-    keyed = _with_row_key(docs)
-    copies = mixing.mix_sources(keyed, id_col="row_key").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    """Repeat or leave out documents so that sources meet their target weights. A last column counts the copies of each from
+    1: ``copy``, or ``copy_2`` and so on where ``docs`` has that already."""
+    known = ("doc_id", "text", "source")
+    rows = _with_row_key(_packed(docs, *known))
+    copies = mixing.mix_sources(rows, id_col="row_key").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     taken = copies.where("copies > 0").withColumnRenamed("doc_id", "row_key")
-    return keyed.join(taken, "row_key").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    taken = rows.join(taken, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    used = {x.lower() for x in docs.columns}
+    name = next(x for i in itertools.count(1) if (x := f"copy_{i}" if i > 1 else "copy") not in used)
+    # The number travels as one more column of ``docs``.
+    return _unpacked(taken, docs.withColumn(name, F.lit(0)), *known, **{name: F.col("copy")})
 
 
 STAGES = [
