@@ -1,8 +1,8 @@
 """Runnable jobs: one function per query, taking ``(spark, base_dir)``.
 
 Each job scans the tables it needs from ``base_dir`` (``<base_dir>/<table>.parquet``), runs the query from
-``marketlens.plans`` or ``marketlens.streaming`` with the scheduled parameters below, performs the query's side
-effects (saved tables, views, CSV exports, stream sinks) and returns the result as a DataFrame.
+``marketlens.plans`` or ``marketlens.streaming`` with the scheduled parameters below (some take others by keyword), performs the query's
+side effects (saved tables, views, CSV exports, stream sinks) and returns the result as a DataFrame.
 """
 
 from __future__ import annotations
@@ -41,40 +41,51 @@ def _folder_tag(base_dir: str) -> str:
 # ---------------------------------------------------------------- sales reports
 
 
-def birthday_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+def birthday_sellers(
+    spark: SparkSession, base_dir: str, as_of: str | None = AS_OF,
+    start: str = SALES_PERIOD["start"], end: str = SALES_PERIOD["end"], threshold: int = BIRTHDAY_PARAMS["threshold"]
+) -> DataFrame:
     """Birthday clients with their period order count above the threshold (else null); saved as a table."""
     _prepare(spark)
     client, txn = read_table(spark, base_dir, "client"), read_table(spark, base_dir, "transactions")
-    result = sales.birthday_sellers(client, txn, **BIRTHDAY_PARAMS)
+    result = sales.birthday_sellers(client, txn, as_of, start, end, threshold)
     return save_table(result, "birthday_sellers")
 
 
-def birthday_top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+def birthday_top_sellers(
+    spark: SparkSession, base_dir: str, as_of: str | None = AS_OF,
+    start: str = SALES_PERIOD["start"], end: str = SALES_PERIOD["end"], threshold: int = BIRTHDAY_PARAMS["threshold"]
+) -> DataFrame:
     """Birthday clients who also sold more than the threshold of orders in the sales period."""
     _prepare(spark)
     client, txn = read_table(spark, base_dir, "client"), read_table(spark, base_dir, "transactions")
-    return sales.birthday_top_sellers(client, txn, **BIRTHDAY_PARAMS)
+    return sales.birthday_top_sellers(client, txn, as_of, start, end, threshold)
 
 
-def seller_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+def seller_peaks(
+    spark: SparkSession, base_dir: str, as_of: str | None = AS_OF,
+    start: str = SALES_PERIOD["start"], end: str = SALES_PERIOD["end"], threshold: int = PEAK_PARAMS["threshold"]
+) -> DataFrame:
     """Sellers with more than the threshold of orders at one exact timestamp, with birth dates on their birthday."""
     _prepare(spark)
     client, txn = read_table(spark, base_dir, "client"), read_table(spark, base_dir, "transactions")
-    return sales.seller_peaks(txn, client, **PEAK_PARAMS)
+    return sales.seller_peaks(txn, client, as_of, start, end, threshold)
 
 
-def seller_sales_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def seller_sales_count(
+    spark: SparkSession, base_dir: str, start: str = SALES_PERIOD["start"], end: str = SALES_PERIOD["end"]
+) -> DataFrame:
     """Distinct orders per seller in the sales period."""
     _prepare(spark)
-    return sales.seller_sales_count(read_table(spark, base_dir, "transactions"), **SALES_PERIOD)
+    return sales.seller_sales_count(read_table(spark, base_dir, "transactions"), start, end)
 
 
-def monthly_category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_category_sales(spark: SparkSession, base_dir: str, category_name: str = CATEGORY_NAME) -> DataFrame:
     """Monthly sales per seller in the scheduled category; saved as a table."""
     _prepare(spark)
     txn = read_table(spark, base_dir, "transactions")
     category, client = read_table(spark, base_dir, "category"), read_table(spark, base_dir, "client")
-    result = sales.monthly_category_sales(txn, category, client, CATEGORY_NAME)
+    result = sales.monthly_category_sales(txn, category, client, category_name)
     return save_table(result, "monthly_category_sales")
 
 
@@ -143,12 +154,16 @@ def approx_top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.approx_top_sellers(read_table(spark, base_dir, "transactions"))
 
 
-def business_answers_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+def business_answers_refresh(
+    spark: SparkSession, base_dir: str, as_of: str | None = AS_OF,
+    start: str = SALES_PERIOD["start"], end: str = SALES_PERIOD["end"], threshold: int = BIRTHDAY_PARAMS["threshold"],
+    category_name: str = CATEGORY_NAME,
+) -> DataFrame:
     """Rebuild the three saved business answers (birthday sellers, monthly category sales, daily last prices) and
     return one row per saved table with its row count."""
     saved = {
-        "birthday_sellers": birthday_sellers(spark, base_dir),
-        "monthly_category_sales": monthly_category_sales(spark, base_dir),
+        "birthday_sellers": birthday_sellers(spark, base_dir, as_of, start, end, threshold),
+        "monthly_category_sales": monthly_category_sales(spark, base_dir, category_name),
         "last_price_per_day": last_price_per_day(spark, base_dir),
     }
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
@@ -278,38 +293,38 @@ def search_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings.search_results(read_table(spark, base_dir, "search_pages"))
 
 
-def accepted_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+def accepted_pages(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """The search pages each term's paging uses under the scheduled cap."""
     _prepare(spark)
-    return listings.accepted_pages(read_table(spark, base_dir, "search_pages"), LISTING_CAP)
+    return listings.accepted_pages(read_table(spark, base_dir, "search_pages"), cap)
 
 
-def search_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+def search_listings(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """The capped listing rows of each search term, in order."""
     _prepare(spark)
     terms, pages, _ = _listing_inputs(spark, base_dir)
-    return listings.search_listings(terms, pages, LISTING_CAP)
+    return listings.search_listings(terms, pages, cap)
 
 
-def result_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def result_counts(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Per term: pages used, results seen and listings kept."""
     _prepare(spark)
     terms, pages, _ = _listing_inputs(spark, base_dir)
-    return listings.result_counts(terms, pages, LISTING_CAP)
+    return listings.result_counts(terms, pages, cap)
 
 
-def listings_by_many_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+def listings_by_many_terms(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Listings found by two or more terms."""
     _prepare(spark)
     terms, pages, _ = _listing_inputs(spark, base_dir)
-    return listings.listings_by_many_terms(terms, pages, LISTING_CAP)
+    return listings.listings_by_many_terms(terms, pages, cap)
 
 
-def id_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+def id_batches(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """The listed ids cut into request batches of 20 for the next detail collection."""
     _prepare(spark)
     terms, pages, _ = _listing_inputs(spark, base_dir)
-    return listings.id_batches(terms, pages, LISTING_CAP)
+    return listings.id_batches(terms, pages, cap)
 
 
 def listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,16 +336,16 @@ def listing_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings.listing_details(batches)
 
 
-def listed_item_details(spark: SparkSession, base_dir: str) -> DataFrame:
+def listed_item_details(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Each listed row with its listing's detail record."""
     _prepare(spark)
-    return listings.listed_item_details(*_listing_inputs(spark, base_dir), LISTING_CAP)
+    return listings.listed_item_details(*_listing_inputs(spark, base_dir), cap)
 
 
-def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+def listing_coverage(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Listed rows whose listing has no detail record yet."""
     _prepare(spark)
-    return listings.listing_coverage(*_listing_inputs(spark, base_dir), LISTING_CAP)
+    return listings.listing_coverage(*_listing_inputs(spark, base_dir), cap)
 
 
 def item_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -376,69 +391,69 @@ def response_health(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- listing job: report
 
 
-def _details(spark: SparkSession, base_dir: str) -> DataFrame:
-    return listings.listed_item_details(*_listing_inputs(spark, base_dir), LISTING_CAP)
+def _details(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
+    return listings.listed_item_details(*_listing_inputs(spark, base_dir), cap)
 
 
-def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+def price_histogram(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Listed item prices in 30 equal-width bins."""
     _prepare(spark)
-    return report.price_histogram(_details(spark, base_dir), BINS)
+    return report.price_histogram(_details(spark, base_dir, cap), BINS)
 
 
-def price_density(spark: SparkSession, base_dir: str) -> DataFrame:
+def price_density(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Gaussian kernel density of listed item prices on a 200-point grid."""
     _prepare(spark)
-    return report.price_density(_details(spark, base_dir), DENSITY_POINTS, BINS)
+    return report.price_density(_details(spark, base_dir, cap), DENSITY_POINTS, BINS)
 
 
-def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def category_counts(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Listed item detail rows per category."""
     _prepare(spark)
-    return report.category_counts(_details(spark, base_dir))
+    return report.category_counts(_details(spark, base_dir, cap))
 
 
-def category_mean_price(spark: SparkSession, base_dir: str) -> DataFrame:
+def category_mean_price(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Mean listed item price per category."""
     _prepare(spark)
-    return report.category_mean_price(_details(spark, base_dir))
+    return report.category_mean_price(_details(spark, base_dir, cap))
 
 
-def top_categories_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_categories_by_count(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """The ten categories with the most listed item detail rows."""
     _prepare(spark)
-    return report.top_categories_by_count(_details(spark, base_dir), TOP_K)
+    return report.top_categories_by_count(_details(spark, base_dir, cap), TOP_K)
 
 
-def top_categories_by_price(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_categories_by_price(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """The ten categories with the highest mean listed price."""
     _prepare(spark)
-    return report.top_categories_by_price(_details(spark, base_dir), TOP_K)
+    return report.top_categories_by_price(_details(spark, base_dir, cap), TOP_K)
 
 
-def term_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def term_price_summary(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Per term: listings, details, priced rows and their price range and mean."""
     _prepare(spark)
-    return report.term_price_summary(*_listing_inputs(spark, base_dir), LISTING_CAP)
+    return report.term_price_summary(*_listing_inputs(spark, base_dir), cap)
 
 
-def approx_listed_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def approx_listed_price_quantiles(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Approximate quartiles and deciles of listed item prices."""
     _prepare(spark)
-    return report.approx_listed_price_quantiles(_details(spark, base_dir))
+    return report.approx_listed_price_quantiles(_details(spark, base_dir, cap))
 
 
-def export_item_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_item_csv(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Export the listed item details as CSV under the shared folder and return the rows read back."""
     _prepare(spark)
-    return report.export_item_csv(*_listing_inputs(spark, base_dir), export_path(spark, "item_details"), LISTING_CAP)
+    return report.export_item_csv(*_listing_inputs(spark, base_dir), export_path(spark, "item_details"), cap)
 
 
-def listing_price_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def listing_price_report(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """The whole listing job: listings, details, CSV export, price histogram and the two category rankings."""
     _prepare(spark)
     return report.listing_price_report(
-        *_listing_inputs(spark, base_dir), export_path(spark, "item_details"), LISTING_CAP, BINS, TOP_K,
+        *_listing_inputs(spark, base_dir), export_path(spark, "item_details"), cap, BINS, TOP_K,
         DENSITY_POINTS,
     )
 
@@ -535,11 +550,11 @@ def snapshots_from_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest(found, "item")
 
 
-def recollection_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def recollection_requests(spark: SparkSession, base_dir: str, cap: int = LISTING_CAP) -> DataFrame:
     """Search pages and listing details to request in the next collection run."""
     _prepare(spark)
     terms, pages, batches = (read_table(spark, base_dir, x) for x in ("terms", "search_pages", "batch_responses"))
-    return recollect.recollection_requests(terms, pages, batches, LISTING_CAP)
+    return recollect.recollection_requests(terms, pages, batches, cap)
 
 
 # ---------------------------------------------------------------- listings over time
