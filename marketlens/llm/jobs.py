@@ -88,7 +88,8 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_grades(docs: DataFrame, corpus: DataFrame, labels: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Grades of ``docs`` by the ratings of ``corpus``: 0 for poor texts, 1 for good but toxic ones, 2 for the rest."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
-    return quality.grade_documents(docs, quality.train(corpus, labels.select("doc_id", grade.alias("grade"))), carry=carry)
+    model = quality.train(corpus, labels.select("doc_id", grade.alias("grade")), top=2)
+    return quality.grade_documents(docs, model, carry=carry)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

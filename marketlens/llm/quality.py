@@ -64,9 +64,12 @@ class OrdinalModel:
         return _logistic(score[:, None] - self.thresholds)
 
 
-def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, least: int = 10, steps: int = 300, shrink: float = 1e-3) -> OrdinalModel:
-    """Fit the model by gradient steps on the mean log-likelihood. Features of fewer than ``least`` documents get no weight."""
-    n, top = len(grades), int(grades.max(initial=1))
+def fit(
+    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, top: int = 1, least: int = 10, steps: int = 300, shrink: float = 1e-3
+) -> OrdinalModel:
+    """Fit the model by gradient steps on the mean log-likelihood. Features of fewer than ``least`` documents get no weight.
+    Grades go up to ``top`` or the highest one given."""
+    n, top = len(grades), int(grades.max(initial=top))
     often = np.bincount(columns, minlength=1 << BITS) >= least
     keep = often[columns]
     used = np.flatnonzero(often)
@@ -101,8 +104,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("grade").slice(row, n), lists], ["grade", "features"])
 
 
-def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 20_000) -> OrdinalModel:
-    """Fit the model to ``ratings`` (doc_id, grade: 0, 1, ...) of documents.
+def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 20_000, top: int = 1) -> OrdinalModel:
+    """Fit the model to ``ratings`` (doc_id, grade: 0, 1, ..., ``top``) of documents. A grade that no rating has is hardly ever
+    expected, so the chance of the highest one keeps its meaning without an example.
 
     At most ``sample`` ratings are used, chosen by a hash of the id. Ratings without id or grade, and those of documents that
     are missing or have no words, are left out; of several ratings of one document the lowest counts.
@@ -112,11 +116,11 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     rows = texts.join(F.broadcast(some), "doc").select("grade", "text").mapInArrow(_features, "grade int, features array<int>").toArrow().combine_chunks()
     if not len(rows):
-        return OrdinalModel(np.zeros(1 << BITS, np.float32), np.zeros(1))
+        return OrdinalModel(np.zeros(1 << BITS, np.float32), np.zeros(top))
     lists = rows["features"].combine_chunks()
     counts = np.diff(lists.offsets.to_numpy())
     grades = rows["grade"].to_numpy().astype(np.int64)
-    return fit(np.repeat(np.arange(len(grades), dtype=np.int32), counts), lists.flatten().to_numpy(), grades)
+    return fit(np.repeat(np.arange(len(grades), dtype=np.int32), counts), lists.flatten().to_numpy(), grades, top)
 
 
 def _score(shared):
