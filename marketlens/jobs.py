@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import __version__, schemas
-from marketlens.plans import accounts, demand, forecast, history, ingest, listings, quality, recollect, report, sales, snapshots
+from marketlens.plans import accounts, demand, forecast, history, ingest, listings, offers, quality, recollect, report, sales, snapshots
 from marketlens.session import apply_job_conf, shared_dir, stream_root
 from marketlens.streaming import queries as streams
 from marketlens.sources.sinks import create_table, has_origin, publish_view, refresh_partitions, save_table, set_origin
@@ -529,6 +529,21 @@ def also_bought(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.also_bought(read_table(spark, base_dir, "transactions"), TOP_K)
 
 
+def buyer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every buyer scored by how recently, how often and for how much they bought."""
+    _prepare(spark)
+    return demand.buyer_segments(read_table(spark, base_dir, "transactions"))
+
+
+def competing_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings of the same product next to each other's prices."""
+    _prepare(spark)
+    shared_dir(spark)
+    singles, batches = read_table(spark, base_dir, "item_responses"), read_table(spark, base_dir, "batch_responses")
+    # Saved, as the documents are parsed for it and it is read twice.
+    return offers.competing_offers(listings.latest_item_details(singles, batches).checkpoint())
+
+
 # Months forecast besides the coming one, to compare with what happened.
 FORECAST_MONTHS = 6
 
@@ -590,6 +605,14 @@ def discount_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- category registration
 
+
+def resolve_listing_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The category that most snapshots and orders of a listing name."""
+    _prepare(spark)
+    t = _core_tables(spark, base_dir)
+    return quality.resolve_listing_categories(t["item"], t["transactions"], t["category"])
+
+
 # Category names the scheduled run registers; one is already known and one repeats.
 NEW_CATEGORY_NAMES = [
     "Hogar > Robots de limpieza",
@@ -627,14 +650,16 @@ def ingest_client(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest(read_table(spark, base_dir, "client"), "client")
 
 
+def _registered_categories(spark: SparkSession, base_dir: str) -> DataFrame | None:
+    registered = f"registered_category_{_folder_tag(base_dir)}"
+    return spark.table(registered) if spark.catalog.tableExists(registered) else None
+
+
 def ingest_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load categories into the declared table; bad rows go to category_quarantine. Registered categories stay."""
     _prepare(spark)
-    tag = _folder_tag(base_dir)
-    registered = f"registered_category_{tag}"
-    keep = spark.table(registered) if spark.catalog.tableExists(registered) else None
-    loaded = ingest.ingest(read_table(spark, base_dir, "category"), "category", keep=keep)
-    set_origin(spark, "category", tag)
+    loaded = ingest.ingest(read_table(spark, base_dir, "category"), "category", keep=_registered_categories(spark, base_dir))
+    set_origin(spark, "category", _folder_tag(base_dir))
     return loaded
 
 
@@ -650,6 +675,14 @@ def ingest_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest(read_table(spark, base_dir, "transactions"), "transactions")
 
 
+def load_declared_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all four declared tables with references enforced; returns how many rows each took and refused."""
+    _prepare(spark)
+    result = ingest.load_declared_tables(_core_tables(spark, base_dir), _registered_categories(spark, base_dir))
+    set_origin(spark, "category", _folder_tag(base_dir))
+    return result
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 

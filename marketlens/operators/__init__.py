@@ -5,7 +5,7 @@ from marketlens.operators.dedup import distinct_rows, latest_per_key, spread
 from marketlens.operators.joins import fits_broadcast, join_small
 from marketlens.operators.records import infer_types, records_to_table, scalar_variant_fields
 from marketlens.operators.rowindex import with_row_index
-from marketlens.operators.stats import approx_quantiles, distinct_estimate, histogram, kernel_density
+from marketlens.operators.stats import approx_quantiles, distinct_estimate, histogram, kernel_density, score_by_rank
 from marketlens.operators.topk import top_k, top_k_per_group
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "latest_per_key",
     "records_to_table",
     "scalar_variant_fields",
+    "score_by_rank",
     "spread",
     "top_k",
     "top_k_per_group",

@@ -1,4 +1,4 @@
-"""Demand reports: how offers turn into orders, whether buyers come back, and what they buy together."""
+"""Demand reports: how offers turn into orders, who buys and comes back, and what buyers buy together."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from marketlens.functions import json as J
 from marketlens.functions.dates import day_of, year_month
 from marketlens.operators.cooccurrence import most_common_partners
 from marketlens.operators.dedup import spread
+from marketlens.operators.stats import score_by_rank
 from marketlens.plans.listings import counted_pages, page_results
+from marketlens.plans.sales import DEDUP_TRANSACTIONS_SQL, dedup_transactions
+from marketlens.session import shared_dir
 
 
 def listing_sell_through(item: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -121,3 +124,24 @@ r AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY common_buyers DESC, other_item_id) AS INTEGER) AS rank FROM p)
 SELECT item_id, rank, other_item_id, common_buyers FROM r WHERE rank <= {k}
 """
+
+
+def buyer_segments(transactions: DataFrame) -> DataFrame:
+    """Every buyer with the time of the last order, the number of orders and the money spent, each also as a score from 1
+    to 5 by how many buyers have less (5 is the latest, the most, the highest). Orders without a price spend nothing."""
+    shared_dir(transactions.sparkSession)
+    orders = dedup_transactions(transactions).where("buyer_id is not null")
+    spent = F.round(F.coalesce(F.sum(F.col("price") * F.col("quantity")), F.lit(0.0)), 2)
+    buyers = orders.groupBy("buyer_id").agg(F.max("created_at").alias("last_order"), F.count("*").alias("orders"), spent.alias("spent"))
+    return score_by_rank(buyers.checkpoint(), "buyer_id", {"last_order": "recency", "orders": "frequency", "spent": "spending"})
+
+
+BUYER_SEGMENTS_SQL = """
+WITH b AS (
+  SELECT buyer_id, max(created_at) AS last_order, count(*) AS orders, round(coalesce(sum(price * quantity), 0), 2) AS spent
+  FROM (""" + DEDUP_TRANSACTIONS_SQL + """) t WHERE buyer_id IS NOT NULL GROUP BY buyer_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS spending
+FROM b
+"""

@@ -11,15 +11,17 @@ back, with a size-checked broadcast so the table itself is not shuffled again fo
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.keys import category_key
 from marketlens.operators.dedup import distinct_rows
 from marketlens.operators.joins import join_small
-from marketlens.schemas import MAX_LENGTH, NOT_NULL, PRIMARY_KEYS, UNIQUE
+from marketlens.schemas import MAX_LENGTH, NOT_NULL, PRIMARY_KEYS, SCHEMAS, UNIQUE
 from marketlens.session import shared_dir
 from marketlens.sources.sinks import save_table
 
@@ -92,9 +94,13 @@ def ingest(
 
     The flagged rows are checkpointed once so both writes read the same result without recomputing it.
     """
-    spark = raw.sparkSession
-    shared_dir(spark)
-    flagged = flag_rows(raw, RULES[table]).checkpoint(eager=True)
+    shared_dir(raw.sparkSession)
+    return _save_flagged(flag_rows(raw, RULES[table]).checkpoint(eager=True), table, target, quarantine, keep)
+
+
+def _save_flagged(
+    flagged: DataFrame, table: str, target: str | None = None, quarantine: str | None = None, keep: DataFrame | None = None
+) -> DataFrame:
     target = target or table
     quarantine = quarantine or f"{table}_quarantine"
     save_table(flagged.where(F.col("reason").isNotNull()), quarantine)
@@ -107,6 +113,40 @@ def ingest(
     return good
 
 
+def _flag_orphans(flagged: DataFrame, col: str, key: Column, parents: DataFrame) -> DataFrame:
+    """Add ``missing:<col>`` to the reasons of rows whose ``col`` has no match in ``parents`` (one column). ``key`` is what
+    ``col`` stands for there. Values are looked up once each, and only those without a match, normally few, meet the rows."""
+    values = flagged.where(F.col(col).isNotNull()).select(col).distinct().withColumn("_key", key)
+    orphans = values.join(parents.toDF("_key"), "_key", "left_anti").select(col, F.lit(f"missing:{col}").alias("_missing"))
+    found = join_small(flagged, orphans, col, "left")
+    reason = F.when(F.col("_missing").isNull(), F.col("reason")).otherwise(F.concat_ws(",", "reason", "_missing"))
+    return found.withColumn("reason", reason).select(flagged.columns)
+
+
+def load_declared_tables(raw: Mapping[str, DataFrame], keep_categories: DataFrame | None = None) -> DataFrame:
+    """Load ``client``, ``category``, ``item`` and ``transactions`` together, so that every loaded snapshot has its seller
+    and its category among the loaded rows. Snapshots without one go to quarantine with the other bad rows.
+
+    Returns one row per table: table_name, read_rows (as stored), loaded and quarantined (distinct rows).
+    ``keep_categories`` are rows that other jobs added to the category table; they stay, but count nowhere.
+    """
+    shared_dir(raw["client"].sparkSession)
+    counts, good = [], {}
+    for table in ("client", "category", "transactions", "item"):
+        flagged = flag_rows(raw[table], RULES[table]).checkpoint()
+        if table == "item":
+            flagged = _flag_orphans(flagged, "seller_id", F.col("seller_id"), good["client"].select("client_id"))
+            flagged = _flag_orphans(flagged, "category_id", category_key("category_id"), good["category"].select("category_id")).checkpoint()
+        good[table] = flagged.where("reason is null")
+        _save_flagged(flagged, table, keep=keep_categories if table == "category" else None)
+        read = raw[table].agg(F.count("*").alias("read_rows"), F.lit(0).cast("long").alias("loaded"), F.lit(0).cast("long").alias("quarantined"))
+        kept = flagged.agg(
+            F.lit(0).cast("long").alias("read_rows"), F.count_if(F.col("reason").isNull()).alias("loaded"), F.count_if(F.col("reason").isNotNull()).alias("quarantined")
+        )
+        counts += [x.select(F.lit(table).alias("table_name"), "*") for x in (read, kept)]
+    return functools.reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(*(F.sum(x).alias(x) for x in ("read_rows", "loaded", "quarantined")))
+
+
 def ingest_sql(table: str, columns: Sequence[str]) -> str:
     """Plain SQL (DuckDB dialect) for the good rows of ``table`` under its declared rules."""
     rules = RULES[table]
@@ -118,3 +158,18 @@ def ingest_sql(table: str, columns: Sequence[str]) -> str:
         conds.append(f"({k}) NOT IN (SELECT ({k}) FROM d WHERE {filled} GROUP BY {k} HAVING count(*) > 1)")
     cols = ", ".join(columns)
     return f"WITH d AS (SELECT DISTINCT * FROM {table}) SELECT {cols} FROM d WHERE " + " AND ".join(conds)
+
+
+def load_declared_tables_sql() -> str:
+    """Plain SQL (DuckDB dialect) for the counts of ``load_declared_tables``."""
+    good = {table: f"({ingest_sql(table, SCHEMAS[table].fieldNames())})" for table in RULES}
+    good["item"] = f"""(
+      SELECT i.* FROM {good["item"]} i WHERE seller_id IN (SELECT client_id FROM {good["client"]} c)
+      AND CASE WHEN regexp_full_match(trim(category_id), '[0-9]+') THEN TRY_CAST(trim(category_id) AS BIGINT) END
+          IN (SELECT category_id FROM {good["category"]} c))"""
+    counts = (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS read_rows, (SELECT count(*) FROM {rows} g) AS loaded,"
+        f" (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) AS distinct_rows"
+        for table, rows in good.items()
+    )
+    return f"SELECT table_name, read_rows, loaded, distinct_rows - loaded AS quarantined FROM ({' UNION ALL '.join(counts)}) t"

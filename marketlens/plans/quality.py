@@ -314,3 +314,38 @@ def register_new_categories(assigned: DataFrame, table: str = "category") -> Dat
         .checkpoint(eager=True)
     )
     return save_table(fresh, table, mode="append")
+
+
+def resolve_listing_categories(item: DataFrame, transactions: DataFrame, category: DataFrame) -> DataFrame:
+    """The category that most rows of a listing name, for rows whose own category is missing or unreadable.
+
+    Every distinct snapshot and order of an item_id has one vote for the category that its text stands for; ties go to the
+    smallest id. Returns item_id, category_id (null without votes), votes for it, and unmatched: rows without a readable,
+    known category. Votes are counted per text first, so only a few rows of a busy listing meet.
+    """
+    texts = [x.distinct().groupBy("item_id", "category_id").agg(F.count("*").alias("n")) for x in (item, transactions)]
+    texts = texts[0].unionByName(texts[1]).where("item_id is not null").withColumn("_key", category_key("category_id"))
+    known = category.select(F.col("category_id").alias("_key"), F.col("category_id").alias("_known")).distinct()
+    votes = join_small(texts, known, "_key", "left").groupBy("item_id", "_known").agg(F.sum("n").alias("n"))
+    best = F.max(F.when(F.col("_known").isNotNull(), F.struct("n", (-F.col("_known")).alias("order")))).alias("best")
+    unmatched = F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n"))), F.lit(0)).alias("unmatched")
+    return votes.groupBy("item_id").agg(best, unmatched).select(
+        "item_id", (-F.col("best.order")).alias("category_id"), F.coalesce("best.n", F.lit(0)).alias("votes"), "unmatched"
+    )
+
+
+RESOLVE_LISTING_CATEGORIES_SQL = """
+WITH r AS (
+  SELECT item_id, category_id FROM (SELECT DISTINCT * FROM item) i
+  UNION ALL SELECT item_id, category_id FROM (SELECT DISTINCT * FROM transactions) t),
+v AS (
+  SELECT r.item_id, c.category_id, count(*) AS n
+  FROM r LEFT JOIN (SELECT DISTINCT category_id FROM category) c ON c.category_id =
+    CASE WHEN regexp_full_match(trim(r.category_id), '[0-9]+') THEN TRY_CAST(trim(r.category_id) AS BIGINT) END
+  WHERE item_id IS NOT NULL GROUP BY ALL),
+o AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY category_id IS NULL, n DESC, category_id) AS place FROM v)
+SELECT item_id, max(category_id) FILTER (WHERE place = 1) AS category_id,
+       CAST(coalesce(max(n) FILTER (WHERE place = 1 AND category_id IS NOT NULL), 0) AS BIGINT) AS votes,
+       CAST(coalesce(sum(n) FILTER (WHERE category_id IS NULL), 0) AS BIGINT) AS unmatched
+FROM o GROUP BY item_id
+"""

@@ -9,6 +9,7 @@ import pytest
 
 from marketlens import jobs
 from marketlens.operators.cooccurrence import most_common_partners
+from marketlens.operators.stats import score_by_rank
 from marketlens.plans import demand
 from tests import brute
 from tests.compare import assert_matches_sql, assert_same
@@ -61,3 +62,17 @@ def test_partners_in_huge_baskets(spark, wide):
         common = sorted((-n, b) for b in items if b != a and (n := sum(a in x and b in x for x in baskets.values())))
         want |= {(a, rank, b, -n) for rank, (n, b) in enumerate(common[:5], 1)}
     assert {tuple(r) for r in found.collect()} == want
+
+
+def test_buyer_segments_match_sql(spark, oracle_case):
+    base, con = oracle_case
+    assert_matches_sql(jobs.buyer_segments(spark, base), con, demand.BUYER_SEGMENTS_SQL)
+
+
+@pytest.mark.parametrize("n", [0, 1, 4, 5, 57])
+def test_score_by_rank(spark, n):
+    rng = random.Random(n)
+    values = [rng.choice([None, 0.1, 0.2, 0.3, 7.0, -1e300, float(i)]) for i in range(n)]
+    found = score_by_rank(spark.createDataFrame(list(enumerate(values)), "id int, x double"), "id", {"x": "score"}).collect()
+    low = [float("-inf") if v is None else v for v in values]
+    assert {r.id: r.score for r in found} == {i: 1 + 5 * sum(a < v for a in low) // n for i, v in enumerate(low)}
