@@ -4,8 +4,8 @@ A benchmark window (some consecutive words of an item) can only stand in a docum
 necessary shingle is enough to find candidates: the one that is rarest over all documents. Where a document has it, the
 window must fit before the document's ends, and its words are compared one by one.
 
-The benchmark is taken in blocks of bounded size. Each block is sent to all executors, which keep only documents'
-matches; documents themselves are never shuffled.
+The benchmark is taken in blocks of bounded size. A block's shingles are sent to all executors to be counted, then its
+windows, each with its rarest shingle, to be found; documents themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from marketlens.llm import text as tx
 
 #: Words in a shingle, and bytes of benchmark text in a block.
 SHINGLE = 3
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def _units(column: pa.Array | np.ndarray, offsets: np.ndarray | None = None):
@@ -35,7 +35,8 @@ def _units(column: pa.Array | np.ndarray, offsets: np.ndarray | None = None):
 
 @dataclass
 class _Block:
-    """Windows of some items. ``keys``: sorted shingle hashes by length; ``of``: the windows of each."""
+    """Windows of some items: their first word, number of words and item. By shingle length, ``seen`` has the distinct
+    shingles, sorted, and ``shingles`` the one that each window is looked up by, its window and its place there."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -50,29 +51,40 @@ class _Block:
     @classmethod
     def of(cls, ids: list[str | None], texts: pa.Array, window: int) -> _Block:
         data, starts, ends, firsts = _units(texts)
-        counts = np.diff(firsts)
+        starts, ends, counts = starts.astype(np.int32), ends.astype(np.int32), np.diff(firsts)
         n = np.where(counts >= window, counts - window + 1, np.minimum(counts, 1))
-        item, first = np.repeat(np.arange(len(ids)), n), tx.ranges(firsts[:-1], n)
-        length = np.repeat(np.minimum(counts, window), n)
-        codes, shingles, seen = tx.span_hashes(data, starts, ends), {}, {}
+        item, first = (x.astype(np.int32) for x in (np.repeat(np.arange(len(ids)), n), tx.ranges(firsts[:-1], n)))
+        length = np.repeat(np.minimum(counts, window), n).astype(np.int32)
+        codes, seen = tx.span_hashes(data, starts, ends), {}
         for size in range(1, SHINGLE + 1):
-            own = np.flatnonzero(length == size if size < SHINGLE else length >= size)
-            per = length[own] - size + 1
-            shift = tx.ranges(np.zeros(len(own), np.int64), per)
-            of = np.repeat(own, per)
-            hashes = tx.grams(codes, size)[first[of] + shift] if len(own) else np.zeros(0, np.uint64)
-            shingles[size], seen[size] = (hashes, of, shift), np.unique(hashes)
-        return cls(data, starts, ends, first, length, item, ids, shingles, seen)
+            own = np.flatnonzero(counts == size if size < SHINGLE else counts >= size)
+            places = tx.ranges(firsts[own], counts[own] - size + 1)
+            seen[size] = np.unique(tx.grams(codes, size)[places]) if len(places) else np.zeros(0, np.uint64)
+        return cls(data, starts, ends, first, length, item, ids, {}, seen)
 
     def keep_rarest(self, counts: dict[int, np.ndarray]) -> None:
-        """Leave each window only its rarest shingle."""
-        for size, (hashes, of, shift) in self.shingles.items():
-            often = counts[size][np.searchsorted(self.seen[size], hashes)]
-            order = np.lexsort((hashes, often, of))
-            order = order[np.concatenate([[True], of[order][1:] != of[order][:-1]])] if len(order) else order
-            order = order[np.argsort(hashes[order], kind="stable")]
+        """Choose the rarest shingle of each window, given how often documents have each of ``seen``."""
+        codes = tx.span_hashes(self.data, self.starts, self.ends)
+        for size, keys in self.seen.items():
+            of = np.flatnonzero(self.length == size if size < SHINGLE else self.length >= size).astype(np.int32)
+            if not len(of):
+                self.shingles[size] = keys, of, of
+                continue
+            # The place of every word's shingle in the order from rare to common.
+            place = np.empty(len(keys), np.int32)
+            place[np.argsort(counts[size], kind="stable")] = np.arange(len(keys), dtype=np.int32)
+            hashes = tx.grams(codes, size)
+            place = place[np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)]
+            first, last = self.first[of], self.length[of] - size
+            best, shift = place[first], np.zeros(len(of), np.int32)
+            for step in range(1, int(last.max()) + 1):
+                at = np.flatnonzero(last >= step)
+                at = at[place[first[at] + step] < best[at]]
+                best[at], shift[at] = place[first[at] + step], step
+            hashes = hashes[first + shift]
+            order = np.argsort(hashes, kind="stable")
             self.shingles[size] = hashes[order], of[order], shift[order]
-            self.seen[size] = np.unique(hashes[order])
+            self.seen[size] = np.unique(hashes)
 
 
 def _places(codes: np.ndarray, firsts: np.ndarray, size: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,9 +100,9 @@ def _places(codes: np.ndarray, firsts: np.ndarray, size: int, keys: np.ndarray)
     return at[real], slot[real]
 
 
-def _count(block):
+def _count(shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = block.value.seen
+        seen = shared.value
         totals = {size: np.zeros(len(keys), np.int64) for size, keys in seen.items()}
         for batch in batches:
             for _, data, offsets in tx.pieces(batch.column("text")):
@@ -213,9 +225,11 @@ def find_benchmark_passages(
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == i).toArrow().combine_chunks()
         block = _Block.of(rows["item"].to_pylist(), pa.array(rows["text"].to_pylist(), pa.string()), window)
         counts = {k: np.zeros(len(keys), np.int64) for k, keys in block.seen.items()}
-        seen = docs.select("text").mapInArrow(_count(spark.sparkContext.broadcast(block)), "size int, slot long, n long")
-        for k, slot, n in seen.groupBy("size", "slot").agg(F.sum("n")).collect():  # at most the shingles of the block
-            counts[k][slot] = n
+        seen = docs.select("text").mapInArrow(_count(spark.sparkContext.broadcast(block.seen)), "size int, slot long, n long")
+        total = seen.groupBy("size", "slot").agg(F.sum("n").alias("n")).toArrow()  # at most the shingles of the block
+        size, slot, n = (total[x].to_numpy() for x in ("size", "slot", "n"))
+        for k in counts:
+            counts[k][slot[size == k]] = n[size == k]
         block.keep_rarest(counts)
         found = found.mapInArrow(
             _mark(spark.sparkContext.broadcast(block)),

@@ -8,6 +8,7 @@ meets more than a few. A line is dropped from its repeats once enough documents
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import uuid
 from collections.abc import Iterator, Sequence
@@ -16,42 +17,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm import text as tx
 from marketlens.session import shared_dir
 
 SPACES = b" \t\n\v\f\r"
 _LAST_ID = (1 << 63) - 1
 _KEY = ["high", "low"]
+#: A line with more than this part of all repeats is treated on its own.
+HOT = 10_000
 
 
 class LineRuns:
-    """Sorted runs of line hashes in a folder: (high, low, doc), every line once."""
+    """Sorted runs of line hashes in a folder: (high, low, doc), every line once.
+
+    Runs are bucketed by line, with as many buckets as shuffles have partitions. A batch is shuffled once, when its own
+    lines are grouped, and then meets every run bucket by bucket; the runs stay where they are.
+    """
 
     def __init__(self, spark, path: str, fan: int = 3):
         self.spark, self.path, self.fan = spark, path, fan
-        self.levels: list[list[str]] = [[]]
-
-    def _write(self, lines: DataFrame, level: int) -> str:
-        path = f"{self.path}/level{level}-{uuid.uuid4().hex[:8]}"
-        lines.repartition(*_KEY).sortWithinPartitions(*_KEY).write.parquet(path)
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.levels: list[list[DataFrame]] = [[]]
+
+    def _write(self, lines: DataFrame, level: int) -> DataFrame:
+        # Only tables have buckets. The name is needed for a moment; the files and what was read from them remain.
+        name = f"line_run_{uuid.uuid4().hex}"
+        lines.write.bucketBy(self.buckets, *_KEY).sortBy(*_KEY).option("path", f"{self.path}/level{level}-{name}").saveAsTable(name)
+        run = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
         while len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append(path)
-        return path
+        self.levels[level].append(run)
+        return run
 
     def add(self, lines: DataFrame) -> DataFrame:
         """Take a batch (high, low, doc); returns its repeats: rows that do not keep their line."""
         first = lines.groupBy(*_KEY).agg(F.max("doc").alias("doc"))
-        runs = [path for level in self.levels for path in level]
-        if runs:
-            first = first.join(self.spark.read.parquet(*runs), _KEY, "left_anti")
-        own = self.spark.read.parquet(self._write(first, 0))
-        for level, paths in enumerate(self.levels):
-            if len(paths) >= self.fan:
-                self._write(self.spark.read.parquet(*paths), level + 1)
+        for level in self.levels:
+            for run in level:
+                first = first.join(run, _KEY, "left_anti")
+        own = self._write(first, 0)
+        for level, runs in enumerate(self.levels):
+            if len(runs) >= self.fan:
+                self._write(functools.reduce(DataFrame.union, runs).repartition(self.buckets, *_KEY), level + 1)
                 self.levels[level] = []
         return lines.join(own, [*_KEY, "doc"], "left_anti")
 
 
+def _in_common(repeats: DataFrame, documents: int, path: str) -> DataFrame:
+    """The ``repeats`` of lines that at least ``documents`` documents have, counting the one that keeps the line.
+
+    Lines with more than one in ``HOT`` of all repeats are fewer than ``HOT``, so they can be sent to all tasks; their
+    repeats stay where they are. The others are shuffled by line, and none of them is large.
+    """
+    spark = repeats.sparkSession
+    repeats.groupBy(*_KEY).agg(F.count("*").alias("n")).write.parquet(f"{path}/repeated")
+    counts = spark.read.schema("high long, low long, n long").parquet(f"{path}/repeated")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = counts.where(F.col("n") >= documents - 1)
+    hot = F.col("n") > total / HOT
+    marked = repeats.join(F.broadcast(counts.where(hot)), _KEY, "left")
+    often = marked.where(F.col("n") >= documents - 1).drop("n")
+    return often.union(marked.where("n is null").drop("n").join(common.where(~hot).drop("n"), _KEY))
+
+
 def _hashes(text: bytes, least: int) -> Iterator[tuple[bytes, bytes]]:
     """Every line with the hash of its key: stripped, A-Z in lower case; none for keys that are too short."""
     for line in text.split(b"\n"):
@@ -63,11 +92,10 @@ def _hashes(text: bytes, least: int) -> Iterator[tuple[bytes, bytes]]:
 def _keys(least: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").cast(pa.large_binary())
-            for first in range(0, len(batch), 500):
+            for part in tx.portions(batch, "text"):
                 high, low, docs = [], [], []
-                for doc, text in zip(batch.column("doc")[first : first + 500].to_pylist(), texts[first : first + 500].to_pylist(), strict=True):
-                    own = {x for _, x in _hashes(text or b"", least) if x}
+                for doc, text in zip(part.column("doc").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    own = {x for _, x in _hashes((text or "").encode(), least) if x}
                     high += [int.from_bytes(x[:8], "big", signed=True) for x in own]
                     low += [int.from_bytes(x[8:], "big", signed=True) for x in own]
                     docs += [doc] * len(own)
@@ -79,8 +107,7 @@ def _keys(least: int):
 def _rest(least: int):
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
+            for part in tx.portions(batch, "text"):
                 counts, dropped, kept = [], [], []
                 for text, lines in zip(part.column("text").to_pylist(), part.column("lines").to_pylist(), strict=True):
                     text = text or ""
@@ -128,11 +155,7 @@ def drop_repeated_lines(
     runs, repeats = LineRuns(spark, path), []
     for i in range(batches):
         repeats.append(runs.add(lines.where(F.col("batch") == i).select(*_KEY, "doc").distinct()))
-    found = repeats[0]
-    for more in repeats[1:]:
-        found = found.union(more)
-    common = found.groupBy(*_KEY).count().where(F.col("count") >= documents - 1).drop("count")  # and the one that keeps it
-    gone = found.join(common, _KEY).groupBy("doc").agg(F.collect_set(F.struct(*_KEY)).alias("lines"))
+    gone = _in_common(functools.reduce(DataFrame.union, repeats), documents, path).groupBy("doc").agg(F.collect_set(F.struct(*_KEY)).alias("lines"))
     kinds = dict(docs.dtypes)
     given = ", ".join(f"`{x}` {kinds[x]}" for x in ("doc_id", *carry))
     return docs.join(gone, "doc", "left").mapInArrow(_rest(least), f"{given}, n_lines long, n_dropped long, kept string")

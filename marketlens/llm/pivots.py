@@ -8,6 +8,7 @@ Candidates are evaluated in the order of that bound until no other can enter the
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import shared_dir
+
 #: Vectors chosen as pivots; rows looked at first, which give every query a score to beat; queries sent out at a time.
 PIVOTS, FIRST_ROWS, QUERIES = 12, 2_000, 20_000
 
@@ -79,7 +82,8 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_c
     ``vector_col`` holds arrays of whole numbers as doubles, exact below 2**53; shorter vectors count as ending in zeros.
     Returns query_id, rank (from 1), vec_id and score, ties to the smaller id; fewer than ``k`` where there are fewer other
     rows. Rows with a null id or vector, or a null or non-finite component, take no part. Repeated rows count once, and
-    rows with the query's own id are not its neighbours. Other columns are ignored.
+    rows with the query's own id are not its neighbours. Other columns are ignored. The vectors are written to the shared
+    folder once and stay there until it is cleared.
     """
     spark = vectors.sparkSession
     rows = (
@@ -87,6 +91,10 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_c
         .where("id is not null and v is not null and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
         .distinct()
     )
+    # Saved once: counts, the sample and every block of queries read the distinct vectors again.
+    path = f"{shared_dir(spark)}/vectors-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
     n, width = rows.where("query").select(F.count("*"), F.max(F.size("v"))).first()
     width = max(width or 0, rows.agg(F.max(F.size("v"))).first()[0] or 0, 1)
     sample = rows.orderBy(F.xxhash64("id"), "id", "v").limit(FIRST_ROWS).select("id", "v").toArrow().combine_chunks()

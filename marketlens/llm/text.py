@@ -54,6 +54,12 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, np.
         row = end
 
 
+def portions(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``size`` bytes of ``column``, or one row."""
+    for row, _, offsets in pieces(batch.column(column), size):
+        yield batch.slice(row, len(offsets) - 1)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit codes so that every bit depends on every other (in place)."""
     x ^= x >> np.uint64(31)
