@@ -10,12 +10,21 @@ from marketlens.operators.topk import top_k_per_group
 from marketlens.session import shared_dir
 
 
-def _item_pairs(baskets: DataFrame) -> DataFrame:
-    """(item, other, common) for every two items of one basket, in both directions."""
+# Pairs that one task counts, on average. A pair takes about 500 bytes while it is counted and sorted.
+PAIRS_PER_TASK = 1_000_000
+
+
+def _item_pairs(baskets: DataFrame, n_pairs: int) -> DataFrame:
+    """(item, other, common) for every two items of one basket, in both directions.
+
+    Short rows make many pairs and few pairs repeat, so they are dealt out uncounted, to as many tasks as ``n_pairs``, the
+    pairs that the baskets make, calls for: what a task holds doesn't grow with the input.
+    """
+    tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, -(-n_pairs // PAIRS_PER_TASK))
     items = baskets.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     first = items.select("items", F.posexplode("items").alias("at", "a"))
     pairs = first.select("a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("b"))
-    counts = pairs.groupBy("a", "b").agg(F.count("*").alias("common"))
+    counts = pairs.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count("*").alias("common"))
     both = F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("other")), F.struct(F.col("b").alias("item"), F.col("a").alias("other")))
     return counts.select(F.inline(both), "common")
 
@@ -44,12 +53,15 @@ def most_common_partners(rows: DataFrame, item_col: str, basket_col: str, k: int
     rows = rows.select(F.col(item_col).alias("item"), F.col(basket_col).alias("basket")).dropna().distinct().checkpoint()
     order = [F.desc("common"), F.col("other")]
     sizes = rows.groupBy("basket").agg(F.count("*").alias("n"))
+    ordered = F.sum(F.when(F.col("n") <= wide, F.col("n") * (F.col("n") - 1)))
+    n_pairs, largest = (x or 0 for x in sizes.agg(ordered, F.max("n")).first())
+    n_pairs //= 2  # each was counted from both ends
+    if largest <= wide:
+        return top_k_per_group(_item_pairs(rows, n_pairs), ["item"], order, k).select("item", "rank", "other", "common")
     widest = sizes.where(F.col("n") > wide).select("basket", F.lit(True).alias("wide"))
-    if widest.isEmpty():
-        return top_k_per_group(_item_pairs(rows), ["item"], order, k).select("item", "rank", "other", "common")
     rows = join_small(rows, widest, "basket", "left")
     sets = rows.where("wide").groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("wide_in")).checkpoint()
-    pairs = _item_pairs(rows.where("wide is null").select("item", "basket"))
+    pairs = _item_pairs(rows.where("wide is null").select("item", "basket"), n_pairs)
     pairs = pairs.join(sets, "item", "left").join(sets.toDF("other", "other_in"), "other", "left")
     overlap = F.coalesce(F.size(F.array_intersect("wide_in", "other_in")), F.lit(0))
     overlap = F.when(F.col("wide_in").isNotNull() & F.col("other_in").isNotNull(), overlap).otherwise(0)

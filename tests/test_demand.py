@@ -6,8 +6,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.operators import cooccurrence
 from marketlens.operators.cooccurrence import most_common_partners
 from marketlens.operators.stats import score_by_rank
 from marketlens.plans import demand
@@ -64,6 +66,19 @@ def test_partners_in_huge_baskets(spark, wide):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    """A few thousand rows make 100,000 pairs; no task counts many more of them than it should."""
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 2_000)
+    counted, item_pairs = [], cooccurrence._item_pairs
+    monkeypatch.setattr(cooccurrence, "_item_pairs", lambda *a: counted.append(item_pairs(*a)) or counted[-1])
+    rows = spark.range(20 * 101).selectExpr("concat('i', id) item", "id % 20 basket")
+    found = most_common_partners(rows, "item", "basket", k=3)
+    sizes = [r["count"] for r in counted[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20 * 101 * 100  # each pair in both directions
+    assert max(sizes) < 2 * 2 * 2_000
+    assert found.count() == 3 * 20 * 101
+
+
 def test_buyer_segments_match_sql(spark, oracle_case):
     base, con = oracle_case
     assert_matches_sql(jobs.buyer_segments(spark, base), con, demand.BUYER_SEGMENTS_SQL)
