also_bought: count and rank partners after one shuffle

Symptom: also_bought shuffled far more than it read, and more with every added task, because each task forwarded its own best partners of every listing.
Evidence: of 333 MB shuffled for 2.2 million orders (0.05 GB), 160 MB were single pairs on their way to be counted and 92 MB were counted pairs on their way to be ranked.
Fix: each listing is sent with its buyers' whole baskets, so its partners are counted and ranked in one task; a listing with too many partners for that has them dealt out. Repeated rows collapse while baskets are gathered, not in a shuffle of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1762 -> 1292 s, shuffle 5.27 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 671 MB; at 6 GB of input CPU 9037 -> 5676 s, shuffle 38.11 -> 17.74 GB, spill 13.08 -> 12.90 GB, read 0.91 -> 1.82 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1376 -> 1544 MB; with hot keys, at 1 GB of input CPU 1861 -> 1216 s, shuffle 5.27 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 671 MB.

@@ -10,23 +10,31 @@ from marketlens.operators.topk import top_k_per_group
 from marketlens.session import shared_dir
 
 
-# Pairs that one task counts, on average. A pair takes about 500 bytes while it is counted and sorted.
+# Partners of items that one task counts, on average. A partner takes about 500 bytes while it is counted and sorted.
 PAIRS_PER_TASK = 1_000_000
 
 
-def _item_pairs(baskets: DataFrame, n_pairs: int) -> DataFrame:
+def _item_pairs(rows: DataFrame) -> DataFrame:
     """(item, other, common) for every two items of one basket, in both directions.
 
-    Short rows make many pairs and few pairs repeat, so they are dealt out uncounted, to as many tasks as ``n_pairs``, the
-    pairs that the baskets make, calls for: what a task holds doesn't grow with the input.
+    Each item is sent with its whole basket, and pairs are written out only where they are counted. All partners of an item
+    meet in one task, so ranking them needs no further shuffle. The number of tasks follows the number of pairs, and an item
+    with partners enough for a good part of a task has them dealt out: what a task holds doesn't grow with the input.
     """
-    tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, -(-n_pairs // PAIRS_PER_TASK))
-    items = baskets.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    first = items.select("items", F.posexplode("items").alias("at", "a"))
-    pairs = first.select("a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("b"))
-    counts = pairs.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count("*").alias("common"))
-    both = F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("other")), F.struct(F.col("b").alias("item"), F.col("a").alias("other")))
-    return counts.select(F.inline(both), "common")
+    baskets = rows.groupBy("basket").agg(F.collect_set("item").alias("items")).select("items", (F.size("items").cast("bigint") - 1).alias("n"))
+    baskets = baskets.where("n > 0").checkpoint()
+    n_pairs = baskets.agg(F.sum(F.col("n") * (F.col("n") + 1))).first()[0] or 0
+    tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, -(-n_pairs // PAIRS_PER_TASK))
+    sent = baskets.select(F.explode("items").alias("item"), "items", "n")
+    busy = sent.groupBy("item").agg(F.sum("n").alias("n")).where(F.col("n") > PAIRS_PER_TASK // 10).select("item").checkpoint()
+    keys, sent = ["item"], sent.drop("n")
+    if not busy.isEmpty():
+        keys = ["item", "share"]
+        dealt = join_small(sent, busy, "item", "left_semi").select("item", F.explode("items").alias("other"))
+        dealt = dealt.select("item", F.array("other").alias("items"), F.hash("other").alias("share"))
+        sent = join_small(sent, busy, "item", "left_anti").withColumn("share", F.lit(None).cast("int")).unionByName(dealt)
+    pairs = sent.repartition(tasks, *keys).select(*keys, F.explode("items").alias("other")).where("item != other")
+    return pairs.groupBy(*keys, "other").agg(F.count("*").alias("common")).select("item", "other", "common")
 
 
 def _in_wide_baskets(sets: DataFrame, k: int) -> DataFrame:
@@ -41,6 +49,11 @@ def _in_wide_baskets(sets: DataFrame, k: int) -> DataFrame:
     return sets.join(partners, "wide_in").where("item != other").select("item", "other", "common")
 
 
+def _longer(rows: DataFrame, n: int) -> DataFrame:
+    """The baskets with more than ``n`` rows, written once."""
+    return rows.groupBy("basket").agg(F.count("*").alias("n")).where(F.col("n") > n).select("basket").checkpoint()
+
+
 def most_common_partners(rows: DataFrame, item_col: str, basket_col: str, k: int = 10, wide: int = 1_000) -> DataFrame:
     """For every item the ``k`` other items that share most baskets with it: item, rank (from 1), other, common.
 
@@ -50,18 +63,16 @@ def most_common_partners(rows: DataFrame, item_col: str, basket_col: str, k: int
     among the distinct sets of wide baskets, of which one huge basket adds few. The result is exact in all cases.
     """
     shared_dir(rows.sparkSession)
-    rows = rows.select(F.col(item_col).alias("item"), F.col(basket_col).alias("basket")).dropna().distinct().checkpoint()
+    rows = rows.select(F.col(item_col).alias("item"), F.col(basket_col).alias("basket")).dropna()
     order = [F.desc("common"), F.col("other")]
-    sizes = rows.groupBy("basket").agg(F.count("*").alias("n"))
-    ordered = F.sum(F.when(F.col("n") <= wide, F.col("n") * (F.col("n") - 1)))
-    n_pairs, largest = (x or 0 for x in sizes.agg(ordered, F.max("n")).first())
-    n_pairs //= 2  # each was counted from both ends
-    if largest <= wide:
-        return top_k_per_group(_item_pairs(rows, n_pairs), ["item"], order, k).select("item", "rank", "other", "common")
-    widest = sizes.where(F.col("n") > wide).select("basket", F.lit(True).alias("wide"))
-    rows = join_small(rows, widest, "basket", "left")
-    sets = rows.where("wide").groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("wide_in")).checkpoint()
-    pairs = _item_pairs(rows.where("wide is null").select("item", "basket"), n_pairs)
+    # Only a basket with many rows can have many items, so repeats are taken out of just those to find the wide ones.
+    widest = _longer(rows, wide)
+    if not widest.isEmpty():
+        widest = _longer(join_small(rows, widest, "basket", "left_semi").distinct(), wide)
+    if widest.isEmpty():
+        return top_k_per_group(_item_pairs(rows), ["item"], order, k).select("item", "rank", "other", "common")
+    sets = join_small(rows, widest, "basket", "left_semi").groupBy("item").agg(F.sort_array(F.collect_set("basket")).alias("wide_in")).checkpoint()
+    pairs = _item_pairs(join_small(rows, widest, "basket", "left_anti"))
     pairs = pairs.join(sets, "item", "left").join(sets.toDF("other", "other_in"), "other", "left")
     overlap = F.coalesce(F.size(F.array_intersect("wide_in", "other_in")), F.lit(0))
     overlap = F.when(F.col("wide_in").isNotNull() & F.col("other_in").isNotNull(), overlap).otherwise(0)

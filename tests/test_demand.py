@@ -79,6 +79,31 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     assert found.count() == 3 * 20 * 101
 
 
+def test_partners_are_counted_and_ranked_after_one_shuffle(spark):
+    rows = spark.range(300).selectExpr("concat('i', id % 40) item", "id % 70 basket")
+    found = most_common_partners(rows, "item", "basket", k=3)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Exchange") == 1  # the one asked for, by item
+    found.collect()
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange ") == 1
+
+
+def test_item_in_nearly_every_basket(spark, monkeypatch):
+    """One item's partners would fill several tasks; they are dealt out, and the ranks stay right."""
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 1_000)
+    counted, item_pairs = [], cooccurrence._item_pairs
+    monkeypatch.setattr(cooccurrence, "_item_pairs", lambda *a: counted.append(item_pairs(*a)) or counted[-1])
+    pairs = [("top", b) for b in range(3_000)] + [(f"i{b % 2_900:04}", b) for b in range(3_000)]
+    found = {tuple(r) for r in most_common_partners(spark.createDataFrame(pairs, "item string, basket int"), "item", "basket", k=2).collect()}
+    assert found == {(f"i{i:04}", 1, "top", 1 + (i < 100)) for i in range(2_900)} | {("top", 1, "i0000", 2), ("top", 2, "i0001", 2)}
+    sizes = [r["count"] for r in counted[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2 * 2_900 and max(sizes) < 2 * 1_000
+
+
+@pytest.mark.parametrize("rows", [[], [("a", 1)], [("a", 1), ("a", 1), ("a", 2)], [("a", None), ("b", None), (None, 1), ("a", 1)]])
+def test_no_partners(spark, rows):
+    assert most_common_partners(spark.createDataFrame(rows, "item string, basket int"), "item", "basket").isEmpty()
+
+
 def test_buyer_segments_match_sql(spark, oracle_case):
     base, con = oracle_case
     assert_matches_sql(jobs.buyer_segments(spark, base), con, demand.BUYER_SEGMENTS_SQL)
