load_declared_tables: shuffle only rows whose key repeats

Symptom: load_declared_tables shuffled every whole row to collapse repeats, then the keys of all rows twice to find clashes.
Evidence: of 397 MB shuffled for 0.09 GB of tables, 262 MB were whole rows, though under 1 in 100 rows shares its key with another.
Fix: hashes of keys and unique values are counted first; only rows on which one comes again are shuffled and compared. If more than a million hashes repeat, the table is shuffled whole as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1588 -> 923 s, shuffle 4.16 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 2.19 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 5580 -> 2935 s, shuffle 26.07 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 13.16 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 880 -> 942 s, shuffle 4.11 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 2.17 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -5,8 +5,8 @@ rule: a required column is null, a text is longer than its declared length, or a
 with a different row (then every row sharing it is bad). Good and quarantined rows together are exactly the
 distinct input rows.
 
-Shared keys are found by grouping the distinct rows by key; only the clashing keys, normally a handful, are joined
-back, with a size-checked broadcast so the table itself is not shuffled again for the join.
+A row that repeats another, exactly or in part, shares its key or a unique value. So keys and unique values are counted first,
+and only rows on which one comes again, normally few, are shuffled to collapse repeats and to find what clashes.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.keys import category_key
 from marketlens.operators.dedup import distinct_rows
-from marketlens.operators.joins import join_small
+from marketlens.operators.joins import fits_broadcast, join_small
 from marketlens.schemas import MAX_LENGTH, NOT_NULL, PRIMARY_KEYS, SCHEMAS, UNIQUE
 from marketlens.session import shared_dir
 from marketlens.sources.sinks import save_table
@@ -52,11 +52,33 @@ RULES = {
 }
 
 
+def _set_apart(raw: DataFrame, unique_groups: Sequence[Sequence[str]]) -> tuple[DataFrame | None, DataFrame]:
+    """(rows that share neither their key nor a unique value with another row, the other rows).
+
+    A hash stands for the values; a row that shares one by chance is among the others. So are rows without a key, which can be
+    repeats too. If the hashes that come again are too many to send to every task, all rows are among the others.
+    """
+    marked, marks = raw, []
+    for i, keys in enumerate(unique_groups):
+        value = F.xxhash64(*keys)
+        if i:  # a missing unique value is not shared
+            value = F.when(functools.reduce(Column.__and__, (F.col(c).isNotNull() for c in keys)), value)
+        again = raw.groupBy(value.alias(f"_value{i}")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        again = again.select(f"_value{i}", F.lit(True).alias(f"_again{i}")).checkpoint()
+        if not fits_broadcast(again):
+            return None, raw
+        marked = marked.withColumn(f"_value{i}", value).join(F.broadcast(again), f"_value{i}", "left")
+        marks.append(f"_again{i}")
+    alone = F.coalesce(*marks).isNull()
+    return marked.where(alone).select(raw.columns), marked.where(~alone).select(raw.columns)
+
+
 def flag_rows(raw: DataFrame, rules: Rules) -> DataFrame:
     """Distinct rows with a ``reason`` column: null for a good row, else the broken rules joined by commas."""
     shared_dir(raw.sparkSession)
+    alone, others = _set_apart(raw, rules.unique_groups)
     # Written once: the clashes of every key, and the size checks on them, read the distinct rows again.
-    rows = distinct_rows(raw).checkpoint(eager=True)
+    rows = distinct_rows(others).checkpoint(eager=True)
     reasons = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in rules.required]
     reasons += [F.when(F.char_length(F.col(c)) > n, F.lit(f"too_long:{c}")) for c, n in rules.max_length.items()]
     for i, keys in enumerate(rules.unique_groups):
@@ -70,6 +92,8 @@ def flag_rows(raw: DataFrame, rules: Rules) -> DataFrame:
         )
         rows = join_small(rows, clashing, keys, "left")
         reasons.append(F.when(F.col(flag), F.lit("shared:" + "+".join(keys))))
+    if alone is not None:
+        rows = rows.unionByName(alone, allowMissingColumns=True)
     flagged = rows.withColumn("reason", F.concat_ws(",", *reasons))
     flagged = flagged.withColumn("reason", F.when(F.col("reason") != "", F.col("reason")))
     return flagged.select(*raw.columns, "reason")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import decimal
 
+import pytest
+
 from marketlens import jobs, schemas
 from marketlens.plans import ingest, quality
 from tests.compare import assert_matches_sql, assert_same
@@ -39,6 +42,37 @@ def test_a_refused_parent_refuses_its_snapshots(spark):
     assert reasons == {"I1": "missing:seller_id", "I2": "missing:seller_id,missing:category_id", "I3": "null:price,missing:category_id"}
 
 
+# Made-up clients: exact repeats with and without an id, reused ids and email addresses, a missing name.
+CLIENTS = [
+    ("1", "a@x", "Ann"), ("1", "a@x", "Ann"), ("2", "b@x", "Bob"), ("2", "b2@x", "Bob"), ("3", "c@x", "Cy"), ("4", "c@x", "Di"), ("5", None, "Ed"), ("6", None, "Flo"),
+    (None, "g@x", "Gus"), (None, "g@x", "Gus"), (None, "h@x", "Hal"), ("7", "i@x", None), ("7", "i@x", None), ("8", "j@x", "Jo"), ("", "", ""), ("9", "b@x", "Kim"),
+]
+
+
+@pytest.mark.parametrize("many_repeats", [False, True])
+def test_reasons_of_repeats_and_clashes(spark, monkeypatch, many_repeats):
+    if many_repeats:
+        monkeypatch.setattr(ingest, "fits_broadcast", lambda df: False)
+    raw = spark.createDataFrame([(*r, None, None, dt.date(1990, 1, 1)) for r in CLIENTS], schemas.CLIENT)
+    rows = set(CLIENTS)
+    ids, emails = (collections.Counter(r[i] for r in rows if r[i] is not None) for i in (0, 1))
+    want = []
+    for r in rows:
+        reasons = [f"null:{c}" for c, v in zip(("client_id", "email", "name"), r) if v is None and c in ingest.RULES["client"].required]
+        reasons += ["shared:client_id"] * (ids[r[0]] > 1) + ["shared:email"] * (emails[r[1]] > 1)
+        want.append((*r, ",".join(reasons) or None))
+    assert_same(ingest.flag_rows(raw, ingest.RULES["client"]).select("client_id", "email", "name", "reason"), want)
+
+
+def test_only_rows_with_repeated_keys_are_compared_whole(spark, monkeypatch):
+    compared, distinct_rows = [], ingest.distinct_rows
+    monkeypatch.setattr(ingest, "distinct_rows", lambda df: compared.append(df.count()) or distinct_rows(df))
+    raw = spark.range(1_000).selectExpr("id category_id", "concat('c', id) category_name")
+    raw = raw.unionByName(raw.where("category_id < 3"))
+    assert ingest.flag_rows(raw, ingest.RULES["category"]).where("reason is null").count() == 1_000
+    assert compared == [6]
+
+
 def test_listing_categories_match_sql(spark, oracle_case):
     base, con = oracle_case
     assert_matches_sql(jobs.resolve_listing_categories(spark, base), con, quality.RESOLVE_LISTING_CATEGORIES_SQL)
