stream_seller_daily_sales: write state without counting its rows

Symptom: stream_seller_daily_sales spent most of its CPU time in its saved state, not on the orders.
Evidence: each write looked up the row once more, only to keep a count of state rows that no job reads: 8384 lookups for 2209 orders, where 4418 suffice.
Fix: streams turn that count off, unless the session sets it. The number of state rows is therefore missing from the progress reports.
Effect: at 1 GB of input CPU 1028 -> 799 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4906 -> 3654 s, shuffle 12.67 -> 12.67 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 4.64 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 894 -> 828 s, shuffle 1.97 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -30,6 +30,8 @@ from marketlens.sources.tables import table_path
 from marketlens.streaming.changelog import AppendLog, BatchWriter, ChangelogTable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# To count the rows of its state, RocksDB looks up every row once more before it writes it. No job uses that count.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 _NTZ_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
@@ -66,6 +68,8 @@ def start_query(
     J.allow_duplicate_keys(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    if spark.conf.get(COUNT_STATE_ROWS, None) in (None, ""):
+        spark.conf.set(COUNT_STATE_ROWS, "false")
     w = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", f"{out_dir}/checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval or "1 minute")
     return w.start()

@@ -3,6 +3,7 @@ arrival order, repeats across batches, and a stop and restart halfway."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -91,6 +92,28 @@ def test_stream_seller_daily_sales(spark, src):
     assert_same(S.read_seller_daily_sales(spark, out), want)
 
 
+def test_state_is_looked_up_once_for_each_row(spark, src, tmp_path):
+    query = S.start_seller_daily_sales(S.read_stream(spark, src, "transactions"), str(tmp_path))
+    query.awaitTermination()
+    lookups = [op.customMetrics["rocksdbGetCount"] for p in query.recentProgress for op in p.stateOperators]
+    assert 0 < sum(lookups) <= 2 * read_table(spark, src, "transactions").count()  # for repeats, and for the totals
+
+
+def test_stream_seller_daily_sales_of_odd_rows(spark, tmp_path):
+    """Missing sellers, times and prices have totals too; a repeat in a later batch counts once."""
+    ts = dt.datetime(2020, 1, 1, 23, 59, 59, 999_999)
+    kind = schemas.SCHEMAS["transactions"]
+    row = lambda **x: tuple(x.get(f.name) for f in kind.fields)
+    rows = [row(order_id="1", seller_id="a", created_at=ts, quantity=2), row(order_id="2", created_at=ts, price=1.5, quantity=2), row(order_id="3", seller_id="a", quantity=1), row()]
+    folder = str(tmp_path / "in/transactions.parquet")
+    for batch in (rows, rows[:2] + [row(order_id="4", seller_id="a", created_at=ts, price=2.0, quantity=1)], []):
+        spark.createDataFrame(batch, kind).coalesce(1).write.mode("append").parquet(folder)
+        S.start_seller_daily_sales(S.read_stream(spark, str(tmp_path / "in"), "transactions"), str(tmp_path / "out")).awaitTermination()
+    day = ts.date()
+    want = [("a", day, 2, 3, 2.0), (None, day, 1, 2, 3.0), ("a", None, 1, 1, None), (None, None, 1, None, None)]
+    assert_same(S.read_seller_daily_sales(spark, str(tmp_path / "out")), want)
+
+
 def test_stream_monthly_category_sales(spark, src):
     category, client = read_table(spark, src, "category"), read_table(spark, src, "client")
     out = _stream_in_two_runs(
